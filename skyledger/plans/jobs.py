@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.exprs import encode_localized, localize
-from skyledger.operators import checks, dashboard, doc_reports, documents, reports, search
-from skyledger.plans.tables import CleanTables
-from skyledger.schema import CLEAN_SCHEMAS
+from skyledger.operators import changes, checks, dashboard, doc_reports, documents, reports, search
+from skyledger.plans.tables import CleanTables, StoredTables
+from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS
 from skyledger.session import new_work_dir
-from skyledger.sources.tables import read_documents, read_table, write_clustered, write_documents, write_table
+from skyledger.sources.tables import (
+    read_documents,
+    read_table,
+    table_path,
+    write_clustered,
+    write_documents,
+    write_table,
+)
+from skyledger.streaming.change_stream import ChangeStream
 
 TABLE_NAMES = list(CLEAN_SCHEMAS)
 
@@ -176,7 +184,7 @@ def migrate_documents(spark: SparkSession, folder: str, out: str | None = None)
     load_src = _t(spark, folder)
     for name in TABLE_NAMES:
         write_table(load_src.by_name(name), os.path.join(tables, name))
-    cleaned = _WrittenTables(spark, tables)
+    cleaned = StoredTables(spark, tables)
     paths = write_collections(cleaned, os.path.join(out, "collections"))
     counts = []
     for name in COLLECTIONS:
@@ -193,19 +201,6 @@ def migrate_documents(spark: SparkSession, folder: str, out: str | None = None)
     return reduce(DataFrame.unionByName, counts)
 
 
-class _WrittenTables(CleanTables):
-    """Cleaned tables read back from a folder written by the cleaning job."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        t = {n: read_table(spark, os.path.join(folder, n), CLEAN_SCHEMAS[n]) for n in TABLE_NAMES}
-        self.__dict__.update(
-            aircraft=t["aircrafts_data"], airports=t["airports_data"], flights=t["flights"],
-            bookings=t["bookings"], tickets=t["tickets"], legs=t["ticket_flights"], seats=t["seats"],
-            passes=t["boarding_passes"],
-        )
-
-
 def read_flight_document_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flight collection, then read back only the nested fields the fleet reports use."""
     out = new_work_dir(spark, "flight-docs")
@@ -610,3 +605,37 @@ def report_parity_audit(spark: SparkSession, folder: str) -> DataFrame:
             F.col("right_only").alias("only_in_documents"),
         ))
     return reduce(DataFrame.unionByName, rows)
+
+
+# --- Change feeds ------------------------------------------------------------------------------
+
+def _write_initial(t: CleanTables, names: list[str], out: str) -> dict[str, str]:
+    paths = {}
+    for name in names:
+        paths[name] = os.path.join(out, "initial", name)
+        write_table(t.by_name(name), paths[name])
+    return paths
+
+
+FLIGHT_OUTCOME_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),
+    T.StructField("flight_id", T.LongType()), T.StructField("outcome", T.StringType()),
+])
+
+
+def _apply_flights(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame):
+    f, legs, passes, outcomes = changes.apply_flight_changes(
+        state["flights"], state["ticket_flights"], state["boarding_passes"], batch
+    )
+    return {"flights": f, "ticket_flights": legs, "boarding_passes": passes}, outcomes
+
+
+def flight_change_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the flight change feed onto the cleaned flights, legs and passes; return outcomes."""
+    work = work_dir or new_work_dir(spark, "flight-changes")
+    names = ["flights", "ticket_flights", "boarding_passes"]
+    initial = _write_initial(_t(spark, folder), names, work)
+    stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["flight_changes"], initial,
+                          {n: CLEAN_SCHEMAS[n] for n in names}, _apply_flights, work, "flight_changes.parquet")
+    stream.run()
+    return stream.outcomes(FLIGHT_OUTCOME_SCHEMA).select("seq", "op", "flight_id", "outcome")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import clean, documents
 from skyledger.operators.reports import flight_routes
-from skyledger.sources.tables import read_changes, read_raw
+from skyledger.schema import CLEAN_SCHEMAS
+from skyledger.sources.tables import read_changes, read_documents, read_raw, read_table
 
 
 class CleanTables:
@@ -91,3 +93,27 @@ class CleanTables:
     @cached_property
     def booking_docs(self) -> DataFrame:
         return documents.nest_bookings(self.bookings, self.tickets, self.legs, self.routes, self.passes)
+
+
+class StoredTables(CleanTables):
+    """Cleaned tables (and optionally collections) read back from folders written earlier.
+
+    ``tables_dir`` holds one folder per table as written by the cleaning job;
+    ``documents_dir`` one folder per collection as written by the migration job.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, documents_dir: str | None = None):
+        super().__init__(spark, tables_dir)
+        t = {n: read_table(spark, os.path.join(tables_dir, n), CLEAN_SCHEMAS[n]) for n in CLEAN_SCHEMAS}
+        self.__dict__.update(
+            aircraft=t["aircrafts_data"], airports=t["airports_data"], flights=t["flights"],
+            bookings=t["bookings"], tickets=t["tickets"], legs=t["ticket_flights"], seats=t["seats"],
+            passes=t["boarding_passes"],
+        )
+        if documents_dir:
+            d = {n: read_documents(spark, os.path.join(documents_dir, n), n)
+                 for n in ("aircrafts", "airports", "flights", "bookings")}
+            self.__dict__.update(
+                aircraft_docs=d["aircrafts"], airport_docs=d["airports"], flight_docs=d["flights"],
+                booking_docs=d["bookings"],
+            )
