@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.exprs import encode_localized, localize
-from skyledger.operators import changes, checks, dashboard, doc_reports, documents, reports, search
+from skyledger.operators import changes, checks, dashboard, doc_reports, documents, fleet_changes, reports, search
 from skyledger.plans.tables import CleanTables, StoredTables
 from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS
 from skyledger.session import new_work_dir
@@ -639,3 +639,22 @@ def flight_change_stream(spark: SparkSession, folder: str, work_dir: str | None
                           {n: CLEAN_SCHEMAS[n] for n in names}, _apply_flights, work, "flight_changes.parquet")
     stream.run()
     return stream.outcomes(FLIGHT_OUTCOME_SCHEMA).select("seq", "op", "flight_id", "outcome")
+
+
+FLEET_OUTCOME_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("entity", T.StringType()),
+    T.StructField("op", T.StringType()), T.StructField("outcome", T.StringType()),
+])
+
+
+def fleet_change_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply aircraft, airport and seat requests to the cleaned dimensions; write them; return outcomes."""
+    t = _t(spark, folder)
+    out = out or new_work_dir(spark, "fleet-changes")
+    aircraft, airports, seats, outcomes = fleet_changes.apply_fleet_changes(
+        t.aircraft, t.airports, t.seats, t.flights, t.changes("fleet_changes")
+    )
+    write_table(outcomes, os.path.join(out, "outcomes"))
+    for name, df in {"aircrafts_data": aircraft, "airports_data": airports, "seats": seats}.items():
+        write_table(df, os.path.join(out, name))
+    return read_table(spark, os.path.join(out, "outcomes"), FLEET_OUTCOME_SCHEMA)
