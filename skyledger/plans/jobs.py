@@ -7,6 +7,7 @@ document reports can be compared on the same data.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from functools import reduce
 
@@ -15,7 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.exprs import encode_localized, localize
-from skyledger.operators import changes, checks, dashboard, doc_reports, documents, fleet_changes, reports, search
+from skyledger.operators import (
+    booking_changes,
+    changes,
+    checks,
+    dashboard,
+    doc_reports,
+    documents,
+    fleet_changes,
+    reports,
+    search,
+)
 from skyledger.plans.tables import CleanTables, StoredTables
 from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS
 from skyledger.session import new_work_dir
@@ -658,3 +669,32 @@ def fleet_change_batch(spark: SparkSession, folder: str, out: str | None = None)
     for name, df in {"aircrafts_data": aircraft, "airports_data": airports, "seats": seats}.items():
         write_table(df, os.path.join(out, name))
     return read_table(spark, os.path.join(out, "outcomes"), FLEET_OUTCOME_SCHEMA)
+
+
+BOOKING_OUTCOME_SCHEMA = FLEET_OUTCOME_SCHEMA
+FEED_NOW = dt.datetime(2025, 11, 22, 0, 0, 0)
+BOOKING_TABLES = ["bookings", "tickets", "ticket_flights", "boarding_passes"]
+
+
+def _apply_bookings(now: dt.datetime):
+    def run(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame):
+        b, t, legs, passes, outcomes = booking_changes.apply_booking_changes(
+            state["bookings"], state["tickets"], state["ticket_flights"], state["boarding_passes"], batch, now
+        )
+        return {"bookings": b, "tickets": t, "ticket_flights": legs, "boarding_passes": passes}, outcomes
+    return run
+
+
+def booking_change_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
+                          now: dt.datetime = FEED_NOW) -> DataFrame:
+    """Stream the booking change feed onto the cleaned booking tables; return one outcome per change.
+
+    ``now`` dates the bookings an insert creates.
+    """
+    work = work_dir or new_work_dir(spark, "booking-changes")
+    initial = _write_initial(_t(spark, folder), BOOKING_TABLES, work)
+    stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["booking_changes"], initial,
+                          {n: CLEAN_SCHEMAS[n] for n in BOOKING_TABLES}, _apply_bookings(now), work,
+                          "booking_changes.parquet")
+    stream.run()
+    return stream.outcomes(BOOKING_OUTCOME_SCHEMA).select("seq", "entity", "op", "outcome")

@@ -54,3 +54,26 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED_FLAG = "skyledger.workers.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for Arrow-batched group functions).
+
+    Zips the package once per session into the checkpoint root and adds it with
+    ``addPyFile``; an installed package on every node makes this a no-op in effect.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "package")
+    archive = shutil.make_archive(
+        os.path.join(target.removeprefix("file:"), "skyledger"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")

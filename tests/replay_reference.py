@@ -147,3 +147,67 @@ def replay_flights(flights, legs, passes, changes):
                 passes = [r for r in passes if r["flight_id"] != fid]
                 out[c["seq"]] = (fid, "applied")
     return fl, legs, passes, out
+
+
+def replay_bookings(bookings, tickets, legs, passes, changes, now):
+    """Returns (bookings, tickets, legs, passes as lists of dicts, {seq: outcome})."""
+    tables = {"booking": [dict(r) for r in bookings], "ticket": [dict(r) for r in tickets],
+              "leg": [dict(r) for r in legs], "pass": [dict(r) for r in passes]}
+    keys = {"booking": ("book_ref",), "ticket": ("ticket_no",), "leg": ("ticket_no", "flight_id"),
+            "pass": ("ticket_no", "flight_id")}
+    need = {("booking", "insert"): REQUIRED["booking"], ("ticket", "insert"): REQUIRED["ticket"],
+            ("leg", "insert"): REQUIRED["leg"], ("boarding_pass", "insert"): REQUIRED["boarding_pass"],
+            ("ticket", "update"): ["book_ref", "passenger_id"], ("leg", "update"): ["fare_conditions", "amount"],
+            ("boarding_pass", "update"): ["boarding_no", "seat_no"]}
+    sets = {"booking": ["book_date", "total_amount"], "ticket": ["book_ref", "passenger_id"],
+            "leg": ["fare_conditions", "amount"], "pass": ["boarding_no", "seat_no"]}
+
+    def hit(row, c, kind):
+        return all(row[k] is not None and c[k] is not None and row[k] == c[k] for k in keys[kind])
+
+    out = {}
+    for c in ordered(changes):
+        kind = {"boarding_pass": "pass"}.get(c["entity"], c["entity"])
+        named = set(c["set_fields"] or [])
+        if any(f not in named for f in need.get((c["entity"], c["op"]), [])):
+            out[c["seq"]] = "missing_field"
+            continue
+        if c["op"] == "insert":
+            probe = "ticket" if kind in ("booking", "ticket") else kind
+            if any(hit(r, c, probe) for r in tables[probe]):
+                out[c["seq"]] = "duplicate_key"
+                continue
+            if kind == "booking" and not any(hit(r, c, "booking") for r in tables["booking"]):
+                tables["booking"].append({"book_ref": c["book_ref"], "book_date": now, "total_amount": 0})
+            if probe == "ticket":
+                tables["ticket"].append({k: c[k] for k in ("ticket_no", "book_ref", "passenger_id")})
+            elif kind == "leg":
+                tables["leg"].append({k: c[k] for k in ("ticket_no", "flight_id", "fare_conditions", "amount")})
+            else:
+                tables["pass"].append({k: c[k] for k in ("ticket_no", "flight_id", "boarding_no", "seat_no")})
+            out[c["seq"]] = "applied"
+            continue
+        if c["op"] == "update" and kind == "booking" and not named & {"book_date", "total_amount"}:
+            out[c["seq"]] = "no_fields"
+            continue
+        rows = [r for r in tables[kind] if hit(r, c, kind)]
+        if not rows:
+            out[c["seq"]] = "not_found"
+            continue
+        if c["op"] == "update":
+            for r in rows:
+                for f in sets[kind]:
+                    if f in named:
+                        r[f] = c[f]
+        else:
+            tables[kind] = [r for r in tables[kind] if not hit(r, c, kind)]
+            gone = set()
+            if kind == "booking":
+                gone = {t["ticket_no"] for t in tables["ticket"] if t["book_ref"] == c["book_ref"]} - {None}
+                tables["ticket"] = [t for t in tables["ticket"] if t["book_ref"] != c["book_ref"]]
+            elif kind == "ticket":
+                gone = {c["ticket_no"]}
+            tables["leg"] = [r for r in tables["leg"] if r["ticket_no"] not in gone]
+            tables["pass"] = [r for r in tables["pass"] if r["ticket_no"] not in gone]
+        out[c["seq"]] = "applied"
+    return tables["booking"], tables["ticket"], tables["leg"], tables["pass"], out

@@ -45,3 +45,24 @@ def test_flight_batch_matches_replay(spark, odd_dir):
     assert got == want
     assert sorted(map(tuple, f.collect()), key=repr) == sorted((tuple(r.values()) for r in fl.values()), key=repr)
     assert legs.count() == len(lg) and passes.count() == len(ps)
+
+
+def test_booking_batch_matches_replay(spark, odd_dir):
+    import datetime as dt
+
+    from replay_reference import replay_bookings
+    from skyledger.operators import booking_changes
+
+    now = dt.datetime(2025, 11, 22)
+    t = CleanTables(spark, odd_dir)
+    feed = t.changes("booking_changes")
+    b, tk, lg, ps, outcomes = booking_changes.apply_booking_changes(t.bookings, t.tickets, t.legs, t.passes, feed, now)
+    wb, wt, wl, wp, want = replay_bookings(dicts(t.bookings), dicts(t.tickets), dicts(t.legs), dicts(t.passes),
+                                           dicts(feed), now)
+    got = {r.seq: r.outcome for r in outcomes.collect()}
+    assert got == want
+
+    def same(df, rows):
+        return sorted(map(tuple, df.collect()), key=repr) == sorted((tuple(r.values()) for r in rows), key=repr)
+
+    assert same(b, wb) and same(tk, wt) and same(lg, wl) and same(ps, wp)
