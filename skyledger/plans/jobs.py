@@ -21,6 +21,7 @@ from skyledger.operators import (
     changes,
     checks,
     dashboard,
+    doc_changes,
     doc_reports,
     documents,
     fleet_changes,
@@ -28,7 +29,7 @@ from skyledger.operators import (
     search,
 )
 from skyledger.plans.tables import CleanTables, StoredTables
-from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS
+from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS, DOCUMENT_SCHEMAS
 from skyledger.session import new_work_dir
 from skyledger.sources.tables import (
     read_documents,
@@ -698,3 +699,68 @@ def booking_change_stream(spark: SparkSession, folder: str, work_dir: str | None
                           "booking_changes.parquet")
     stream.run()
     return stream.outcomes(BOOKING_OUTCOME_SCHEMA).select("seq", "entity", "op", "outcome")
+
+
+DOC_FLIGHT_OUTCOME_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),
+    T.StructField("flight_id", T.LongType()), T.StructField("outcome", T.StringType()),
+    T.StructField("version", T.LongType()),
+])
+DOC_BOOKING_OUTCOME_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("entity", T.StringType()), T.StructField("op", T.StringType()),
+    T.StructField("book_ref", T.StringType()), T.StructField("outcome", T.StringType()),
+    T.StructField("version", T.LongType()),
+])
+DOC_FLEET_OUTCOME_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("entity", T.StringType()), T.StructField("op", T.StringType()),
+    T.StructField("outcome", T.StringType()), T.StructField("version", T.LongType()),
+])
+
+
+def _apply_flight_docs(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame):
+    docs, outcomes = doc_changes.apply_flight_doc_changes(state["flights"], batch)
+    return {"flights": docs}, outcomes
+
+
+def doc_flight_change_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the flight change feed onto the flight collection with version checks; return outcomes."""
+    work = work_dir or new_work_dir(spark, "flight-doc-changes")
+    initial = {"flights": os.path.join(work, "initial", "flights")}
+    write_documents(_t(spark, folder).flight_docs, initial["flights"])
+    stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["flight_changes"], initial,
+                          {"flights": DOCUMENT_SCHEMAS["flights"]}, _apply_flight_docs, work,
+                          "flight_changes.parquet")
+    stream.run()
+    return stream.outcomes(DOC_FLIGHT_OUTCOME_SCHEMA).select("seq", "op", "flight_id", "outcome", "version")
+
+
+def _apply_booking_docs(now: dt.datetime):
+    def run(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame):
+        docs, outcomes = doc_changes.apply_booking_doc_changes(state["bookings"], batch, now)
+        return {"bookings": docs}, outcomes
+    return run
+
+
+def doc_booking_change_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
+                              now: dt.datetime = FEED_NOW) -> DataFrame:
+    """Stream the booking change feed onto the booking collection, editing embedded records; return outcomes."""
+    work = work_dir or new_work_dir(spark, "booking-doc-changes")
+    initial = {"bookings": os.path.join(work, "initial", "bookings")}
+    write_documents(_t(spark, folder).booking_docs, initial["bookings"])
+    stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["booking_changes"], initial,
+                          {"bookings": DOCUMENT_SCHEMAS["bookings"]}, _apply_booking_docs(now), work,
+                          "booking_changes.parquet")
+    stream.run()
+    return stream.outcomes(DOC_BOOKING_OUTCOME_SCHEMA).select("seq", "entity", "op", "book_ref", "outcome", "version")
+
+
+def doc_fleet_change_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply aircraft, airport and seat requests to the aircraft and airport collections; return outcomes."""
+    t = _t(spark, folder)
+    out = out or new_work_dir(spark, "fleet-doc-changes")
+    aircraft, airports, outcomes = doc_changes.apply_fleet_doc_changes(
+        t.aircraft_docs, t.airport_docs, t.changes("fleet_changes"))
+    write_documents(aircraft, os.path.join(out, "aircrafts"))
+    write_documents(airports, os.path.join(out, "airports"))
+    write_table(outcomes, os.path.join(out, "outcomes"))
+    return read_table(spark, os.path.join(out, "outcomes"), DOC_FLEET_OUTCOME_SCHEMA)
