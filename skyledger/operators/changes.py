@@ -36,21 +36,25 @@ def _named(field: str) -> F.Column:
     return F.coalesce(F.array_contains("set_fields", field), F.lit(False))
 
 
-def apply_flight_changes(flights: DataFrame, legs: DataFrame, passes: DataFrame, changes: DataFrame
-                         ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def apply_flight_changes(flights: DataFrame, legs: DataFrame, passes: DataFrame, changes: DataFrame,
+                         id_mark: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Apply flight inserts, updates and deletes; deletes cascade to legs and boarding passes.
 
     Returns (flights, legs, passes, outcomes) with outcomes (seq, op, flight_id, outcome).
     An insert needs number, both scheduled times, both airports and aircraft; it gets the
     next id after the largest so far, status 'Scheduled' when absent or NULL, and no
     actual times. An update must name one of the nine non-key columns and sets exactly
-    those it names (NULL clears). A rejected change alters nothing.
+    those it names (NULL clears). A rejected change alters nothing. ``id_mark`` (one row,
+    ``last_id``) is the largest id ever given, so ids of deleted flights are not reused.
     """
     c = changes.withColumn("pos", change_position())
 
     # Inserts: state-independent validation, then dense new ids after the current maximum.
     inserts = c.where(F.col("op") == "insert").withColumn("missing", first_missing_field(F.lit("flight")))
     base = flights.agg(F.coalesce(F.max("flight_id"), F.lit(0)).cast("bigint").alias("_base"))
+    if id_mark is not None:
+        base = base.crossJoin(id_mark.agg(F.max("last_id").alias("_mark"))).select(
+            F.greatest("_base", F.coalesce("_mark", F.lit(0).cast("bigint"))).alias("_base"))
     valid = inserts.where(F.col("missing").isNull()).crossJoin(base)
     created = dense_sequence(valid, [F.col("received_at"), F.col("seq")], "new_id", F.col("_base") + 1)
     new_rows = created.select(

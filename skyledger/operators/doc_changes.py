@@ -169,8 +169,12 @@ def _own_family(key: Column) -> Column:
     return F.coalesce(key.cast("string"), F.concat(F.lit("x:"), F.col("seq").cast("string")))
 
 
-def apply_flight_doc_changes(docs: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Returns (flight documents, outcomes (seq, op, flight_id, outcome, version))."""
+def apply_flight_doc_changes(docs: DataFrame, changes: DataFrame, id_mark: DataFrame | None = None
+                             ) -> tuple[DataFrame, DataFrame]:
+    """Returns (flight documents, outcomes (seq, op, flight_id, outcome, version)).
+
+    ``id_mark`` (one row, ``last_id``) is the largest id ever given, so ids are not reused.
+    """
     c = changes.withColumn("entity", F.lit("flight"))
     status = F.coalesce(F.when(named("status"), F.col("status")), F.lit("Scheduled"))
     missing = F.coalesce(*[F.when(~named(f), F.lit(f)) for f in REQUIRED_FIELDS["flight"]], F.lit(None).cast("string"))
@@ -180,6 +184,9 @@ def apply_flight_doc_changes(docs: DataFrame, changes: DataFrame) -> tuple[DataF
     inserts = c.where(F.col("op") == "insert").withColumn(
         "refusal", F.when(missing.isNotNull(), F.lit("missing_field")).when(invalid, F.lit("invalid")))
     base = docs.agg(F.coalesce(F.max("_id"), F.lit(0)).cast("bigint").alias("_base"))
+    if id_mark is not None:
+        base = base.crossJoin(id_mark.agg(F.max("last_id").alias("_mark"))).select(
+            F.greatest("_base", F.coalesce("_mark", F.lit(0).cast("bigint"))).alias("_base"))
     numbered = dense_sequence(inserts.where(F.col("refusal").isNull()).crossJoin(base),
                               [F.col("received_at"), F.col("seq")], "new_id", F.col("_base") + 1).drop("_base")
     refused = inserts.where(F.col("refusal").isNotNull()).select(
@@ -402,7 +409,7 @@ def _booking_step(now: str):
             if ent == "boarding_pass" and op == "delete":
                 legs = [leg for leg in legs if leg.get("boarding_pass") is not None]
             if not legs:
-                done("not_found", doc_id if guarded else None)
+                done("not_found", doc_id)
                 continue
             if ent == "leg" and op == "update":
                 for leg in legs:

@@ -635,20 +635,40 @@ FLIGHT_OUTCOME_SCHEMA = T.StructType([
 ])
 
 
+ID_MARK_SCHEMA = T.StructType([T.StructField("last_id", T.LongType())])
+
+
+def _write_id_mark(ids: DataFrame, path: str) -> str:
+    write_table(ids.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("last_id")), path)
+    return path
+
+
+def _next_id_mark(mark: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The largest flight id ever given, after this batch's inserts."""
+    given = outcomes.where((F.col("op") == "insert") & (F.col("outcome") == "applied")).select(
+        F.col("flight_id").alias("last_id"))
+    return mark.unionByName(given).agg(F.max("last_id").alias("last_id"))
+
+
 def _apply_flights(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame):
     f, legs, passes, outcomes = changes.apply_flight_changes(
-        state["flights"], state["ticket_flights"], state["boarding_passes"], batch
+        state["flights"], state["ticket_flights"], state["boarding_passes"], batch, state["id_mark"]
     )
-    return {"flights": f, "ticket_flights": legs, "boarding_passes": passes}, outcomes
+    return ({"flights": f, "ticket_flights": legs, "boarding_passes": passes,
+             "id_mark": _next_id_mark(state["id_mark"], outcomes)}, outcomes)
 
 
 def flight_change_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Stream the flight change feed onto the cleaned flights, legs and passes; return outcomes."""
     work = work_dir or new_work_dir(spark, "flight-changes")
     names = ["flights", "ticket_flights", "boarding_passes"]
-    initial = _write_initial(_t(spark, folder), names, work)
-    stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["flight_changes"], initial,
-                          {n: CLEAN_SCHEMAS[n] for n in names}, _apply_flights, work, "flight_changes.parquet")
+    t = _t(spark, folder)
+    initial = _write_initial(t, names, work)
+    initial["id_mark"] = _write_id_mark(t.flights.select(F.col("flight_id").alias("id")),
+                                        os.path.join(work, "initial", "id_mark"))
+    schemas = {n: CLEAN_SCHEMAS[n] for n in names} | {"id_mark": ID_MARK_SCHEMA}
+    stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["flight_changes"], initial, schemas, _apply_flights, work,
+                          "flight_changes.parquet")
     stream.run()
     return stream.outcomes(FLIGHT_OUTCOME_SCHEMA).select("seq", "op", "flight_id", "outcome")
 
@@ -718,18 +738,20 @@ DOC_FLEET_OUTCOME_SCHEMA = T.StructType([
 
 
 def _apply_flight_docs(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame):
-    docs, outcomes = doc_changes.apply_flight_doc_changes(state["flights"], batch)
-    return {"flights": docs}, outcomes
+    docs, outcomes = doc_changes.apply_flight_doc_changes(state["flights"], batch, state["id_mark"])
+    return {"flights": docs, "id_mark": _next_id_mark(state["id_mark"], outcomes)}, outcomes
 
 
 def doc_flight_change_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Stream the flight change feed onto the flight collection with version checks; return outcomes."""
     work = work_dir or new_work_dir(spark, "flight-doc-changes")
+    docs = _t(spark, folder).flight_docs
     initial = {"flights": os.path.join(work, "initial", "flights")}
-    write_documents(_t(spark, folder).flight_docs, initial["flights"])
+    write_documents(docs, initial["flights"])
+    initial["id_mark"] = _write_id_mark(docs.select(F.col("_id").alias("id")), os.path.join(work, "initial", "id_mark"))
     stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["flight_changes"], initial,
-                          {"flights": DOCUMENT_SCHEMAS["flights"]}, _apply_flight_docs, work,
-                          "flight_changes.parquet")
+                          {"flights": DOCUMENT_SCHEMAS["flights"], "id_mark": ID_MARK_SCHEMA}, _apply_flight_docs,
+                          work, "flight_changes.parquet")
     stream.run()
     return stream.outcomes(DOC_FLIGHT_OUTCOME_SCHEMA).select("seq", "op", "flight_id", "outcome", "version")
 
