@@ -3,8 +3,8 @@
 Records that can affect one another through a change (a booking, the tickets it lists,
 their legs and passes) form a family. Only the nodes reachable from the nodes a batch
 touches are labelled, so the work follows the batch, not the whole table. Each round
-is one join and one aggregation; rounds stop when no label changes. Labels are
-checkpointed each round so lineage stays short.
+is one join of the (small) labelled set with the links and one aggregation; rounds
+stop when no label changes. Labels are checkpointed each round so lineage stays short.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ def connected_families(edges: DataFrame, seeds: DataFrame, max_rounds: int = 100
         edges.select("a", "b")
         .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .distinct()
-        .checkpoint()
     )
     labels = seeds.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("node").alias("family")).checkpoint()
     for _ in range(max_rounds):

@@ -194,13 +194,17 @@ def apply_flight_doc_changes(docs: DataFrame, changes: DataFrame, id_mark: DataF
         F.col("refusal").alias("outcome"), F.lit(None).cast("bigint").alias("version"))
 
     others = c.where(F.col("op") != "insert").withColumn("new_id", F.lit(None).cast("bigint"))
+    # Only documents a request names are replayed; the rest pass through unchanged.
+    touched = others.where(F.col("flight_id").isNotNull()).select(F.col("flight_id").alias("_id")).distinct()
     rows = (
-        as_rows(docs, F.col("_id").cast("string"), "doc")
+        as_rows(docs.join(touched, "_id", "left_semi"), F.col("_id").cast("string"), "doc")
         .unionByName(as_rows(numbered.drop("refusal"), F.col("new_id").cast("string"), "change"))
         .unionByName(as_rows(others, _own_family(F.col("flight_id")), "change"))
     )
     new_docs, outcomes = replay(rows, _flight_step, DOCUMENT_SCHEMAS["flights"])
-    return new_docs, outcomes.unionByName(refused).select("seq", "op", "flight_id", "outcome", "version")
+    untouched = docs.join(touched, "_id", "left_anti")
+    return (new_docs.unionByName(untouched),
+            outcomes.unionByName(refused).select("seq", "op", "flight_id", "outcome", "version"))
 
 
 # --- Aircraft, seats and airports ---------------------------------------------------------

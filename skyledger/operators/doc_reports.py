@@ -65,8 +65,10 @@ def doc_route_occupancy(flight_docs: DataFrame, aircraft_docs: DataFrame, bookin
 
 def _leg_route_counts(booking_docs: DataFrame) -> DataFrame:
     per_route = flatten_legs(booking_docs).groupBy("route").agg(F.count(F.lit(1)).alias("total_tickets_sold"))
-    grand = per_route.agg(F.sum("total_tickets_sold").alias("grand_total"))
-    return per_route.crossJoin(grand).select(
+    # The grand total is a window over the per-route rows (one per route), so the
+    # collection is scanned once.
+    grand = F.sum("total_tickets_sold").over(Window.partitionBy())
+    return per_route.withColumn("grand_total", grand).select(
         "route",
         "total_tickets_sold",
         round_half_away(F.col("total_tickets_sold") * F.lit(100.0) / F.col("grand_total"), 6).alias(
