@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exprs import delay_seconds, round_half_away
 from skyledger.operators import reports
-from skyledger.operators.documents import document_routes, flatten_boarding_passes, flatten_legs
+from skyledger.operators.documents import DOCUMENTS_CTE, document_routes, flatten_boarding_passes, flatten_legs
 
 
 def doc_least_punctual_routes(flight_docs: DataFrame, min_delay: float = 60.0, n: int = 50) -> DataFrame:
@@ -238,3 +238,106 @@ def doc_aircraft_schedule(flight_docs: DataFrame, aircraft: DataFrame, n: int =
             "status",
         )
     )
+
+
+# --- Reference SQL (DuckDB) over the raw tables, via flat joins equal to the documents. ---
+
+def _round_sql(x: str, digits: int) -> str:
+    s = float(10 ** digits)
+    return f"(sign({x}) * floor(abs({x}) * {s} + 0.5) / {s} + 0.0)"
+
+
+_ROUTE = "dep || ' -> ' || arr"
+_LATE = ("SELECT *, " + _ROUTE + " AS route, (epoch(actual_arrival) - epoch(scheduled_arrival))::BIGINT AS delay_sec "
+         "FROM d_flights WHERE status = 'Arrived' AND actual_arrival IS NOT NULL AND scheduled_arrival IS NOT NULL "
+         "AND epoch(actual_arrival) - epoch(scheduled_arrival) > 0")
+_D = DOCUMENTS_CTE
+
+DOC_LEAST_PUNCTUAL_ROUTES_SQL = _D + (
+    ", late AS (" + _LATE + "), g AS (SELECT route, sum(delay_sec)::DOUBLE / (count(*) * 60.0) AS m FROM late "
+    "GROUP BY route) SELECT route, " + _round_sql("m", 2) + " AS avg_delay_mins FROM g WHERE m > 60 "
+    "ORDER BY m DESC, route ASC NULLS FIRST LIMIT 50"
+)
+DOC_FLIGHT_OVERVIEW_SQL = _D + (
+    "SELECT count(*)::BIGINT AS total_flights, count(*) FILTER (WHERE status LIKE '%Delayed%')::BIGINT "
+    "AS delayed_flights, count(*) FILTER (WHERE status LIKE '%Cancel%')::BIGINT AS cancelled_flights, "
+    "count(*) FILTER (WHERE status IN ('Arrived', 'On Time'))::BIGINT AS ontime_flights FROM d_flights"
+)
+DOC_AVERAGE_DELAY_SQL = _D + (
+    ", late AS (" + _LATE + "), g AS (SELECT sum(delay_sec)::DOUBLE / (count(*) * 60.0) AS m FROM late) "
+    "SELECT coalesce(" + _round_sql("m", 2) + ", 0.0) AS avg_delay_minutes FROM g"
+)
+DOC_BUSIEST_ROUTES_SQL = _D + (
+    "SELECT " + _ROUTE + " AS route, count(*)::BIGINT AS flight_count FROM d_flights GROUP BY 1 "
+    "ORDER BY flight_count DESC, route ASC NULLS FIRST LIMIT 10"
+)
+DOC_ROUTE_OCCUPANCY_SQL = _D + (
+    ", flown AS (SELECT flight_id, count(*) AS flown FROM d_passes GROUP BY flight_id), "
+    "f AS (SELECT " + _ROUTE + " AS route, least(flown.flown * 100.0 / a.capacity, 100.0) AS pct FROM d_flights d "
+    "JOIN flown ON flown.flight_id = d._id JOIN d_aircraft a ON a._id = d.code "
+    "WHERE dep IS NOT NULL AND dep <> '' AND arr IS NOT NULL AND arr <> '' AND code IS NOT NULL AND code <> '' "
+    "AND a.capacity > 0) "
+    "SELECT route, " + _round_sql("avg(pct)", 2) + " AS avg_occupancy_percent FROM f GROUP BY route "
+    "ORDER BY avg_occupancy_percent DESC, route ASC LIMIT 10"
+)
+_DOC_SHARE = (
+    ", g AS (SELECT route, count(*)::BIGINT AS total_tickets_sold FROM d_legs GROUP BY route), "
+    "s AS (SELECT route, total_tickets_sold, " + _round_sql("total_tickets_sold * 100.0 / sum(total_tickets_sold) "
+                                                             "OVER ()", 6) + " AS market_share_percent FROM g) "
+)
+DOC_TOP_MARKET_SHARE_SQL = _D + _DOC_SHARE + (
+    "SELECT * FROM s ORDER BY market_share_percent DESC, route ASC NULLS FIRST LIMIT 10"
+)
+DOC_BOTTOM_MARKET_SHARE_SQL = _D + _DOC_SHARE + (
+    "SELECT route, market_share_percent FROM s ORDER BY market_share_percent ASC, route ASC NULLS FIRST LIMIT 10"
+)
+DOC_REVENUE_BY_CLASS_SQL = _D + (
+    "SELECT fare_conditions, coalesce(sum(amount), 0)::BIGINT AS total_revenue_by_class FROM d_legs "
+    "GROUP BY fare_conditions"
+)
+_DOC_REV = ", rr AS (SELECT route, coalesce(sum(amount), 0)::BIGINT AS total_revenue FROM d_legs GROUP BY route) "
+DOC_TOP_REVENUE_ROUTES_SQL = _D + _DOC_REV + (
+    "SELECT * FROM rr ORDER BY total_revenue DESC, route ASC NULLS FIRST LIMIT 3"
+)
+DOC_BOTTOM_REVENUE_ROUTES_SQL = _D + _DOC_REV + (
+    "SELECT * FROM rr ORDER BY total_revenue ASC, route ASC NULLS FIRST LIMIT 3"
+)
+DOC_REVENUE_BY_ROUTE_CLASS_SQL = _D + (
+    "SELECT route, fare_conditions, coalesce(sum(amount), 0)::BIGINT AS total_revenue_by_class FROM d_legs "
+    "GROUP BY route, fare_conditions ORDER BY total_revenue_by_class DESC, route ASC NULLS FIRST, "
+    "fare_conditions ASC NULLS FIRST LIMIT 20"
+)
+DOC_AIRCRAFT_BY_ROUTE_SQL = _D + (
+    "SELECT " + _ROUTE + " AS route, code AS aircraft_code, model AS aircraft_model, "
+    "count(*)::BIGINT AS total_flights_on_route FROM d_flights GROUP BY 1, 2, 3 ORDER BY total_flights_on_route DESC, "
+    "route ASC NULLS FIRST, aircraft_code ASC NULLS FIRST, aircraft_model ASC NULLS FIRST LIMIT 100"
+)
+DOC_TOP_DESTINATIONS_SQL = _D + (
+    "SELECT arr AS airport_code, arr_city AS city, count(*)::BIGINT AS total_arrivals FROM d_flights GROUP BY 1, 2 "
+    "ORDER BY total_arrivals DESC, airport_code ASC NULLS FIRST, city ASC NULLS FIRST LIMIT 3"
+)
+DOC_AIRCRAFT_UTILIZATION_SQL = _D + (
+    ", g AS (SELECT code, count(*) AS n, min(model) AS aircraft_model FROM d_flights WHERE status = 'Arrived' "
+    "GROUP BY code) SELECT g.code AS aircraft_code, g.aircraft_model, (g.n * a.range)::BIGINT AS total_mileage "
+    "FROM g JOIN d_aircraft a ON a._id = g.code ORDER BY total_mileage DESC NULLS LAST, aircraft_code ASC LIMIT 10"
+)
+DOC_AIRCRAFT_FLIGHT_COUNTS_SQL = _D + (
+    "SELECT code AS aircraft_code, model AS aircraft_model, count(*)::BIGINT AS flight_count FROM d_flights "
+    "GROUP BY 1, 2 ORDER BY flight_count DESC, aircraft_code ASC NULLS FIRST, aircraft_model ASC NULLS FIRST"
+)
+DOC_CANCELLATION_STATS_SQL = _D + (
+    ", g AS (SELECT code, min(model) AS model, sum(CASE WHEN status = 'Arrived' AND actual_arrival IS NOT NULL "
+    "AND scheduled_arrival IS NOT NULL THEN (epoch(actual_arrival) - epoch(scheduled_arrival))::BIGINT END) AS d, "
+    "count(*) FILTER (WHERE status = 'Arrived') AS arrived, "
+    "count(*) FILTER (WHERE status = 'Cancelled')::BIGINT AS total_cancellations FROM d_flights GROUP BY code) "
+    "SELECT model, CASE WHEN arrived > 0 THEN " + _round_sql("coalesce(d, 0) / (arrived * 60.0)", 2)
+    + " ELSE 0.0 END AS avg_delay_minutes, total_cancellations FROM g "
+    "ORDER BY total_cancellations DESC, code ASC NULLS FIRST"
+)
+DOC_AIRCRAFT_SCHEDULE_SQL = _D + (
+    ", s AS (SELECT code AS aircraft_code, _id, coalesce(strftime(scheduled_departure, '%Y-%m-%d %H:%M'), '') AS t, "
+    "coalesce(dep, '???') || ' -> ' || coalesce(arr, '???') AS route, coalesce(status, 'Unknown') AS status "
+    "FROM d_flights WHERE code IN (SELECT aircraft_code FROM c_aircraft)), "
+    "k AS (SELECT *, row_number() OVER (PARTITION BY aircraft_code ORDER BY t ASC, _id ASC) AS rk FROM s) "
+    "SELECT aircraft_code, _id::VARCHAR AS flight_id, route, t AS scheduled_departure_time, status FROM k WHERE rk <= 50"
+)

@@ -211,3 +211,50 @@ def flatten_boarding_passes(docs: DataFrame) -> DataFrame:
 def document_routes(flight_docs: DataFrame) -> DataFrame:
     """Flight documents with the route built from their embedded airport codes."""
     return flight_docs.withColumn("route", route("departure.airport_code", "arrival.airport_code"))
+
+
+# --- Reference SQL (DuckDB) for flattened documents, from flat joins over the raw tables. ---
+
+def _display_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} = '' THEN 'Unknown' ELSE {c} END"
+
+
+def _documents_cte() -> str:
+    from skyledger.operators.clean import CLEAN_TABLES_CTE
+
+    return CLEAN_TABLES_CTE + (
+        ", d_flights AS (SELECT f.flight_id AS _id, f.flight_no, f.scheduled_departure, f.scheduled_arrival, "
+        "f.status, f.actual_departure, f.actual_arrival, f.aircraft_code AS code, "
+        + _display_sql("a.model") + " AS model, f.departure_airport AS dep, f.arrival_airport AS arr, "
+        + _display_sql("ap.city") + " AS arr_city FROM c_flights f "
+        "LEFT JOIN c_aircraft a ON a.aircraft_code = f.aircraft_code "
+        "LEFT JOIN c_airports ap ON ap.airport_code = f.arrival_airport), "
+        "d_legs AS (SELECT b.book_ref, t.ticket_no, l.flight_id, l.fare_conditions, l.amount, r.route, "
+        "p.boarding_no, p.seat_no FROM c_bookings b JOIN c_tickets t ON t.book_ref = b.book_ref "
+        "JOIN c_legs l ON l.ticket_no = t.ticket_no JOIN c_routes r ON r.flight_id = l.flight_id "
+        "LEFT JOIN c_passes p ON p.ticket_no = l.ticket_no AND p.flight_id = l.flight_id), "
+        "d_passes AS (SELECT ticket_no, flight_id, boarding_no, seat_no FROM d_legs "
+        "WHERE boarding_no IS NOT NULL AND boarding_no <> 0), "
+        "d_aircraft AS (SELECT a.aircraft_code AS _id, a.range, "
+        "(SELECT count(*) FROM c_seats s WHERE s.aircraft_code = a.aircraft_code) AS capacity FROM c_aircraft a) "
+    )
+
+
+DOCUMENTS_CTE = _documents_cte()
+
+FLATTEN_FLIGHTS_SQL = DOCUMENTS_CTE + "SELECT *, 1::BIGINT AS version FROM c_flights"
+FLATTEN_TICKETS_SQL = DOCUMENTS_CTE + (
+    "SELECT t.ticket_no, t.book_ref, min(t.passenger_id) AS passenger_id FROM c_tickets t "
+    "WHERE EXISTS (SELECT 1 FROM d_legs l WHERE l.book_ref = t.book_ref AND l.ticket_no = t.ticket_no) "
+    "GROUP BY t.book_ref, t.ticket_no"
+)
+FLATTEN_LEGS_SQL = DOCUMENTS_CTE + "SELECT ticket_no, flight_id, fare_conditions, amount, route FROM d_legs"
+FLATTEN_SEATS_SQL = DOCUMENTS_CTE + (
+    "SELECT s.aircraft_code, s.seat_no, s.fare_conditions FROM c_seats s "
+    "WHERE s.aircraft_code IN (SELECT aircraft_code FROM c_aircraft)"
+)
+FLATTEN_BOARDING_PASSES_SQL = DOCUMENTS_CTE + "SELECT * FROM d_passes"
+NEST_AIRPORTS_SQL = DOCUMENTS_CTE + (
+    "SELECT airport_code AS _id, " + _display_sql("airport_name") + " AS airport_name, "
+    + _display_sql("city") + " AS city, coordinates, timezone, 1::BIGINT AS version FROM c_airports"
+)

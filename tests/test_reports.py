@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import as_rows, duck_over, raw, ts
-from skyledger.operators import checks, doc_reports, reports
+from skyledger.operators import checks, doc_reports, documents, reports
 from skyledger.plans import jobs
 from skyledger.plans.tables import CleanTables
 from skyledger.schema import RAW_SCHEMAS
@@ -144,6 +144,15 @@ ORACLES = {
                  "top_destinations", "aircraft_utilization", "aircraft_flight_counts", "cancellation_stats",
                  "aircraft_schedule"]
 }
+ORACLES.update({
+    "doc_" + name: getattr(doc_reports, "DOC_" + name.upper() + "_SQL")
+    for name in list(ORACLES) if name != "flight_routes"
+})
+ORACLES.update({
+    name: getattr(documents, name.upper() + "_SQL")
+    for name in ["flatten_flights", "flatten_tickets", "flatten_legs", "flatten_seats", "flatten_boarding_passes",
+                 "nest_airports"]
+})
 
 
 def _rounded(rows):
