@@ -98,3 +98,36 @@ def check_required_fields(feeds: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, out)
+
+
+# --- Reference SQL (DuckDB) over the raw tables and feeds. -------------------------------
+
+def _first_missing_sql(entity_sql: str) -> str:
+    cases = []
+    for name, fields in REQUIRED_FIELDS.items():
+        inner = " ".join(f"WHEN NOT list_contains(set_fields, '{f}') THEN '{f}'" for f in fields)
+        cases.append(f"WHEN {entity_sql} = '{name}' THEN (CASE {inner} END)")
+    return "CASE " + " ".join(cases) + " END"
+
+
+CHECK_REQUIRED_FIELDS_SQL = " UNION ALL ".join([
+    "SELECT 'flight_changes' AS source_table, seq, 'flight' AS entity, " + _first_missing_sql("'flight'")
+    + " AS missing_field FROM flight_changes WHERE op = 'insert'",
+    "SELECT 'booking_changes', seq, entity, " + _first_missing_sql("entity") + " FROM booking_changes WHERE op = 'insert'",
+    "SELECT 'fleet_changes', seq, entity, " + _first_missing_sql("entity") + " FROM fleet_changes WHERE op = 'insert'",
+])
+
+
+def _validate_sql() -> str:
+    from skyledger.operators.documents import DOCUMENTS_CTE
+
+    statuses = ", ".join(f"'{s}'" for s in FLIGHT_STATUSES)
+    rules = ("[CASE WHEN flight_no IS NULL THEN 'flight_no' END, CASE WHEN status IS NULL THEN 'status' END, "
+             "CASE WHEN scheduled_departure IS NULL THEN 'scheduled_departure' END, "
+             f"CASE WHEN status IS NOT NULL AND status NOT IN ({statuses}) THEN 'status_value' END]")
+    return DOCUMENTS_CTE + (
+        f", v AS (SELECT _id AS flight_id, list_filter({rules}, lambda x: x IS NOT NULL) AS violations FROM d_flights) "
+        "SELECT * FROM v WHERE len(violations) > 0")
+
+
+VALIDATE_FLIGHT_DOCUMENTS_SQL = _validate_sql()

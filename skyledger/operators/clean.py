@@ -157,3 +157,25 @@ CLEAN_TABLES_CTE = (
     "c_passes AS (" + CLEAN_BOARDING_PASSES_SQL + "), "
     "c_routes AS (SELECT *, departure_airport || ' -> ' || arrival_airport AS route FROM c_flights) "
 )
+
+
+def _localize_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL OR {c} = '' THEN 'Unknown' "
+            f"WHEN json_valid({c}) AND json_type({c}::JSON) = 'OBJECT' THEN "
+            f"coalesce(json_extract_string({c}, '$.en'), json_extract_string({c}, '$.*')[1], 'Unknown') "
+            f"WHEN json_valid({c}) AND json_type({c}::JSON) = 'VARCHAR' THEN json_extract_string({c}, '$') "
+            f"ELSE {c} END")
+
+
+def _names_sql(value, aircraft: str, airports: str) -> str:
+    return (
+        f"SELECT 'aircrafts_data' AS table_name, aircraft_code AS code, 'model' AS field, {value('model')} AS value "
+        f"FROM {aircraft} UNION ALL "
+        f"SELECT 'airports_data', airport_code, 'airport_name', {value('airport_name')} FROM {airports} UNION ALL "
+        f"SELECT 'airports_data', airport_code, 'city', {value('city')} FROM {airports}"
+    )
+
+
+LOCALIZE_NAMES_SQL = _names_sql(_localize_sql, "aircrafts_data", "airports_data")
+ENCODE_LOCALIZED_NAMES_SQL = CLEAN_TABLES_CTE + _names_sql(
+    lambda c: "'{\"en\":' || coalesce(CAST(to_json(" + c + ") AS VARCHAR), 'null') || '}'", "c_aircraft", "c_airports")

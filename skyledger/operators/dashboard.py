@@ -88,3 +88,52 @@ def top_mileage_aircraft(utilization: DataFrame, n: int = 5) -> DataFrame:
             ).alias("label"),
         )
     )
+
+
+# --- Reference SQL (DuckDB) over the raw tables. ---------------------------------------
+
+def _reference_sql() -> dict[str, str]:
+    from skyledger.operators import reports
+
+    cte = reports.CLEAN_TABLES_CTE
+
+    def rnd(x: str, digits: int) -> str:
+        s = float(10 ** digits)
+        return f"(sign({x}) * floor(abs({x}) * {s} + 0.5) / {s} + 0.0)"
+
+    late = ("SELECT (epoch(actual_arrival) - epoch(scheduled_arrival))::BIGINT AS d FROM c_flights "
+            "WHERE status = 'Arrived' AND actual_arrival IS NOT NULL AND scheduled_arrival IS NOT NULL "
+            "AND epoch(actual_arrival) - epoch(scheduled_arrival) > 0")
+    pivot_cols = ", ".join(
+        f"coalesce(sum(CASE WHEN fare_conditions = '{c}' THEN coalesce(total_revenue_by_class, 0) END), 0)::BIGINT "
+        f"AS {c}" for c in FARE_CLASSES)
+    return {
+        "key_metrics": cte + (
+            ", o AS (SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE lower(status) LIKE '%cancel%')::BIGINT AS c, "
+            "count(*) FILTER (WHERE status IN ('Arrived', 'On Time')) AS ok FROM c_flights), "
+            "d AS (SELECT sum(d)::DOUBLE / (count(*) * 60.0) AS m FROM (" + late + ")) "
+            "SELECT o.n AS total_flights, CASE WHEN o.n > 0 THEN " + rnd("o.ok * 100.0 / o.n", 1)
+            + " ELSE 0.0 END AS ontime_rate, coalesce(" + rnd("d.m", 2) + ", 0.0) AS avg_delay_minutes, "
+            "o.c AS cancelled_flights FROM o, d"),
+        "revenue_class_pivot": cte + (
+            ", p AS (" + reports.REVENUE_BY_ROUTE_CLASS_BODY + ") SELECT route, " + pivot_cols
+            + ", sum(coalesce(total_revenue_by_class, 0))::BIGINT AS total FROM p GROUP BY route "
+            "ORDER BY total DESC, route ASC NULLS FIRST"),
+        "route_list": cte + (
+            ", p AS (" + reports.AIRCRAFT_BY_ROUTE_BODY + ") SELECT DISTINCT route FROM p ORDER BY route NULLS FIRST"),
+        "route_aircraft_matrix": cte + (
+            ", p AS (" + reports.AIRCRAFT_BY_ROUTE_BODY + "), "
+            "r AS (SELECT route FROM p GROUP BY route ORDER BY max(total_flights_on_route) DESC, route ASC NULLS FIRST "
+            "LIMIT 15), a AS (SELECT DISTINCT aircraft_code FROM p "
+            "WHERE EXISTS (SELECT 1 FROM r WHERE r.route IS NOT DISTINCT FROM p.route)) "
+            "SELECT r.route, a.aircraft_code, coalesce(p.total_flights_on_route, 0)::BIGINT AS flights "
+            "FROM r CROSS JOIN a LEFT JOIN p ON p.route IS NOT DISTINCT FROM r.route "
+            "AND p.aircraft_code = a.aircraft_code"),
+        "top_mileage_aircraft": cte + (
+            ", u AS (" + reports.AIRCRAFT_UTILIZATION_BODY + ") SELECT aircraft_code, aircraft_model, total_mileage, "
+            "aircraft_code || ' (' || aircraft_model || ') : ' || CAST(" + rnd("total_mileage / 1000.0", 0)
+            + " AS BIGINT) || 'k mi' AS label FROM u ORDER BY total_mileage DESC NULLS LAST, aircraft_code LIMIT 5"),
+    }
+
+
+DASHBOARD_SQL = _reference_sql()

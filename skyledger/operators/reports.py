@@ -407,31 +407,34 @@ TOP_REVENUE_ROUTES_SQL = CLEAN_TABLES_CTE + _ROUTE_REV + (
 BOTTOM_REVENUE_ROUTES_SQL = CLEAN_TABLES_CTE + _ROUTE_REV + (
     "SELECT * FROM rr WHERE total_revenue > 0 ORDER BY total_revenue ASC, route ASC NULLS FIRST LIMIT 3"
 )
-REVENUE_BY_ROUTE_CLASS_SQL = CLEAN_TABLES_CTE + (
+REVENUE_BY_ROUTE_CLASS_BODY = (
     "SELECT r.route, l.fare_conditions, sum(l.amount)::BIGINT AS total_revenue_by_class FROM c_legs l "
     "JOIN c_routes r ON r.flight_id = l.flight_id GROUP BY r.route, l.fare_conditions "
     "ORDER BY total_revenue_by_class DESC NULLS LAST, route ASC NULLS FIRST, fare_conditions ASC NULLS FIRST LIMIT 20"
 )
+REVENUE_BY_ROUTE_CLASS_SQL = CLEAN_TABLES_CTE + REVENUE_BY_ROUTE_CLASS_BODY
 
 _DISPLAY = "CASE WHEN {c} IS NULL OR {c} = '' THEN 'Unknown' ELSE {c} END"
 
-AIRCRAFT_BY_ROUTE_SQL = CLEAN_TABLES_CTE + (
+AIRCRAFT_BY_ROUTE_BODY = (
     "SELECT r.route, r.aircraft_code, " + _DISPLAY.format(c="a.model") + " AS aircraft_model, "
     "count(*)::BIGINT AS total_flights_on_route FROM c_routes r JOIN c_aircraft a ON a.aircraft_code = r.aircraft_code "
     "GROUP BY r.route, r.aircraft_code, a.model "
     "ORDER BY total_flights_on_route DESC, route ASC NULLS FIRST, aircraft_code ASC NULLS FIRST LIMIT 100"
 )
+AIRCRAFT_BY_ROUTE_SQL = CLEAN_TABLES_CTE + AIRCRAFT_BY_ROUTE_BODY
 TOP_DESTINATIONS_SQL = CLEAN_TABLES_CTE + (
     "SELECT a.airport_code, " + _DISPLAY.format(c="a.city") + " AS city, count(*)::BIGINT AS total_arrivals "
     "FROM c_flights f JOIN c_airports a ON a.airport_code = f.arrival_airport GROUP BY a.airport_code, a.city "
     "ORDER BY total_arrivals DESC, airport_code ASC LIMIT 3"
 )
-AIRCRAFT_UTILIZATION_SQL = CLEAN_TABLES_CTE + (
+AIRCRAFT_UTILIZATION_BODY = (
     "SELECT a.aircraft_code, " + _DISPLAY.format(c="a.model") + " AS aircraft_model, "
     "(a.range * count(*))::BIGINT AS total_mileage FROM c_flights f JOIN c_aircraft a ON a.aircraft_code = f.aircraft_code "
     "WHERE f.status = 'Arrived' GROUP BY a.aircraft_code, a.model, a.range "
     "ORDER BY total_mileage DESC NULLS LAST, aircraft_code ASC LIMIT 10"
 )
+AIRCRAFT_UTILIZATION_SQL = CLEAN_TABLES_CTE + AIRCRAFT_UTILIZATION_BODY
 AIRCRAFT_FLIGHT_COUNTS_SQL = CLEAN_TABLES_CTE + (
     "SELECT a.aircraft_code, " + _DISPLAY.format(c="a.model") + " AS aircraft_model, count(*)::BIGINT AS flight_count "
     "FROM c_flights f JOIN c_aircraft a ON a.aircraft_code = f.aircraft_code GROUP BY a.aircraft_code, a.model "

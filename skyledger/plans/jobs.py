@@ -28,6 +28,7 @@ from skyledger.operators import (
     reports,
     search,
 )
+from skyledger.plans.listings import LISTINGS
 from skyledger.plans.tables import CleanTables, StoredTables
 from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS, DOCUMENT_SCHEMAS
 from skyledger.session import new_work_dir
@@ -416,30 +417,32 @@ def top_mileage_aircraft(spark: SparkSession, folder: str) -> DataFrame:
 # --- Searches ------------------------------------------------------------------------------
 
 def _searches(t: CleanTables) -> dict[str, tuple[search.Search, int, int]]:
-    """Every listing with the parameters the dashboard opens it with."""
+    """Every listing with the column, term and page the dashboard opens it with."""
     flat_flights = documents.flatten_flights(t.flight_docs)
-    return {
-        "search_flights": (search.search_flights(t.flights, "flight_no", "v1"), 2, 20),
-        "search_bookings": (search.search_bookings(t.bookings, "book_ref", "ab"), 1, 20),
-        "search_aircraft": (search.search_aircraft(t.aircraft, "model", "ORBELLE"), 1, 20),
-        "search_airports": (search.search_airports(t.airports, "city", "KA"), 1, 20),
-        "search_tickets": (search.search_tickets(t.tickets, "passenger_id", "99 1"), 3, 50),
-        "search_legs": (search.search_legs(t.legs, "fare_conditions", "busi"), 10, 20),
-        "search_seats": (search.search_seats(t.seats, "seat_no", "1a"), 2, 20),
-        "search_boarding_passes": (search.search_boarding_passes(t.passes, "boarding_no", "77"), 1, 20),
-        "doc_search_flights": (search.doc_search_flights(flat_flights, "route", "^q"), 1, 20),
-        "doc_search_bookings": (search.doc_search_bookings(t.booking_docs, "book_ref", "f{2}"), 1, 20),
-        "doc_search_aircraft": (search.doc_search_aircraft(t.aircraft_docs, "model", "orbelle|tavrin"), 1, 20),
-        "doc_search_airports": (search.doc_search_airports(t.airport_docs, "timezone", "gmt-1[01]$"), 1, 20),
-        "doc_search_tickets": (search.doc_search_tickets(documents.flatten_tickets(t.booking_docs), "ticket_no",
-                                                         "4821"), 1, 20),
-        "doc_search_legs": (search.doc_search_legs(documents.flatten_legs(t.booking_docs), "fare_conditions",
-                                                   "^comf"), 5, 20),
-        "doc_search_seats": (search.doc_search_seats(documents.flatten_seats(t.aircraft_docs), "fare_conditions",
-                                                     "BUS"), 1, 20),
-        "doc_search_boarding_passes": (search.doc_search_boarding_passes(
-            documents.flatten_boarding_passes(t.booking_docs), "boarding_no", "7"), 1, 20),
+    sources = {
+        "search_flights": (search.search_flights, t.flights),
+        "search_bookings": (search.search_bookings, t.bookings),
+        "search_aircraft": (search.search_aircraft, t.aircraft),
+        "search_airports": (search.search_airports, t.airports),
+        "search_tickets": (search.search_tickets, t.tickets),
+        "search_legs": (search.search_legs, t.legs),
+        "search_seats": (search.search_seats, t.seats),
+        "search_boarding_passes": (search.search_boarding_passes, t.passes),
+        "doc_search_flights": (search.doc_search_flights, flat_flights),
+        "doc_search_bookings": (search.doc_search_bookings, t.booking_docs),
+        "doc_search_aircraft": (search.doc_search_aircraft, t.aircraft_docs),
+        "doc_search_airports": (search.doc_search_airports, t.airport_docs),
+        "doc_search_tickets": (search.doc_search_tickets, documents.flatten_tickets(t.booking_docs)),
+        "doc_search_legs": (search.doc_search_legs, documents.flatten_legs(t.booking_docs)),
+        "doc_search_seats": (search.doc_search_seats, documents.flatten_seats(t.aircraft_docs)),
+        "doc_search_boarding_passes": (search.doc_search_boarding_passes,
+                                       documents.flatten_boarding_passes(t.booking_docs)),
     }
+    out = {}
+    for name, (fn, df) in sources.items():
+        column, term, page, per_page = LISTINGS[name]
+        out[name] = (fn(df, column, term), page, per_page)
+    return out
 
 
 def _search_page(spark: SparkSession, folder: str, name: str) -> DataFrame:
