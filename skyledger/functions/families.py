@@ -3,8 +3,9 @@
 Records that can affect one another through a change (a booking, the tickets it lists,
 their legs and passes) form a family. Only the nodes reachable from the nodes a batch
 touches are labelled, so the work follows the batch, not the whole table. Each round
-is one join of the (small) labelled set with the links and one aggregation; rounds
-stop when no label changes. Labels are checkpointed each round so lineage stays short.
+joins the frontier (nodes whose label just changed) with the links and keeps the
+smallest label offered per node; rounds stop when no label changes. Labels are
+checkpointed each round so lineage stays short.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 def connected_families(edges: DataFrame, seeds: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, family) for every node reachable from ``seeds`` (column ``node``) through ``edges`` (a, b).
 
-    The family label is the smallest node of the component. Raises if the labels have
-    not settled after ``max_rounds`` rounds rather than return a partial answer.
+    The family label is the smallest seed of the component. Each round spreads labels
+    only from the nodes whose label changed in the round before (the frontier), so later
+    rounds carry little data. Raises if the labels have not settled after ``max_rounds``
+    rounds rather than return a partial answer.
     """
     both = (
         edges.select("a", "b")
@@ -25,13 +28,23 @@ def connected_families(edges: DataFrame, seeds: DataFrame, max_rounds: int = 100
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
     )
     labels = seeds.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("node").alias("family")).checkpoint()
+    frontier = labels
     for _ in range(max_rounds):
-        reached = labels.join(both, labels.node == both.a).select(both.b.alias("node"), "family")
-        settled = (
-            labels.unionByName(reached).groupBy("node").agg(F.min("family").alias("family")).checkpoint()
+        offered = (
+            frontier.join(both, frontier.node == both.a)
+            .groupBy(both.b.alias("node"))
+            .agg(F.min("family").alias("offer"))
         )
-        moved = settled.join(labels, ["node", "family"], "left_anti").limit(1).count()
-        labels = settled
-        if moved == 0:
+        improved = (
+            offered.join(labels, "node", "left")
+            .where(F.col("family").isNull() | (F.col("offer") < F.col("family")))
+            .select("node", F.col("offer").alias("family"))
+            .checkpoint()
+        )
+        if improved.limit(1).count() == 0:
             return labels
+        labels = (
+            labels.join(improved.select("node"), "node", "left_anti").unionByName(improved).checkpoint()
+        )
+        frontier = improved
     raise RuntimeError(f"families did not settle in {max_rounds} rounds")
