@@ -100,6 +100,9 @@ def apply_flight_changes(flights: DataFrame, legs: DataFrame, passes: DataFrame,
             .when(~F.col("alive"), F.lit("not_found"))
             .otherwise(F.lit("applied")),
         )
+        # One row per request: materialized once, since the outcomes and all three tables
+        # derive from it.
+        .checkpoint()
     )
 
     # Latest applied value per field and flight.
