@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.families import connected_families
+from skyledger.functions.replay import replay_families
 from skyledger.schema import CHANGE_SCHEMAS
-from skyledger.session import ship_package
 
 PAYLOAD = ["book_ref", "book_date", "total_amount", "ticket_no", "passenger_id", "flight_id", "fare_conditions",
            "amount", "boarding_no", "seat_no"]
@@ -141,13 +141,6 @@ def _row(c: dict, kind: str, **values) -> dict:
     return row
 
 
-def _replayer(now: dt.datetime):
-    def run(table: pa.Table) -> pa.Table:
-        rows = replay_family(table.to_pylist(), now)
-        return pa.Table.from_pylist(rows, schema=ROW_ARROW)
-    return run
-
-
 def ticket_node(c: Column) -> Column:
     return F.when(c.isNotNull(), F.concat(F.lit("t:"), c.cast("string")))
 
@@ -168,7 +161,6 @@ def apply_booking_changes(bookings: DataFrame, tickets: DataFrame, legs: DataFra
                           changes: DataFrame, now: dt.datetime
                           ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
     """Returns (bookings, tickets, legs, passes, outcomes (seq, entity, op, outcome))."""
-    ship_package(changes.sparkSession)
     t_col, b_col = F.col("ticket_no"), F.col("book_ref")
     links = changes.where(F.col("entity").isin("booking", "ticket") & F.col("op").isin("insert", "update"))
     edges = tickets.select(ticket_node(t_col).alias("a"), booking_node(b_col).alias("b")).unionByName(
@@ -203,7 +195,8 @@ def apply_booking_changes(bookings: DataFrame, tickets: DataFrame, legs: DataFra
         .unionByName(_tagged(in_p, "pass")).unionByName(_tagged(in_c, "change"))
     )
     # Materialized once: the replayed rows feed four tables and the outcomes.
-    replayed = rows.groupBy("family").applyInArrow(_replayer(now), ROW_SCHEMA).checkpoint()
+    replayed = replay_families(rows, "family", lambda group: replay_family(group, now), ROW_SCHEMA,
+                               ROW_ARROW).checkpoint()
 
     def back(kind: str, outside: DataFrame) -> DataFrame:
         return replayed.where(F.col("kind") == kind).select(*outside.columns).unionByName(outside)

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.families import connected_families
+from skyledger.functions.replay import replay_families
 from skyledger.functions.sequence import dense_sequence
 from skyledger.operators.booking_changes import booking_node, ticket_node
 from skyledger.schema import DOCUMENT_SCHEMAS, FLIGHT_STATUSES, REQUIRED_FIELDS
-from skyledger.session import ship_package
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 JSON_OPTIONS = {"timestampNTZFormat": TS_FORMAT, "ignoreNullFields": "false"}
@@ -57,25 +57,23 @@ def now_text(now: dt.datetime) -> str:
     return now.strftime(PY_TS_FORMAT)
 
 
-def _replayer(step):
-    """Arrow group function running ``step(docs, requests, family)`` -> (docs, outcomes)."""
-    def run(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        family = rows[0]["family"] if rows else None
+def _family_replay(step):
+    """Replay of one family's rows: ``step(docs, requests)`` -> (docs, outcomes), as JSON rows."""
+    def run(rows: list[dict]) -> list[dict]:
+        family = rows[0]["family"]
         docs = [json.loads(r["body"]) for r in rows if r["kind"] == "doc"]
         requests = sorted((json.loads(r["body"]) for r in rows if r["kind"] == "change"),
                           key=lambda c: (c["received_at"], c["seq"]))
         new_docs, outcomes = step(docs, requests)
         out = [{"family": family, "kind": "doc", "body": json.dumps(d, ensure_ascii=False)} for d in new_docs]
         out += [{"family": family, "kind": "outcome", "body": json.dumps(o)} for o in outcomes]
-        return pa.Table.from_pylist(out, schema=ROW_ARROW)
+        return out
     return run
 
 
 def replay(rows: DataFrame, step, doc_schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Group rows by family, replay each family, and parse documents and outcomes back."""
-    ship_package(rows.sparkSession)
-    done = rows.groupBy("family").applyInArrow(_replayer(step), ROW_SCHEMA).checkpoint()
+    """Replay each family of rows and parse documents and outcomes back."""
+    done = replay_families(rows, "family", _family_replay(step), ROW_SCHEMA, ROW_ARROW).checkpoint()
     docs = done.where(F.col("kind") == "doc").select(
         F.from_json("body", doc_schema, JSON_OPTIONS).alias("d")).select("d.*")
     outcomes = done.where(F.col("kind") == "outcome").select(
@@ -299,8 +297,7 @@ def apply_fleet_doc_changes(aircraft_docs: DataFrame, airport_docs: DataFrame, c
         .unionByName(as_rows(airport_docs, F.concat(F.lit("p:"), F.col("_id")), "doc"))
         .unionByName(as_rows(changes, family, "change"))
     )
-    ship_package(changes.sparkSession)
-    done = rows.groupBy("family").applyInArrow(_replayer(_fleet_step), ROW_SCHEMA).checkpoint()
+    done = replay_families(rows, "family", _family_replay(_fleet_step), ROW_SCHEMA, ROW_ARROW).checkpoint()
     docs = done.where(F.col("kind") == "doc")
     aircraft = docs.where(F.col("family").startswith("a:")).select(
         F.from_json("body", DOCUMENT_SCHEMAS["aircrafts"], JSON_OPTIONS).alias("d")).select("d.*")
