@@ -283,3 +283,33 @@ def lookup_embedded_legs(booking_docs: DataFrame, keys: DataFrame) -> DataFrame:
         "version",
     )
     return lookup_rows(legs, keys, ["ticket_no", "flight_id"])
+
+
+def lookup_embedded_tickets(booking_docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Embedded tickets by ticket_no, with their booking and its version."""
+    tickets = booking_docs.select(F.col("_id").alias("book_ref"), "version", F.explode("tickets").alias("t")).select(
+        F.col("t.ticket_no").alias("ticket_no"), "book_ref", F.col("t.passenger_id").alias("passenger_id"), "version"
+    )
+    return lookup_rows(tickets, keys, ["ticket_no"])
+
+
+def lookup_embedded_passes(booking_docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Embedded boarding passes by (ticket_no, flight_id), with their booking and its version."""
+    passes = embedded_legs(booking_docs).where(F.col("leg.boarding_pass").isNotNull()).select(
+        "ticket_no",
+        F.col("leg.flight_id").alias("flight_id"),
+        "book_ref",
+        F.col("leg.boarding_pass.boarding_no").alias("boarding_no"),
+        F.col("leg.boarding_pass.seat_no").alias("seat_no"),
+        "version",
+    )
+    return lookup_rows(passes, keys, ["ticket_no", "flight_id"])
+
+
+def lookup_embedded_seats(aircraft_docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Embedded seats by (aircraft_code, seat_no), with their aircraft document's version."""
+    seats = aircraft_docs.select(F.col("_id").alias("aircraft_code"), "version", F.explode("seats").alias("s")).select(
+        "aircraft_code", F.col("s.seat_no").alias("seat_no"), F.col("s.fare_conditions").alias("fare_conditions"),
+        "version",
+    )
+    return lookup_rows(seats, keys, ["aircraft_code", "seat_no"])

@@ -140,3 +140,30 @@ def test_booking_documents_embedded_edits(spark, small_dir):
     fresh = new_docs.where(F.col("_id") == "NEWREF01").first()
     assert fresh.book_date == NOW and fresh.total_amount == 0 and fresh.tickets == []
     assert new_docs.count() == t.booking_docs.count() + 1
+
+
+def test_single_kind_operations_ignore_other_requests(spark):
+    from skyledger.operators import change_ops
+
+    feed = changes(spark, "fleet_changes", [
+        {"entity": "seat", "op": "insert", "aircraft_code": "C01", "seat_no": "2A", "fare_conditions": "Economy",
+         "set_fields": ["aircraft_code", "seat_no", "fare_conditions"]},
+        {"entity": "aircraft", "op": "delete", "aircraft_code": "C01", "set_fields": ["aircraft_code"]},
+    ])
+    aircraft, _, outcomes = change_ops.doc_insert_seats(aircraft_docs(spark, []), airport_docs(spark), feed)
+    assert [(r.seq, r.outcome) for r in outcomes.collect()] == [(1, "applied")]
+    assert {r["_id"] for r in aircraft.collect()} == {"C01", "C02"}
+
+
+def test_embedded_lookups(spark, small_dir):
+    from skyledger.operators import search
+
+    t = CleanTables(spark, small_dir)
+    doc = t.booking_docs.orderBy("_id").first()
+    ticket = doc.tickets[0]
+    keys = spark.createDataFrame([(ticket.ticket_no,), (-1,)], "ticket_no long")
+    rows = {r.ticket_no: r for r in search.lookup_embedded_tickets(t.booking_docs, keys).collect()}
+    assert rows[ticket.ticket_no].found and rows[ticket.ticket_no].book_ref == doc["_id"]
+    assert not rows[-1].found and rows[-1].version is None
+    seat_keys = spark.createDataFrame([("nope", "1A")], "aircraft_code string, seat_no string")
+    assert search.lookup_embedded_seats(t.aircraft_docs, seat_keys).first().found is False
