@@ -24,9 +24,6 @@ from skyledger.functions.families import connected_families
 from skyledger.functions.replay import replay_families
 from skyledger.schema import CHANGE_SCHEMAS
 
-PAYLOAD = ["book_ref", "book_date", "total_amount", "ticket_no", "passenger_id", "flight_id", "fare_conditions",
-           "amount", "boarding_no", "seat_no"]
-
 ROW_SCHEMA = T.StructType(
     [T.StructField("family", T.StringType()), T.StructField("kind", T.StringType())]
     + [f for f in CHANGE_SCHEMAS["booking_changes"].fields]

@@ -35,7 +35,6 @@ from skyledger.session import new_work_dir
 from skyledger.sources.tables import (
     read_documents,
     read_table,
-    table_path,
     write_clustered,
     write_documents,
     write_table,
