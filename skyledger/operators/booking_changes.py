@@ -14,6 +14,7 @@ Outcomes: applied, missing_field, no_fields, duplicate_key, not_found.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -73,17 +74,21 @@ def _matches(row: dict, change: dict, keys: list[str]) -> bool:
     return all(_same(row[k], change[k]) for k in keys)
 
 
-def replay_family(rows: list[dict], now: dt.datetime) -> list[dict]:
-    """Replay one family's requests in order over its rows; return new rows and outcomes."""
-    state = {kind: [r for r in rows if r["kind"] == kind] for kind in KEYS}
-    requests = sorted((r for r in rows if r["kind"] == "change"), key=lambda r: (r["received_at"], r["seq"]))
-    outcomes = []
-    for c in requests:
-        outcome = _apply_one(state, c, now)
-        outcomes.append({"family": c["family"], "kind": "outcome", "seq": c["seq"], "entity": c["entity"],
-                         "op": c["op"], "outcome": outcome})
-    out = [r for kind in KEYS for r in state[kind]]
-    return out + outcomes
+def replay_family(rows: Iterator[dict], now: dt.datetime) -> Iterator[dict]:
+    """Replay one family: its state rows first, then its requests in order.
+
+    Yields one outcome per request as it is applied, then the family's new rows.
+    """
+    state: dict[str, list[dict]] = {kind: [] for kind in KEYS}
+    for r in rows:
+        if r["kind"] != "change":
+            state[r["kind"]].append(r)
+            continue
+        outcome = _apply_one(state, r, now)
+        yield {"family": r["family"], "kind": "outcome", "seq": r["seq"], "entity": r["entity"], "op": r["op"],
+               "outcome": outcome}
+    for kind in KEYS:
+        yield from state[kind]
 
 
 def _apply_one(state: dict[str, list[dict]], c: dict, now: dt.datetime) -> str:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,8 +36,10 @@ PY_TS_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
 
 ROW_SCHEMA = T.StructType([
     T.StructField("family", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("body", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()), T.StructField("seq", T.LongType()),
 ])
-ROW_ARROW = pa.schema([pa.field("family", pa.string()), pa.field("kind", pa.string()), pa.field("body", pa.string())])
+ROW_ARROW = pa.schema([pa.field("family", pa.string()), pa.field("kind", pa.string()), pa.field("body", pa.string()),
+                       pa.field("received_at", pa.timestamp("us")), pa.field("seq", pa.int64())])
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("entity", T.StringType()), T.StructField("op", T.StringType()),
@@ -45,11 +48,15 @@ OUTCOME_SCHEMA = T.StructType([
 ])
 
 
-def as_rows(df: DataFrame, family: Column, kind: str) -> DataFrame:
-    """Rows (family, kind, JSON body) for the grouped replay."""
+def as_rows(df: DataFrame, family: Column, kind: str, columns: list[str] | None = None) -> DataFrame:
+    """Rows (family, kind, JSON body, position) for the replay; documents have no position."""
+    columns = columns or df.columns
+    is_request = "received_at" in columns and "seq" in columns
     return df.select(
         family.alias("family"), F.lit(kind).alias("kind"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("body"),
+        F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_OPTIONS).alias("body"),
+        (F.col("received_at") if is_request else F.lit(None).cast("timestamp_ntz")).alias("received_at"),
+        (F.col("seq") if is_request else F.lit(None).cast("bigint")).alias("seq"),
     )
 
 
@@ -58,19 +65,39 @@ def now_text(now: dt.datetime) -> str:
 
 
 def _family_replay(step):
-    """Replay of one family's rows: ``step(docs, requests)`` -> (docs, outcomes), as JSON rows."""
-    def run(rows: list[dict]) -> list[dict]:
-        family = rows[0]["family"]
-        docs = [json.loads(r["body"]) for r in rows if r["kind"] == "doc"]
-        requests = sorted((json.loads(r["body"]) for r in rows if r["kind"] == "change"),
-                          key=lambda c: (c["received_at"], c["seq"]))
-        new_docs, outcomes = step(docs, requests)
-        out = [{"family": family, "kind": "doc", "body": json.dumps(d, ensure_ascii=False)} for d in new_docs]
-        out += [{"family": family, "kind": "outcome", "body": json.dumps(o)} for o in outcomes]
-        return out
+    """Replay of one family's ordered rows with ``step(docs, requests)``, as JSON rows.
+
+    The family's documents come first; its requests then stream through ``step``, a
+    generator yielding ("outcome", row) per request and finally ("doc", document).
+    """
+    def run(rows: Iterator[dict]) -> Iterator[dict]:
+        rows = iter(rows)
+        docs, family, pending = [], None, None
+        for r in rows:
+            family = r["family"]
+            if r["kind"] == "doc":
+                docs.append(json.loads(r["body"]))
+            else:
+                pending = r
+                break
+
+        def requests() -> Iterator[dict]:
+            if pending is not None:
+                yield json.loads(pending["body"])
+                for r in rows:
+                    yield json.loads(r["body"])
+
+        for kind, obj in step(docs, requests()):
+            yield {"family": family, "kind": kind, "body": json.dumps(obj, ensure_ascii=False),
+                   "received_at": None, "seq": None}
     return run
 
 
+def _flush(outcomes: list[dict]) -> Iterator[tuple[str, dict]]:
+    while outcomes:
+        yield "outcome", outcomes.pop(0)
+
+
 def replay(rows: DataFrame, step, doc_schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Replay each family of rows and parse documents and outcomes back."""
     done = replay_families(rows, "family", _family_replay(step), ROW_SCHEMA, ROW_ARROW).checkpoint()
@@ -110,10 +137,11 @@ def flight_rules_ok(doc: dict) -> bool:
             and doc.get("status") in FLIGHT_STATUSES)
 
 
-def _flight_step(docs: list[dict], requests: list[dict]):
+def _flight_step(docs: list[dict], requests: Iterator[dict]):
     doc = docs[0] if docs else None
-    outcomes = []
+    outcomes: list[dict] = []
     for c in requests:
+        yield from _flush(outcomes)
         named = set(c.get("set_fields") or [])
         if c["op"] == "insert":
             # Validated and numbered before grouping; this family holds the new document.
@@ -155,7 +183,9 @@ def _flight_step(docs: list[dict], requests: list[dict]):
             else:
                 doc = None
                 outcomes.append(_outcome(c, "applied", None, flight_id=c["flight_id"]))
-    return ([doc] if doc else []), outcomes
+    yield from _flush(outcomes)
+    if doc:
+        yield "doc", doc
 
 
 def named(f: str) -> Column:
@@ -207,10 +237,11 @@ def apply_flight_doc_changes(docs: DataFrame, changes: DataFrame, id_mark: DataF
 
 # --- Aircraft, seats and airports ---------------------------------------------------------
 
-def _fleet_step(docs: list[dict], requests: list[dict]):
+def _fleet_step(docs: list[dict], requests: Iterator[dict]):
     doc = docs[0] if docs else None
-    outcomes = []
+    outcomes: list[dict] = []
     for c in requests:
+        yield from _flush(outcomes)
         ent, op = c["entity"], c["op"]
         named = set(c.get("set_fields") or [])
         key = c["airport_code"] if ent == "airport" else c["aircraft_code"]
@@ -283,7 +314,9 @@ def _fleet_step(docs: list[dict], requests: list[dict]):
             doc["seats"] = kept
             doc["version"] += 1
             done("applied")
-    return ([doc] if doc else []), outcomes
+    yield from _flush(outcomes)
+    if doc:
+        yield "doc", doc
 
 
 def apply_fleet_doc_changes(aircraft_docs: DataFrame, airport_docs: DataFrame, changes: DataFrame
@@ -311,9 +344,9 @@ def apply_fleet_doc_changes(aircraft_docs: DataFrame, airport_docs: DataFrame, c
 # --- Bookings ---------------------------------------------------------------------------------
 
 def _booking_step(now: str):
-    def step(docs: list[dict], requests: list[dict]):
+    def step(docs: list[dict], requests: Iterator[dict]):
         by_id = {d["_id"]: d for d in docs}
-        outcomes = []
+        outcomes: list[dict] = []
 
         def holder(ticket_no):
             """Lowest document id holding the ticket."""
@@ -322,6 +355,7 @@ def _booking_step(now: str):
             return ids[0] if ids else None
 
         for c in requests:
+            yield from _flush(outcomes)
             ent, op = c["entity"], c["op"]
             named = set(c.get("set_fields") or [])
 
@@ -428,7 +462,9 @@ def _booking_step(now: str):
                     leg["boarding_pass"] = None
             doc["version"] += 1
             done("applied", doc_id)
-        return list(by_id.values()), outcomes
+        yield from _flush(outcomes)
+        for d in by_id.values():
+            yield "doc", d
     return step
 
 
@@ -453,13 +489,8 @@ def apply_booking_doc_changes(docs: DataFrame, changes: DataFrame, now: dt.datet
     inside = keyed.join(fam, keyed["_node"] == fam["node"]).drop("_node", "node")
     outside = keyed.join(fam, keyed["_node"] == fam["node"], "left_anti").drop("_node")
     reqs = requests.join(fam, requests["home"] == fam["node"]).drop("home", "node")
-    rows = inside.select(
-        F.col("family"), F.lit("doc").alias("kind"),
-        F.to_json(F.struct(*[F.col(c) for c in docs.columns]), JSON_OPTIONS).alias("body"),
-    ).unionByName(reqs.select(
-        F.col("family"), F.lit("change").alias("kind"),
-        F.to_json(F.struct(*[F.col(c) for c in changes.columns]), JSON_OPTIONS).alias("body"),
-    ))
+    rows = as_rows(inside, F.col("family"), "doc", docs.columns).unionByName(
+        as_rows(reqs, F.col("family"), "change", changes.columns))
     new_docs, outcomes = replay(rows, _booking_step(now_text(now)), DOCUMENT_SCHEMAS["bookings"])
     return (
         new_docs.unionByName(outside),
