@@ -22,17 +22,17 @@ def connected_families(edges: DataFrame, seeds: DataFrame, max_rounds: int = 100
     rounds carry little data. Raises if the labels have not settled after ``max_rounds``
     rounds rather than return a partial answer.
     """
-    both = (
-        edges.select("a", "b")
-        .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    links = (
+        edges.select(F.col("a").alias("node"), F.col("b").alias("neighbour"))
+        .unionByName(edges.select(F.col("b").alias("node"), F.col("a").alias("neighbour")))
+        .where(F.col("node").isNotNull() & F.col("neighbour").isNotNull())
     )
     labels = seeds.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("node").alias("family")).checkpoint()
     frontier = labels
     for _ in range(max_rounds):
         offered = (
-            frontier.join(both, frontier.node == both.a)
-            .groupBy(both.b.alias("node"))
+            frontier.join(links, "node")
+            .groupBy(F.col("neighbour").alias("node"))
             .agg(F.min("family").alias("offer"))
         )
         improved = (
@@ -41,10 +41,10 @@ def connected_families(edges: DataFrame, seeds: DataFrame, max_rounds: int = 100
             .select("node", F.col("offer").alias("family"))
             .checkpoint()
         )
-        if improved.limit(1).count() == 0:
+        if improved.isEmpty():
             return labels
-        labels = (
-            labels.join(improved.select("node"), "node", "left_anti").unionByName(improved).checkpoint()
-        )
+        # Each round's labels are checkpointed: they appear twice in the next round, so
+        # an uncut plan would double in size every round.
+        labels = labels.join(improved.select("node"), "node", "left_anti").unionByName(improved).checkpoint()
         frontier = improved
     raise RuntimeError(f"families did not settle in {max_rounds} rounds")
