@@ -118,10 +118,23 @@ def _outcome(c: dict, outcome: str, version=None, key=None, flight_id=None) -> d
             "flight_id": flight_id, "outcome": outcome, "version": version}
 
 
+# Fields a guarded update must name, per entity; a request lacking one changes nothing.
+UPDATE_NEEDS = {
+    "ticket": ["passenger_id"],
+    "leg": ["fare_conditions", "amount"],
+    "boarding_pass": ["boarding_no", "seat_no"],
+    "seat": ["fare_conditions"],
+}
+
+
 def _guard(c: dict, doc: dict | None) -> str | None:
-    """Refusal of a guarded request, checked in order: no version, no target, stale version."""
+    """Refusal of a guarded request, checked in order: no version, a needed field not
+    named, no target, stale version."""
     if c.get("expected_version") is None:
         return "missing_version"
+    named = set(c.get("set_fields") or [])
+    if any(f not in named for f in UPDATE_NEEDS.get(c.get("entity"), [])):
+        return "missing_field"
     if doc is None:
         return "not_found"
     if c["expected_version"] != doc["version"]:
@@ -302,8 +315,7 @@ def _fleet_step(docs: list[dict], requests: Iterator[dict]):
             if refusal:
                 done(refusal)
                 continue
-            if "fare_conditions" in named:
-                target["fare_conditions"] = c["fare_conditions"]
+            target["fare_conditions"] = c["fare_conditions"]
             doc["version"] += 1
             done("applied")
         else:
@@ -425,8 +437,7 @@ def _booking_step(now: str):
             tickets = [t for t in doc.get("tickets") or [] if t["ticket_no"] == c["ticket_no"]]
             if ent == "ticket":
                 if op == "update":
-                    if "passenger_id" in named:
-                        tickets[0]["passenger_id"] = c["passenger_id"]
+                    tickets[0]["passenger_id"] = c["passenger_id"]
                 else:
                     doc["tickets"] = [t for t in doc["tickets"] if t["ticket_no"] != c["ticket_no"]]
                 doc["version"] += 1
@@ -448,9 +459,8 @@ def _booking_step(now: str):
                 continue
             if ent == "leg" and op == "update":
                 for leg in legs:
-                    for f in ("fare_conditions", "amount"):
-                        if f in named:
-                            leg[f] = c[f]
+                    leg["fare_conditions"] = c["fare_conditions"]
+                    leg["amount"] = c["amount"]
             elif ent == "leg":
                 for t in tickets:
                     t["flight_legs"] = [leg for leg in t.get("flight_legs") or [] if leg["flight_id"] != c["flight_id"]]

@@ -167,3 +167,25 @@ def test_embedded_lookups(spark, small_dir):
     assert not rows[-1].found and rows[-1].version is None
     seat_keys = spark.createDataFrame([("nope", "1A")], "aircraft_code string, seat_no string")
     assert search.lookup_embedded_seats(t.aircraft_docs, seat_keys).first().found is False
+
+
+def test_guarded_update_lacking_a_field_changes_nothing(spark, small_dir):
+    t = CleanTables(spark, small_dir)
+    doc = t.booking_docs.orderBy("_id").first()
+    ticket, leg = doc.tickets[0], doc.tickets[0].flight_legs[0]
+    feed = changes(spark, "booking_changes", [
+        {"entity": "leg", "op": "update", "ticket_no": ticket.ticket_no, "flight_id": leg.flight_id,
+         "fare_conditions": "Business", "set_fields": ["ticket_no", "flight_id", "fare_conditions"],
+         "expected_version": 1},
+        {"entity": "leg", "op": "update", "ticket_no": ticket.ticket_no, "flight_id": leg.flight_id,
+         "fare_conditions": "Business", "set_fields": ["ticket_no", "flight_id", "fare_conditions"]},
+        {"entity": "leg", "op": "update", "ticket_no": ticket.ticket_no, "flight_id": leg.flight_id,
+         "fare_conditions": "Business", "amount": 7, "set_fields": ["ticket_no", "flight_id", "fare_conditions",
+                                                                    "amount"], "expected_version": 1},
+    ])
+    new_docs, outcomes = doc_changes.apply_booking_doc_changes(t.booking_docs, feed, NOW)
+    got = {s: (r.outcome, r.version) for s, r in by_seq(outcomes).items()}
+    assert got == {1: ("missing_field", 1), 2: ("missing_version", 1), 3: ("applied", 2)}
+    edited = new_docs.where(F.col("_id") == doc["_id"]).first()
+    first = [x for x in edited.tickets if x.ticket_no == ticket.ticket_no][0].flight_legs[0]
+    assert (first.fare_conditions, first.amount) == ("Business", 7)
