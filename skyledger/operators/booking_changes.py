@@ -77,21 +77,31 @@ def _matches(row: dict, change: dict, keys: list[str]) -> bool:
 def replay_family(rows: Iterator[dict], now: dt.datetime) -> Iterator[dict]:
     """Replay one family: its state rows first, then its requests in order.
 
-    Yields one outcome per request as it is applied, then the family's new rows.
+    Yields one outcome per request as it is applied, then the family's new rows, then
+    the cascades other rows must follow: every deleted booking ('gone') and every ticket
+    number whose legs and passes were removed ('doomed').
     """
     state: dict[str, list[dict]] = {kind: [] for kind in KEYS}
+    gone: set = set()
+    doomed: set = set()
+    family = None
     for r in rows:
+        family = r["family"]
         if r["kind"] != "change":
             state[r["kind"]].append(r)
             continue
-        outcome = _apply_one(state, r, now)
-        yield {"family": r["family"], "kind": "outcome", "seq": r["seq"], "entity": r["entity"], "op": r["op"],
+        outcome = _apply_one(state, r, now, gone, doomed)
+        yield {"family": family, "kind": "outcome", "seq": r["seq"], "entity": r["entity"], "op": r["op"],
                "outcome": outcome}
     for kind in KEYS:
         yield from state[kind]
+    for ref in gone:
+        yield {"family": family, "kind": "gone", "book_ref": ref}
+    for ticket_no in doomed:
+        yield {"family": family, "kind": "doomed", "ticket_no": ticket_no}
 
 
-def _apply_one(state: dict[str, list[dict]], c: dict, now: dt.datetime) -> str:
+def _apply_one(state: dict[str, list[dict]], c: dict, now: dt.datetime, gone: set, doomed_all: set) -> str:
     entity, op = c["entity"], c["op"]
     named = set(c["set_fields"] or [])
     kind = KIND_OF.get(entity)
@@ -126,10 +136,12 @@ def _apply_one(state: dict[str, list[dict]], c: dict, now: dt.datetime) -> str:
     state[kind] = [r for r in table if not _matches(r, c, KEYS[kind])]
     doomed: set = set()
     if kind == "booking":
+        gone.add(c["book_ref"])
         doomed = {t["ticket_no"] for t in state["ticket"] if _same(t["book_ref"], c["book_ref"])} - {None}
         state["ticket"] = [t for t in state["ticket"] if not _same(t["book_ref"], c["book_ref"])]
     elif kind == "ticket":
         doomed = {c["ticket_no"]}
+    doomed_all |= doomed
     if doomed:
         state["leg"] = [r for r in state["leg"] if r["ticket_no"] not in doomed]
         state["pass"] = [r for r in state["pass"] if r["ticket_no"] not in doomed]
@@ -162,10 +174,34 @@ def _tagged(df: DataFrame, kind: str) -> DataFrame:
 def apply_booking_changes(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, passes: DataFrame,
                           changes: DataFrame, now: dt.datetime
                           ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Returns (bookings, tickets, legs, passes, outcomes (seq, entity, op, outcome))."""
+    """Returns (bookings, tickets, legs, passes, outcomes (seq, entity, op, outcome)).
+
+    Only rows some request names are replayed in order: bookings and tickets named by a
+    request (with the bookings those tickets list), and legs and passes whose key a
+    request names. Every other row can change only through a cascade: it goes when its
+    booking is deleted or its ticket's legs and passes are removed, which the replay
+    reports and anti-joins apply afterwards. So the replay and the family search grow
+    with the batch, not with the tables.
+    """
     t_col, b_col = F.col("ticket_no"), F.col("book_ref")
+    named_tickets = changes.where(t_col.isNotNull()).select("ticket_no").distinct()
+    in_t = tickets.join(named_tickets, "ticket_no", "left_semi")
+    out_t = tickets.join(named_tickets, "ticket_no", "left_anti")
+    named_refs = changes.select("book_ref").unionByName(in_t.select("book_ref")).where(b_col.isNotNull()).distinct()
+    in_b = bookings.join(named_refs, "book_ref", "left_semi")
+    out_b = bookings.join(named_refs, "book_ref", "left_anti")
+
+    def named_keys(entity: str) -> DataFrame:
+        return (changes.where((F.col("entity") == entity) & t_col.isNotNull() & F.col("flight_id").isNotNull())
+                .select("ticket_no", "flight_id").distinct())
+
+    in_l = legs.join(named_keys("leg"), ["ticket_no", "flight_id"], "left_semi")
+    out_l = legs.join(named_keys("leg"), ["ticket_no", "flight_id"], "left_anti")
+    in_p = passes.join(named_keys("boarding_pass"), ["ticket_no", "flight_id"], "left_semi")
+    out_p = passes.join(named_keys("boarding_pass"), ["ticket_no", "flight_id"], "left_anti")
+
     links = changes.where(F.col("entity").isin("booking", "ticket") & F.col("op").isin("insert", "update"))
-    edges = tickets.select(ticket_node(t_col).alias("a"), booking_node(b_col).alias("b")).unionByName(
+    edges = in_t.select(ticket_node(t_col).alias("a"), booking_node(b_col).alias("b")).unionByName(
         links.select(ticket_node(t_col).alias("a"), booking_node(b_col).alias("b"))
     )
     home = F.coalesce(
@@ -180,28 +216,38 @@ def apply_booking_changes(bookings: DataFrame, tickets: DataFrame, legs: DataFra
     ).unionByName(requests.select(booking_node(b_col).alias("node")))
     fam = connected_families(edges, seeds)
 
-    def split(df: DataFrame, node: Column) -> tuple[DataFrame, DataFrame]:
+    def in_family(df: DataFrame, node: Column) -> DataFrame:
         keyed = df.withColumn("_node", node)
-        inside = keyed.join(fam, keyed["_node"] == fam["node"]).drop("_node", "node")
-        outside = keyed.join(fam, keyed["_node"] == fam["node"], "left_anti").drop("_node")
-        return inside, outside
-
-    in_b, out_b = split(bookings, booking_node(b_col))
-    in_t, out_t = split(tickets, ticket_node(t_col))
-    in_l, out_l = split(legs, ticket_node(t_col))
-    in_p, out_p = split(passes, ticket_node(t_col))
-    in_c = requests.join(fam, requests["home"] == fam["node"]).drop("home", "node")
+        return keyed.join(fam, keyed["_node"] == fam["node"]).drop("_node", "node")
 
     rows = (
-        _tagged(in_b, "booking").unionByName(_tagged(in_t, "ticket")).unionByName(_tagged(in_l, "leg"))
-        .unionByName(_tagged(in_p, "pass")).unionByName(_tagged(in_c, "change"))
+        _tagged(in_family(in_b, booking_node(b_col)), "booking")
+        .unionByName(_tagged(in_family(in_t, ticket_node(t_col)), "ticket"))
+        .unionByName(_tagged(in_family(in_l, ticket_node(t_col)), "leg"))
+        .unionByName(_tagged(in_family(in_p, ticket_node(t_col)), "pass"))
+        .unionByName(_tagged(requests.join(fam, requests["home"] == fam["node"]).drop("home", "node"), "change"))
     )
-    # Materialized once: the replayed rows feed four tables and the outcomes.
+    # Materialized once: the replayed rows feed four tables, the cascades and the outcomes.
     replayed = replay_families(rows, "family", lambda group: replay_family(group, now), ROW_SCHEMA,
                                ROW_ARROW).checkpoint()
 
+    gone = replayed.where(F.col("kind") == "gone").select("book_ref").distinct()
+    orphaned = out_t.join(gone, "book_ref", "left_semi")
+    doomed = (
+        replayed.where(F.col("kind") == "doomed").select("ticket_no")
+        .unionByName(orphaned.select("ticket_no"))
+        .where(t_col.isNotNull())
+        .distinct()
+    )
+
     def back(kind: str, outside: DataFrame) -> DataFrame:
         return replayed.where(F.col("kind") == kind).select(*outside.columns).unionByName(outside)
 
     outcomes = replayed.where(F.col("kind") == "outcome").select("seq", "entity", "op", "outcome")
-    return (back("booking", out_b), back("ticket", out_t), back("leg", out_l), back("pass", out_p), outcomes)
+    return (
+        back("booking", out_b),
+        back("ticket", out_t.join(gone, "book_ref", "left_anti").select(*tickets.columns)),
+        back("leg", out_l.join(doomed, "ticket_no", "left_anti").select(*legs.columns)),
+        back("pass", out_p.join(doomed, "ticket_no", "left_anti").select(*passes.columns)),
+        outcomes,
+    )
