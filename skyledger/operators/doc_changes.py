@@ -481,8 +481,14 @@ def _booking_step(now: str):
 def apply_booking_doc_changes(docs: DataFrame, changes: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Returns (booking documents, outcomes (seq, entity, op, book_ref, outcome, version))."""
     t_col, b_col = F.col("ticket_no"), F.col("book_ref")
-    embedded = docs.select(F.col("_id"), F.explode("tickets").alias("t")).select(
-        ticket_node(F.col("t.ticket_no")).alias("a"), booking_node(F.col("_id")).alias("b"))
+    # Only documents holding a ticket some request names can be reached through a ticket;
+    # reading just the embedded ticket numbers keeps this scan narrow.
+    named_tickets = changes.where(t_col.isNotNull()).select("ticket_no").distinct()
+    holders = (
+        docs.select("_id", F.explode(F.col("tickets.ticket_no")).alias("ticket_no"))
+        .join(named_tickets, "ticket_no", "left_semi")
+    )
+    embedded = holders.select(ticket_node(t_col).alias("a"), booking_node(F.col("_id")).alias("b"))
     links = changes.where((F.col("entity") == "ticket") & (F.col("op") == "insert")).select(
         ticket_node(t_col).alias("a"), booking_node(b_col).alias("b"))
     home = F.coalesce(
