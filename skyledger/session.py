@@ -60,19 +60,20 @@ _SHIPPED_FLAG = "skyledger.workers.shipped"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for Arrow-batched group functions).
+    """Make this package importable in Python workers (for Arrow-batched replay steps).
 
-    Zips the package once per session into the checkpoint root and adds it with
-    ``addPyFile``; an installed package on every node makes this a no-op in effect.
+    Zips the package once per session on the driver and adds it with ``addPyFile``,
+    which uploads it to every executor; the zip is code, not job data. An installed
+    package on every node makes this a no-op in effect.
     """
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "package")
+    target = tempfile.mkdtemp(prefix="skyledger-code-")
     archive = shutil.make_archive(
-        os.path.join(target.removeprefix("file:"), "skyledger"), "zip",
+        os.path.join(target, "skyledger"), "zip",
         root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
     )
     spark.sparkContext.addPyFile(archive)
