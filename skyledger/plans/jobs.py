@@ -569,7 +569,7 @@ def compare_multisets(left: DataFrame, right: DataFrame, columns: list[str]) ->
 
 def nesting_roundtrip_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the built documents and count rows lost or gained against the cleaned tables."""
-    t = _t(spark, folder)
+    t = stored_snapshot(spark, folder)
     flight_cols = [c for c in CLEAN_SCHEMAS["flights"].fieldNames()]
     pairs = {
         "flights": (t.flights, documents.flatten_flights(t.flight_docs), flight_cols),
@@ -592,11 +592,54 @@ def nesting_roundtrip_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-REPORT_PAIRS = [
-    "least_punctual_routes", "flight_overview", "average_delay", "busiest_routes", "route_occupancy",
-    "top_market_share", "bottom_market_share", "revenue_by_class", "top_revenue_routes", "bottom_revenue_routes",
-    "revenue_by_route_class", "aircraft_by_route", "top_destinations", "aircraft_utilization",
-    "aircraft_flight_counts", "cancellation_stats", "aircraft_schedule",
+def stored_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> StoredTables:
+    """Clean and write the tables once, build and write the collections once, and read
+    both back, so several reports share one snapshot instead of rebuilding it."""
+    out = out or new_work_dir(spark, "snapshot")
+    raw = _t(spark, folder)
+    tables = os.path.join(out, "tables")
+    for name in TABLE_NAMES:
+        write_table(raw.by_name(name), os.path.join(tables, name))
+    write_collections(StoredTables(spark, tables), os.path.join(out, "collections"))
+    return StoredTables(spark, tables, os.path.join(out, "collections"))
+
+
+# Each table report with its document twin, as functions of one set of tables.
+REPORT_TWINS = [
+    ("least_punctual_routes", lambda t: reports.least_punctual_routes(t.routes),
+     lambda t: doc_reports.doc_least_punctual_routes(t.flight_docs)),
+    ("flight_overview", lambda t: reports.flight_overview(t.flights),
+     lambda t: doc_reports.doc_flight_overview(t.flight_docs)),
+    ("average_delay", lambda t: reports.average_delay(t.flights),
+     lambda t: doc_reports.doc_average_delay(t.flight_docs)),
+    ("busiest_routes", lambda t: reports.busiest_routes(t.routes),
+     lambda t: doc_reports.doc_busiest_routes(t.flight_docs)),
+    ("route_occupancy", lambda t: reports.route_occupancy(t.routes, t.seats, t.passes),
+     lambda t: doc_reports.doc_route_occupancy(t.flight_docs, t.aircraft_docs, t.booking_docs)),
+    ("top_market_share", lambda t: reports.top_market_share(t.routes, t.legs),
+     lambda t: doc_reports.doc_top_market_share(t.booking_docs)),
+    ("bottom_market_share", lambda t: reports.bottom_market_share(t.routes, t.legs),
+     lambda t: doc_reports.doc_bottom_market_share(t.booking_docs)),
+    ("revenue_by_class", lambda t: reports.revenue_by_class(t.legs),
+     lambda t: doc_reports.doc_revenue_by_class(t.booking_docs)),
+    ("top_revenue_routes", lambda t: reports.top_revenue_routes(t.routes, t.legs),
+     lambda t: doc_reports.doc_top_revenue_routes(t.booking_docs)),
+    ("bottom_revenue_routes", lambda t: reports.bottom_revenue_routes(t.routes, t.legs),
+     lambda t: doc_reports.doc_bottom_revenue_routes(t.booking_docs)),
+    ("revenue_by_route_class", lambda t: reports.revenue_by_route_class(t.routes, t.legs),
+     lambda t: doc_reports.doc_revenue_by_route_class(t.booking_docs)),
+    ("aircraft_by_route", lambda t: reports.aircraft_by_route(t.routes, t.aircraft),
+     lambda t: doc_reports.doc_aircraft_by_route(t.flight_docs)),
+    ("top_destinations", lambda t: reports.top_destinations(t.flights, t.airports),
+     lambda t: doc_reports.doc_top_destinations(t.flight_docs)),
+    ("aircraft_utilization", lambda t: reports.aircraft_utilization(t.flights, t.aircraft),
+     lambda t: doc_reports.doc_aircraft_utilization(t.flight_docs, t.aircraft_docs)),
+    ("aircraft_flight_counts", lambda t: reports.aircraft_flight_counts(t.flights, t.aircraft),
+     lambda t: doc_reports.doc_aircraft_flight_counts(t.flight_docs)),
+    ("cancellation_stats", lambda t: reports.cancellation_stats(t.flights, t.aircraft),
+     lambda t: doc_reports.doc_cancellation_stats(t.flight_docs)),
+    ("aircraft_schedule", lambda t: reports.aircraft_schedule(t.routes, t.aircraft),
+     lambda t: doc_reports.doc_aircraft_schedule(t.flight_docs, t.aircraft)),
 ]
 
 
@@ -605,11 +648,11 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def report_parity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Run each table report and its document twin on the same data; count unmatched rows."""
+    """Run each table report and its document twin on one stored snapshot; count unmatched rows."""
+    t = stored_snapshot(spark, folder)
     rows = []
-    for name in REPORT_PAIRS:
-        table = globals()[name](spark, folder)
-        docs = globals()["doc_" + name](spark, folder)
+    for name, table_fn, doc_fn in REPORT_TWINS:
+        table, docs = table_fn(t), doc_fn(t)
         shared = [c for c in table.columns if c in docs.columns]
         rows.append(compare_multisets(_as_text(table, shared), _as_text(docs, shared), shared).select(
             F.lit(name).alias("report"),
