@@ -161,7 +161,7 @@ def _flight_step(docs: list[dict], requests: Iterator[dict]):
             doc = {
                 "_id": c["new_id"], "flight_no": c["flight_no"],
                 "scheduled_departure": c["scheduled_departure"], "scheduled_arrival": c["scheduled_arrival"],
-                "status": c["status"] if "status" in named and c["status"] is not None else "Scheduled",
+                "status": c["status"] if "status" in named else "Scheduled",
                 "actual_departure": None, "actual_arrival": None,
                 "aircraft": {"code": c["aircraft_code"], "model": None},
                 "departure": {"airport_code": c["departure_airport"], "airport_name": None, "city": None,
@@ -217,11 +217,12 @@ def apply_flight_doc_changes(docs: DataFrame, changes: DataFrame, id_mark: DataF
     ``id_mark`` (one row, ``last_id``) is the largest id ever given, so ids are not reused.
     """
     c = changes.withColumn("entity", F.lit("flight"))
-    status = F.coalesce(F.when(named("status"), F.col("status")), F.lit("Scheduled"))
+    # The default applies only when status is absent; a named NULL status stays NULL and fails the rules.
+    status = F.when(named("status"), F.col("status")).otherwise(F.lit("Scheduled"))
     missing = F.coalesce(*[F.when(~named(f), F.lit(f)) for f in REQUIRED_FIELDS["flight"]], F.lit(None).cast("string"))
     invalid = (F.when(named("flight_no"), F.col("flight_no")).isNull()
                | F.when(named("scheduled_departure"), F.col("scheduled_departure")).isNull()
-               | ~status.isin(*FLIGHT_STATUSES))
+               | ~F.coalesce(status.isin(*FLIGHT_STATUSES), F.lit(False)))
     inserts = c.where(F.col("op") == "insert").withColumn(
         "refusal", F.when(missing.isNotNull(), F.lit("missing_field")).when(invalid, F.lit("invalid")))
     base = docs.agg(F.coalesce(F.max("_id"), F.lit(0)).cast("bigint").alias("_base"))
@@ -390,8 +391,8 @@ def _booking_step(now: str):
                     else:
                         by_id[ref] = {
                             "_id": ref,
-                            "book_date": c["book_date"] if c.get("book_date") is not None else now,
-                            "total_amount": c["total_amount"] if c.get("total_amount") is not None else 0,
+                            "book_date": c["book_date"] if "book_date" in named else now,
+                            "total_amount": c["total_amount"] if "total_amount" in named else 0,
                             "tickets": [], "version": 1,
                         }
                         done("applied", ref)

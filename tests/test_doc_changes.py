@@ -189,3 +189,16 @@ def test_guarded_update_lacking_a_field_changes_nothing(spark, small_dir):
     edited = new_docs.where(F.col("_id") == doc["_id"]).first()
     first = [x for x in edited.tickets if x.ticket_no == ticket.ticket_no][0].flight_legs[0]
     assert (first.fare_conditions, first.amount) == ("Business", 7)
+
+
+def test_named_null_status_is_invalid(spark):
+    docs = spark.createDataFrame([], DOCUMENT_SCHEMAS["flights"])
+    fields = ["flight_no", "scheduled_departure", "scheduled_arrival", "departure_airport", "arrival_airport",
+              "aircraft_code"]
+    row = {"op": "insert", "flight_no": "QV1", "scheduled_departure": T0, "scheduled_arrival": T0,
+           "departure_airport": "AAA", "arrival_airport": "BBB", "aircraft_code": "C01"}
+    feed = changes(spark, "flight_changes", [dict(row, set_fields=fields + ["status"]), dict(row, set_fields=fields)])
+    new_docs, outcomes = doc_changes.apply_flight_doc_changes(docs, feed)
+    got = {s: (r.flight_id, r.outcome) for s, r in by_seq(outcomes).items()}
+    assert got == {1: (None, "invalid"), 2: (1, "applied")}
+    assert new_docs.first().status == "Scheduled"
