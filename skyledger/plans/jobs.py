@@ -27,6 +27,7 @@ from skyledger.operators import (
     fleet_changes,
     reports,
     search,
+    trends,
 )
 from skyledger.plans.listings import LISTINGS
 from skyledger.plans.tables import CleanTables, StoredTables
@@ -831,3 +832,16 @@ def doc_fleet_change_batch(spark: SparkSession, folder: str, out: str | None = N
     write_documents(airports, os.path.join(out, "airports"))
     write_table(outcomes, os.path.join(out, "outcomes"))
     return read_table(spark, os.path.join(out, "outcomes"), DOC_FLEET_OUTCOME_SCHEMA)
+
+
+# --- Trends and data quality ------------------------------------------------------------------
+
+def booking_total_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booking's stored total against the sum of its legs."""
+    t = _t(spark, folder)
+    return trends.booking_total_drift(t.bookings, t.tickets, t.legs)
+
+
+def seasonal_route_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, cancellations and lateness per route and departure month."""
+    return trends.seasonal_route_trends(_t(spark, folder).routes)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import as_rows, duck_over
-from skyledger.operators import checks, clean, dashboard
+from skyledger.operators import checks, clean, dashboard, trends
 from skyledger.plans import jobs, listings
 
 CASES = dict(listings.LISTING_PAGE_SQL)
@@ -20,6 +20,10 @@ CASES.update({
     "encode_localized_names": clean.ENCODE_LOCALIZED_NAMES_SQL,
 })
 CASES.update(dashboard.DASHBOARD_SQL)
+CASES.update({
+    "booking_total_drift": trends.BOOKING_TOTAL_DRIFT_SQL,
+    "seasonal_route_trends": trends.SEASONAL_ROUTE_TRENDS_SQL,
+})
 
 
 def _norm(rows):
