@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -97,8 +98,11 @@ class ChangeStream:
         return query
 
     def outcomes(self, schema: T.StructType) -> DataFrame:
-        """All outcome rows written so far."""
-        return self.spark.read.schema(schema).parquet(outcomes_dir(self.work_dir))
+        """All outcome rows written so far (none when no batch has run yet)."""
+        try:
+            return self.spark.read.schema(schema).parquet(outcomes_dir(self.work_dir))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
     def latest_state(self, name: str, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schemas[name]).format(self.state_format).load(

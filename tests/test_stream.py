@@ -54,3 +54,18 @@ def test_stream_survives_restart(spark, small_dir, tmp_path):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, whole.collect()))
     final = s.latest_state("flights", 2)
     assert sorted(map(tuple, final.collect()), key=repr) == sorted(map(tuple, f.collect()), key=repr)
+
+
+def test_stream_with_no_feed_files_reports_nothing(spark, small_dir, tmp_path):
+    t = CleanTables(spark, small_dir)
+    landing = str(tmp_path / "empty")
+    os.makedirs(landing)
+    work = str(tmp_path / "work")
+    names = ["flights", "ticket_flights", "boarding_passes"]
+    initial = jobs._write_initial(t, names, work)
+    initial["id_mark"] = jobs._write_id_mark(t.flights.select(F.col("flight_id").alias("id")),
+                                             os.path.join(work, "initial", "id_mark"))
+    schemas = {n: CLEAN_SCHEMAS[n] for n in names} | {"id_mark": jobs.ID_MARK_SCHEMA}
+    s = ChangeStream(spark, landing, CHANGE_SCHEMAS["flight_changes"], initial, schemas, jobs._apply_flights, work)
+    s.run()
+    assert s.outcomes(jobs.FLIGHT_OUTCOME_SCHEMA).count() == 0
