@@ -99,29 +99,32 @@ def nest_bookings(
     only when the boarding number is neither NULL nor 0. A ticket number listed by two
     bookings appears in both.
 
-    Legs and passes meet on (ticket_no, flight_id), tickets join on ticket_no, and the
-    last grouping is per booking, so only three shuffles touch the large tables.
+    Legs are shuffled twice (by flight for the flight columns, then by ticket for the
+    passes, the tickets and the per-ticket grouping); the last grouping is per booking.
     """
     flight_cols = routes.select("flight_id", "flight_no", "route", "scheduled_departure")
-    leg_rows = (
-        legs.join(flight_cols, "flight_id")
-        .join(passes.select("ticket_no", "flight_id", "boarding_no", F.col("seat_no").alias("pass_seat")),
-              ["ticket_no", "flight_id"], "left")
-        .select(
-            "ticket_no",
-            F.struct(
-                "flight_id",
-                "flight_no",
-                "route",
-                "scheduled_departure",
-                "fare_conditions",
-                "amount",
-                F.when(
-                    F.col("boarding_no").isNotNull() & (F.col("boarding_no") != 0),
-                    F.struct("boarding_no", F.col("pass_seat").alias("seat_no")),
-                ).alias("boarding_pass"),
-            ).alias("leg"),
-        )
+    # Passes gathered per ticket, so they meet the legs on ticket_no alone: that join, the
+    # tickets join and the per-ticket grouping then share one partitioning by ticket_no.
+    passes_per_ticket = passes.groupBy("ticket_no").agg(
+        F.collect_list(F.struct("flight_id", "boarding_no", "seat_no")).alias("ticket_passes")
+    )
+    legs_with_flight = legs.join(flight_cols, "flight_id").join(passes_per_ticket, "ticket_no", "left")
+    # Each leg meets every pass with its (ticket_no, flight_id), or none (as a left join would).
+    matching = F.filter(F.coalesce("ticket_passes", F.array()), lambda p: p["flight_id"] == F.col("flight_id"))
+    leg_rows = legs_with_flight.withColumn("p", F.explode_outer(matching)).select(
+        "ticket_no",
+        F.struct(
+            "flight_id",
+            "flight_no",
+            "route",
+            "scheduled_departure",
+            "fare_conditions",
+            "amount",
+            F.when(
+                F.col("p.boarding_no").isNotNull() & (F.col("p.boarding_no") != 0),
+                F.struct(F.col("p.boarding_no").alias("boarding_no"), F.col("p.seat_no").alias("seat_no")),
+            ).alias("boarding_pass"),
+        ).alias("leg"),
     )
     ticket_docs = (
         tickets.join(leg_rows, "ticket_no")
