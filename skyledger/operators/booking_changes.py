@@ -4,9 +4,10 @@ A booking delete removes the tickets that list the booking at that moment, and w
 them their legs and passes; a ticket update can move a ticket to another booking; an
 insert may create a booking only if its ticket is new. These rules chain, so requests
 are replayed one at a time in (received_at, seq) order, but only within a family:
-the connected set of bookings and tickets a request can reach. Families are found
-with Spark, rows are shuffled by family, and each family's replay is a short loop
-inside one task. Rows of untouched families pass through unchanged.
+the connected set of bookings and tickets a request can reach. Only rows a request
+names take part; families are found with Spark over those rows, rows are shuffled by
+family, and each family's requests stream through a short loop inside one task. Every
+other row changes only through the cascades the replay reports, applied by anti-joins.
 
 Outcomes: applied, missing_field, no_fields, duplicate_key, not_found.
 """

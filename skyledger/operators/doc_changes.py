@@ -5,9 +5,11 @@ is refused ('conflict') unless that is the document's current version; each appl
 edit adds 1. Whether a request succeeds therefore depends on every earlier request to
 the same document, so requests replay one at a time, in (received_at, seq) order,
 per document family: one flight, one aircraft (with its seats), one airport, or the
-connected bookings that share tickets. Spark shuffles documents and requests by
-family; each family's replay is a short loop inside one task. Documents travel as
-JSON text with a fixed timestamp layout, so nested arrays need no special handling.
+connected bookings that share tickets. Spark shuffles the documents requests name,
+and the requests, by family and sorts them; each family's requests stream through a
+short loop inside one task, and untouched documents pass through unchanged. Documents
+travel as JSON text with a fixed timestamp layout, so nested arrays need no special
+handling.
 
 Outcomes: applied, missing_field, missing_version, duplicate_key, not_found,
 conflict, invalid.
