@@ -340,17 +340,28 @@ def apply_fleet_doc_changes(aircraft_docs: DataFrame, airport_docs: DataFrame, c
     key = F.when(F.col("entity") == "airport", F.concat(F.lit("p:"), F.col("airport_code"))).otherwise(
         F.concat(F.lit("a:"), F.col("aircraft_code")))
     family = F.coalesce(key, F.concat(F.lit("x:"), F.col("seq").cast("string")))
+    requests = changes.withColumn("family", family)
+    named = requests.select(F.col("family").alias("_family")).distinct()
+
+    def split(docs: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
+        keyed = docs.withColumn("_family", F.concat(F.lit(prefix), F.col("_id")))
+        inside = keyed.join(named, "_family", "left_semi")
+        outside = keyed.join(named, "_family", "left_anti").drop("_family")
+        return inside, outside
+
+    in_a, out_a = split(aircraft_docs, "a:")
+    in_p, out_p = split(airport_docs, "p:")
     rows = (
-        as_rows(aircraft_docs, F.concat(F.lit("a:"), F.col("_id")), "doc")
-        .unionByName(as_rows(airport_docs, F.concat(F.lit("p:"), F.col("_id")), "doc"))
-        .unionByName(as_rows(changes, family, "change"))
+        as_rows(in_a, F.col("_family"), "doc", aircraft_docs.columns)
+        .unionByName(as_rows(in_p, F.col("_family"), "doc", airport_docs.columns))
+        .unionByName(as_rows(requests, F.col("family"), "change", changes.columns))
     )
     done = replay_families(rows, "family", _family_replay(_fleet_step), ROW_SCHEMA, ROW_ARROW).checkpoint()
     docs = done.where(F.col("kind") == "doc")
     aircraft = docs.where(F.col("family").startswith("a:")).select(
-        F.from_json("body", DOCUMENT_SCHEMAS["aircrafts"], JSON_OPTIONS).alias("d")).select("d.*")
+        F.from_json("body", DOCUMENT_SCHEMAS["aircrafts"], JSON_OPTIONS).alias("d")).select("d.*").unionByName(out_a)
     airports = docs.where(F.col("family").startswith("p:")).select(
-        F.from_json("body", DOCUMENT_SCHEMAS["airports"], JSON_OPTIONS).alias("d")).select("d.*")
+        F.from_json("body", DOCUMENT_SCHEMAS["airports"], JSON_OPTIONS).alias("d")).select("d.*").unionByName(out_p)
     outcomes = done.where(F.col("kind") == "outcome").select(
         F.from_json("body", OUTCOME_SCHEMA).alias("o")).select("o.seq", "o.entity", "o.op", "o.outcome", "o.version")
     return aircraft, airports, outcomes
