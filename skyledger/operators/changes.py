@@ -68,8 +68,12 @@ def apply_flight_changes(flights: DataFrame, legs: DataFrame, passes: DataFrame,
 
     # Every flight id that exists at some point, with the position it starts to exist
     # (NULL for flights present before the batch).
+    # Only ids some update or delete names matter, so the flights are semi-joined with
+    # those first instead of listing every id.
+    named_ids = c.where(F.col("op").isin("update", "delete") & F.col("flight_id").isNotNull()).select(
+        "flight_id").distinct()
     births = (
-        flights.select("flight_id").distinct()
+        flights.select("flight_id").join(named_ids, "flight_id", "left_semi").distinct()
         .withColumn("created_at", F.lit(None).cast(c.schema["pos"].dataType))
         .unionByName(new_rows.select("flight_id", "created_at"))
         .withColumn("born", F.lit(True))
