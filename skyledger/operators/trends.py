@@ -1,7 +1,8 @@
 """Data-quality and trend reports beyond the dashboard.
 
 ``booking_total_drift`` checks each booking's stored total against the sum of its legs;
-``seasonal_route_trends`` follows every route month by month. Both aggregate the large
+``seasonal_route_trends`` follows every route month by month; ``route_heatmap`` counts
+flights per airport pair. Both aggregate the large
 tables before any join, like the dashboard reports.
 """
 
@@ -62,6 +63,18 @@ def seasonal_route_trends(routes: DataFrame) -> DataFrame:
     )
 
 
+def route_heatmap(flights: DataFrame) -> DataFrame:
+    """Flights and cancellations per (departure, arrival) airport pair that has flights.
+
+    The sparse input of a heat map: pairs without flights are left out rather than
+    crossing every airport with every other.
+    """
+    return flights.groupBy("departure_airport", "arrival_airport").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.coalesce(F.col("status") == "Cancelled", F.lit(False))).alias("cancelled"),
+    )
+
+
 def _round_sql(x: str, digits: int) -> str:
     s = float(10 ** digits)
     return f"(sign({x}) * floor(abs({x}) * {s} + 0.5) / {s} + 0.0)"
@@ -87,3 +100,9 @@ SEASONAL_ROUTE_TRENDS_SQL = CLEAN_TABLES_CTE + (
     + _round_sql("sum(late_sec)::DOUBLE / (count(late_sec) * 60.0)", 2) + " END AS avg_late_minutes "
     "FROM f GROUP BY route, month"
 )
+
+ROUTE_HEATMAP_SQL = CLEAN_TABLES_CTE + (
+    "SELECT departure_airport, arrival_airport, count(*)::BIGINT AS flights, "
+    "count(*) FILTER (WHERE status = 'Cancelled')::BIGINT AS cancelled FROM c_flights "
+    "GROUP BY departure_airport, arrival_airport"
+)

@@ -845,3 +845,8 @@ def booking_total_drift(spark: SparkSession, folder: str) -> DataFrame:
 def seasonal_route_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Flights, cancellations and lateness per route and departure month."""
     return trends.seasonal_route_trends(_t(spark, folder).routes)
+
+
+def route_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights and cancellations per departure and arrival airport pair."""
+    return trends.route_heatmap(_t(spark, folder).flights)

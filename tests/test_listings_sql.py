@@ -23,6 +23,7 @@ CASES.update(dashboard.DASHBOARD_SQL)
 CASES.update({
     "booking_total_drift": trends.BOOKING_TOTAL_DRIFT_SQL,
     "seasonal_route_trends": trends.SEASONAL_ROUTE_TRENDS_SQL,
+    "route_heatmap": trends.ROUTE_HEATMAP_SQL,
 })
 
 
