@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -160,18 +160,27 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            short = batch["short"].to_numpy()
+            short, held = batch["short"].to_numpy(), batch["codes"].map(len).to_numpy() // 8
             code = [np.frombuffer(c, np.int64, k) for c, k in zip(batch["codes"], short.tolist(), strict=True)]
-            yield pd.DataFrame({"code": np.concatenate(code) if code else [], "doc_id": np.repeat(batch["doc_id"], short), "n": np.repeat(batch["n"], short)})
+            place = np.arange(short.sum()) - np.repeat(np.cumsum(short) - short, short)
+            yield pd.DataFrame({
+                "code": np.concatenate(code) if code else [], "doc_id": np.repeat(batch["doc_id"], short), "n": np.repeat(batch["n"], short),
+                "rest": np.repeat(held, short) - place, "alone": np.repeat(batch["n"] - held, short),
+            })
 
-    singles = sets.mapInPandas(rare, "code long, doc_id long, n long").join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    singles = sets.mapInPandas(rare, "code long, doc_id long, n long, rest long, alone long").join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
     singles.write.parquet(f"{folder}/short-lists")
     lists = spark.read.parquet(f"{folder}/short-lists")
-    near = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
-    heads = lists.groupBy("code").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.count("*").alias("length")).where("length > 1")
+    def near(n: str, m: str, rest_n: str, rest_m: str) -> Column:
+        """Whether sets can be similar that share no code before this one and ``rest`` codes at most from here on."""
+        return (100 + percent) * F.least(rest_n, rest_m) >= percent * (F.col(n) + F.col(m))
+
+    # The head of a list is its document with the fewest shingles of its own: among near
+    # copies, the one closest to what they were copied from.
+    heads = lists.groupBy("code").agg(F.min(F.struct("alone", "doc_id", "n", "rest")).alias("head"), F.count("*").alias("length")).where("length > 1")
     tested = (
-        lists.join(heads, "code").where((F.col("doc_id") != F.col("head.doc_id")) & near(F.col("n"), F.col("head.n")))
+        lists.join(heads, "code").where((F.col("doc_id") != F.col("head.doc_id")) & near("n", "head.n", "rest", "head.rest"))
         .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct().checkpoint()
     )
     links = _linked(tested, sets, percent).checkpoint()
@@ -179,10 +188,9 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     groups = connected_components(links)
     placed = lists.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("code")
-    left = placed.join(apart, "code").select("code", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    right = left.select("code", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("c_a").alias("c_b"))
+    side = lambda k: placed.join(apart, "code").select("code", *(F.col(c).alias(f"{c}_{k}") for c in ("n", "rest", "component")), F.col("doc_id").alias(k))
     rest = (
-        left.join(right, "code").where((F.col("c_a") > F.col("c_b")) & near(F.col("n_a"), F.col("n_b")))
+        side("a").join(side("b"), "code").where((F.col("component_a") > F.col("component_b")) & near("n_a", "n_b", "rest_a", "rest_b"))
         .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
     )
     more = _linked(rest, sets, percent)
