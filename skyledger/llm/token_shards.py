@@ -268,6 +268,21 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return _tokenizers[path]
 
 
+def default_tokenizer() -> str:
+    """The word vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_counts(tokenizer: str):
+    """A column function: how many ids each text has; a NULL text has none."""
+
+    def count(texts: pd.Series) -> pd.Series:
+        parts = [word_tokenizer(tokenizer).encode(own)[1] for _, own in slices(texts.tolist())]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype="int64")
+
+    return F.pandas_udf(count, "long")
+
+
 def write_shards(docs: DataFrame, tokenizer: str, folder: str, shard_tokens: int = SHARD_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Tokenizes ``docs`` (doc_id, text) in doc_id order into shard files under ``folder``.
 
@@ -339,7 +354,7 @@ def read_shards(files: DataFrame, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Writes ``docs`` as token shards in the shared work folder and reads them back."""
     ship_package(spark)
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = tokenizer or default_tokenizer()
     folder = new_work_dir(spark, "token-shards")
     write_shards(docs, tokenizer, f"{folder}/shards").write.parquet(f"{folder}/files")
     return read_shards(spark.read.parquet(f"{folder}/files"), f"{folder}/shards")
