@@ -151,6 +151,11 @@ def read_whole(uri: str, name: str) -> bytes:
         return source.read()
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """``files`` (column file) dealt out so that tasks read a few each, however short their list is."""
+    return files.repartition(min(20_000, max(1, files.count())), "file")
+
+
 def task_name() -> str:
     """A name no other attempt of any task has: partition and attempt."""
     from pyspark import TaskContext

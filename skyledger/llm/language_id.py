@@ -116,9 +116,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least_score: float
         for texts in batches:
             names, scores = [], []
             for _, part in slices(texts.tolist()):
-                said, score = shared.value.predict([t.decode("utf-8", "replace") for t in part])
-                names += said
-                scores.append(score)
+                for at in range(0, len(part), 256):  # a vector is far larger than a short text
+                    said, score = shared.value.predict([t.decode("utf-8", "replace") for t in part[at : at + 256]])
+                    names += said
+                    scores.append(score)
             yield pd.DataFrame({"lang_pred": names, "score": np.concatenate(scores) if scores else []})
 
     found = docs.withColumn("_found", predict(F.col("text").cast("string")))

@@ -74,7 +74,7 @@ def shared_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 doc, code = shingles(texts)
                 held.append((ids[first + doc], np.bincount(doc, minlength=len(texts))[doc], code))
                 size += len(doc)
-                if size >= 2_000_000:
+                if size >= 1_000_000:
                     yield spread(held)
                     held, size = [], 0
             if size:

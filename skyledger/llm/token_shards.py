@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.common import read_table, read_whole, slices, span_hashes, task_name, word_spans, write_whole
+from skyledger.llm.common import read_table, read_whole, slices, span_hashes, spread_files, task_name, word_spans, write_whole
 from skyledger.session import new_work_dir, ship_package
 
 MAGIC = b"WAVEIDS1"
@@ -347,8 +347,7 @@ def read_shards(files: DataFrame, folder: str) -> DataFrame:
                     "place": first,
                 })
 
-    spread = placed.repartition(F.col("file"))
-    return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long, file string, place long")
+    return spread_files(placed).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long, file string, place long")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.common import read_table, read_whole, task_name, write_whole
+from skyledger.llm.common import read_table, read_whole, spread_files, task_name, write_whole
 from skyledger.session import new_work_dir, ship_package
 
 LEAST_REVISIT = 1000
@@ -155,7 +155,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
                 if held:
                     yield pd.DataFrame(held, columns=["file", "offset", "length", "record_type", "headers", "payload"])
 
-    return files.repartition("file").mapInPandas(read, RECORD_FIELDS)
+    return spread_files(files).mapInPandas(read, RECORD_FIELDS)
 
 
 def page_records(pages: DataFrame, least: int = LEAST_REVISIT) -> DataFrame:
