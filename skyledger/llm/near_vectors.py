@@ -22,7 +22,7 @@ from skyledger.session import new_work_dir, ship_package
 
 COSINE = 0.95
 RECALL = 0.97
-TILE = 1024
+TILE = 256
 
 
 def learn_rotation(x: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -62,7 +62,7 @@ def close_pairs(pairs: DataFrame, vectors: DataFrame, cosine: float) -> DataFram
 def count_links(groups: DataFrame, cosine: float) -> DataFrame:
     """(vec_id, links) within each component of ``groups`` (vec_id, embedding, copies, component).
 
-    Components are cut into tiles of about a thousand vectors and every pair of tiles is one
+    Components are cut into tiles of a few hundred vectors and every pair of tiles is one
     small matrix product, so that no task holds a whole component.
     """
 
