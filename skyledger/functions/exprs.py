@@ -102,10 +102,20 @@ def delay_seconds(actual: str | Column, scheduled: str | Column) -> Column:
     return (col_(actual) - col_(scheduled)).cast("interval second").cast("long")
 
 
+def mean_minutes(seconds: str | Column, n: str | Column) -> Column:
+    """``seconds / n`` in minutes, rounded half away from zero to 2 decimals; NULL where ``n`` is 0.
+
+    Worked out in whole numbers, so that a tie such as 19.025 is a tie.
+    """
+    total, unit = F.abs(col_(seconds)) * 100 + col_(n) * 30, F.nullif(col_(n) * 60, F.lit(0))
+    return F.signum(col_(seconds)) * ((total - total % unit) / unit) / 100.0 + 0.0
+
+
 def round_half_away(x: str | Column, digits: int) -> Column:
     """Round a double half away from zero to ``digits`` decimals, with no negative zero.
 
-    The same formula is used in the SQL checks so both engines agree to the last bit.
+    A double near a tie rounds as its binary value says; means of whole seconds have
+    ``mean_minutes``.
     """
     v = col_(x)
     scale = float(10 ** digits)

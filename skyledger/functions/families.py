@@ -1,11 +1,8 @@
-"""Connected families of linked records, found by label propagation.
+"""Connected families of linked records.
 
 Records that can affect one another through a change (a booking, the tickets it lists,
-their legs and passes) form a family. Only the nodes reachable from the nodes a batch
-touches are labelled, so the work follows the batch, not the whole table. Each round
-joins the frontier (nodes whose label just changed) with the links and keeps the
-smallest label offered per node; rounds stop when no label changes. Labels are
-checkpointed each round so lineage stays short.
+their legs and passes) form a family. Callers pass only the links a batch can follow, so
+the work grows with the batch, not with the tables.
 """
 
 from __future__ import annotations
@@ -13,38 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.components import connected_components
 
-def connected_families(edges: DataFrame, seeds: DataFrame, max_rounds: int = 100) -> DataFrame:
+
+def connected_families(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(node, family) for every node reachable from ``seeds`` (column ``node``) through ``edges`` (a, b).
 
-    The family label is the smallest seed of the component. Each round spreads labels
-    only from the nodes whose label changed in the round before (the frontier), so later
-    rounds carry little data. Raises if the labels have not settled after ``max_rounds``
-    rounds rather than return a partial answer.
+    The family label is the smallest seed of the component. The number of steps grows with
+    the logarithm of the longest chain of links, so chains of any length settle.
     """
-    links = (
-        edges.select(F.col("a").alias("node"), F.col("b").alias("neighbour"))
-        .unionByName(edges.select(F.col("b").alias("node"), F.col("a").alias("neighbour")))
-        .where(F.col("node").isNotNull() & F.col("neighbour").isNotNull())
-    )
-    labels = seeds.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("node").alias("family")).checkpoint()
-    frontier = labels
-    for _ in range(max_rounds):
-        offered = (
-            frontier.join(links, "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("family").alias("offer"))
-        )
-        improved = (
-            offered.join(labels, "node", "left")
-            .where(F.col("family").isNull() | (F.col("offer") < F.col("family")))
-            .select("node", F.col("offer").alias("family"))
-            .checkpoint()
-        )
-        if improved.isEmpty():
-            return labels
-        # Each round's labels are checkpointed: they appear twice in the next round, so
-        # an uncut plan would double in size every round.
-        labels = labels.join(improved.select("node"), "node", "left_anti").unionByName(improved).checkpoint()
-        frontier = improved
-    raise RuntimeError(f"families did not settle in {max_rounds} rounds")
+    start = seeds.where(F.col("node").isNotNull()).distinct()
+    groups = connected_components(edges)
+    grouped = start.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    families = grouped.groupBy("component").agg(F.min("node").alias("family"))
+    members = groups.unionByName(grouped.select("node", "component")).distinct()
+    return members.join(families, "component").select("node", "family").checkpoint()

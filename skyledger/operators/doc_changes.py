@@ -339,8 +339,9 @@ def apply_fleet_doc_changes(aircraft_docs: DataFrame, airport_docs: DataFrame, c
     """Returns (aircraft documents, airport documents, outcomes (seq, entity, op, outcome, version))."""
     key = F.when(F.col("entity") == "airport", F.concat(F.lit("p:"), F.col("airport_code"))).otherwise(
         F.concat(F.lit("a:"), F.col("aircraft_code")))
-    family = F.coalesce(key, F.concat(F.lit("x:"), F.col("seq").cast("string")))
-    requests = changes.withColumn("family", family)
+    # A request without a key is a family of its own, marked with the collection it belongs to.
+    alone = F.concat(F.when(F.col("entity") == "airport", F.lit("np:")).otherwise(F.lit("na:")), F.col("seq").cast("string"))
+    requests = changes.withColumn("family", F.coalesce(key, alone))
     named = requests.select(F.col("family").alias("_family")).distinct()
 
     def split(docs: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
@@ -358,9 +359,9 @@ def apply_fleet_doc_changes(aircraft_docs: DataFrame, airport_docs: DataFrame, c
     )
     done = replay_families(rows, "family", _family_replay(_fleet_step), ROW_SCHEMA, ROW_ARROW).checkpoint()
     docs = done.where(F.col("kind") == "doc")
-    aircraft = docs.where(F.col("family").startswith("a:")).select(
+    aircraft = docs.where(F.col("family").rlike("^n?a:")).select(
         F.from_json("body", DOCUMENT_SCHEMAS["aircrafts"], JSON_OPTIONS).alias("d")).select("d.*").unionByName(out_a)
-    airports = docs.where(F.col("family").startswith("p:")).select(
+    airports = docs.where(F.col("family").rlike("^n?p:")).select(
         F.from_json("body", DOCUMENT_SCHEMAS["airports"], JSON_OPTIONS).alias("d")).select("d.*").unionByName(out_p)
     outcomes = done.where(F.col("kind") == "outcome").select(
         F.from_json("body", OUTCOME_SCHEMA).alias("o")).select("o.seq", "o.entity", "o.op", "o.outcome", "o.version")

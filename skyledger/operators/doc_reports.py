@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.exprs import delay_seconds, round_half_away
+from skyledger.functions.exprs import delay_seconds, mean_minutes, round_half_away
 from skyledger.operators import reports
 from skyledger.operators.documents import DOCUMENTS_CTE, document_routes, flatten_boarding_passes, flatten_legs
+from skyledger.operators.reports import mean_minutes_sql
 
 
 def doc_least_punctual_routes(flight_docs: DataFrame, min_delay: float = 60.0, n: int = 50) -> DataFrame:
@@ -203,10 +204,9 @@ def doc_cancellation_stats(flight_docs: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("status") == "Arrived", F.lit(False))).alias("arrived"),
         F.count_if(F.coalesce(F.col("status") == "Cancelled", F.lit(False))).alias("total_cancellations"),
     )
-    avg = F.coalesce(F.col("total_delay"), F.lit(0)) / (F.col("arrived") * F.lit(60.0))
     return per_code.orderBy(F.col("total_cancellations").desc(), F.col("aircraft_code").asc_nulls_first()).select(
         "model",
-        F.when(F.col("arrived") > 0, round_half_away(avg, 2)).otherwise(F.lit(0.0)).alias("avg_delay_minutes"),
+        F.coalesce(mean_minutes(F.coalesce("total_delay", F.lit(0)), "arrived"), F.lit(0.0)).alias("avg_delay_minutes"),
         "total_cancellations",
     )
 
@@ -254,8 +254,8 @@ _LATE = ("SELECT *, " + _ROUTE + " AS route, (epoch(actual_arrival) - epoch(sche
 _D = DOCUMENTS_CTE
 
 DOC_LEAST_PUNCTUAL_ROUTES_SQL = _D + (
-    ", late AS (" + _LATE + "), g AS (SELECT route, sum(delay_sec)::DOUBLE / (count(*) * 60.0) AS m FROM late "
-    "GROUP BY route) SELECT route, " + _round_sql("m", 2) + " AS avg_delay_mins FROM g WHERE m > 60 "
+    ", late AS (" + _LATE + "), g AS (SELECT route, sum(delay_sec)::DOUBLE / (count(*) * 60.0) AS m, "
+    "sum(delay_sec) AS d, count(*) AS n FROM late GROUP BY route) SELECT route, " + mean_minutes_sql("d", "n") + " AS avg_delay_mins FROM g WHERE m > 60 "
     "ORDER BY m DESC, route ASC NULLS FIRST LIMIT 50"
 )
 DOC_FLIGHT_OVERVIEW_SQL = _D + (
@@ -264,8 +264,8 @@ DOC_FLIGHT_OVERVIEW_SQL = _D + (
     "count(*) FILTER (WHERE status IN ('Arrived', 'On Time'))::BIGINT AS ontime_flights FROM d_flights"
 )
 DOC_AVERAGE_DELAY_SQL = _D + (
-    ", late AS (" + _LATE + "), g AS (SELECT sum(delay_sec)::DOUBLE / (count(*) * 60.0) AS m FROM late) "
-    "SELECT coalesce(" + _round_sql("m", 2) + ", 0.0) AS avg_delay_minutes FROM g"
+    ", late AS (" + _LATE + "), g AS (SELECT sum(delay_sec) AS d, count(*) AS n FROM late) "
+    "SELECT coalesce(" + mean_minutes_sql("d", "n") + ", 0.0) AS avg_delay_minutes FROM g"
 )
 DOC_BUSIEST_ROUTES_SQL = _D + (
     "SELECT " + _ROUTE + " AS route, count(*)::BIGINT AS flight_count FROM d_flights GROUP BY 1 "
@@ -330,7 +330,7 @@ DOC_CANCELLATION_STATS_SQL = _D + (
     "AND scheduled_arrival IS NOT NULL THEN (epoch(actual_arrival) - epoch(scheduled_arrival))::BIGINT END) AS d, "
     "count(*) FILTER (WHERE status = 'Arrived') AS arrived, "
     "count(*) FILTER (WHERE status = 'Cancelled')::BIGINT AS total_cancellations FROM d_flights GROUP BY code) "
-    "SELECT model, CASE WHEN arrived > 0 THEN " + _round_sql("coalesce(d, 0) / (arrived * 60.0)", 2)
+    "SELECT model, CASE WHEN arrived > 0 THEN " + mean_minutes_sql("coalesce(d, 0)", "arrived")
     + " ELSE 0.0 END AS avg_delay_minutes, total_cancellations FROM g "
     "ORDER BY total_cancellations DESC, code ASC NULLS FIRST"
 )

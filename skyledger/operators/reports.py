@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.exprs import delay_seconds, display_text, round_half_away, route
+from skyledger.functions.exprs import delay_seconds, display_text, mean_minutes, round_half_away, route
 from skyledger.operators.clean import CLEAN_TABLES_CTE
 
 
@@ -52,7 +52,7 @@ def least_punctual_routes(routes: DataFrame, min_delay: float = 60.0, n: int = 5
         .groupBy("route")
         .agg(F.sum("delay_sec").alias("sum_sec"), F.count(F.lit(1)).alias("n"))
         .withColumn("mean", _mean_minutes("sum_sec", "n"))
-        .withColumn("avg_delay_mins", round_half_away("mean", 2))
+        .withColumn("avg_delay_mins", mean_minutes("sum_sec", "n"))
     )
     key = "avg_delay_mins" if round_first else "mean"
     return (
@@ -85,7 +85,7 @@ def average_delay(flights: DataFrame) -> DataFrame:
     return (
         _late_flights(flights)
         .agg(F.sum("delay_sec").alias("sum_sec"), F.count(F.lit(1)).alias("n"))
-        .select(F.coalesce(round_half_away(_mean_minutes("sum_sec", "n"), 2), F.lit(0.0)).alias("avg_delay_minutes"))
+        .select(F.coalesce(mean_minutes("sum_sec", "n"), F.lit(0.0)).alias("avg_delay_minutes"))
     )
 
 
@@ -294,7 +294,7 @@ def cancellation_stats(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
         .agg(F.sum("sum_sec").alias("sum_sec"), F.sum("timed").alias("n"), F.sum("cancelled").alias("total_cancellations"))
         .select(
             "model",
-            F.when(F.col("n") > 0, round_half_away(_mean_minutes("sum_sec", "n"), 2)).alias("avg_delay_minutes"),
+            mean_minutes("sum_sec", "n").alias("avg_delay_minutes"),
             "total_cancellations",
         )
         .orderBy(F.col("total_cancellations").desc(), F.col("model").asc_nulls_first())
@@ -331,6 +331,11 @@ def aircraft_schedule(routes: DataFrame, aircraft: DataFrame, n: int = 50,
 
 # --- Reference SQL (DuckDB), over views named like the raw tables. ---------------------
 
+def mean_minutes_sql(seconds: str, n: str) -> str:
+    """Mean minutes in whole hundredths: add half a unit, divide without remainder."""
+    return f"(sign({seconds}) * ((abs({seconds}) * 100 + {n} * 30) // nullif({n} * 60, 0)) / 100.0 + 0.0)"
+
+
 def _round_sql(x: str, digits: int) -> str:
     s = float(10 ** digits)
     return f"(sign({x}) * floor(abs({x}) * {s} + 0.5) / {s} + 0.0)"
@@ -344,8 +349,8 @@ FLIGHT_ROUTES_SQL = CLEAN_TABLES_CTE + "SELECT * FROM c_routes"
 
 LEAST_PUNCTUAL_ROUTES_SQL = CLEAN_TABLES_CTE + (
     ", late AS (" + _LATE.format(src="c_routes") + "), "
-    "g AS (SELECT route, sum(delay_sec)::DOUBLE / (count(*) * 60.0) AS m FROM late GROUP BY route), "
-    "r AS (SELECT route, " + _round_sql("m", 2) + " AS avg_delay_mins FROM g) "
+    "g AS (SELECT route, sum(delay_sec) AS d, count(*) AS n FROM late GROUP BY route), "
+    "r AS (SELECT route, " + mean_minutes_sql("d", "n") + " AS avg_delay_mins FROM g) "
     "SELECT route, avg_delay_mins FROM r WHERE avg_delay_mins > 60 "
     "ORDER BY avg_delay_mins DESC, route ASC NULLS FIRST LIMIT 50"
 )
@@ -359,8 +364,8 @@ FLIGHT_OVERVIEW_SQL = CLEAN_TABLES_CTE + (
 
 AVERAGE_DELAY_SQL = CLEAN_TABLES_CTE + (
     ", late AS (" + _LATE.format(src="c_flights") + "), "
-    "g AS (SELECT sum(delay_sec)::DOUBLE / (count(*) * 60.0) AS m FROM late) "
-    "SELECT coalesce(" + _round_sql("m", 2) + ", 0.0) AS avg_delay_minutes FROM g"
+    "g AS (SELECT sum(delay_sec) AS d, count(*) AS n FROM late) "
+    "SELECT coalesce(" + mean_minutes_sql("d", "n") + ", 0.0) AS avg_delay_minutes FROM g"
 )
 
 BUSIEST_ROUTES_SQL = CLEAN_TABLES_CTE + (
@@ -444,9 +449,9 @@ CANCELLATION_STATS_SQL = CLEAN_TABLES_CTE + (
     ", j AS (SELECT a.model, f.status, CASE WHEN f.status = 'Arrived' AND f.actual_arrival IS NOT NULL "
     "AND f.scheduled_arrival IS NOT NULL THEN (epoch(f.actual_arrival) - epoch(f.scheduled_arrival))::BIGINT END AS d "
     "FROM c_flights f JOIN c_aircraft a ON a.aircraft_code = f.aircraft_code), "
-    "g AS (SELECT model, sum(d)::DOUBLE / (count(d) * 60.0) AS m, count(d) AS n, "
+    "g AS (SELECT model, sum(d) AS total, count(d) AS n, "
     "count(*) FILTER (WHERE status = 'Cancelled')::BIGINT AS total_cancellations FROM j GROUP BY model) "
-    "SELECT model, CASE WHEN n > 0 THEN " + _round_sql("m", 2) + " END AS avg_delay_minutes, total_cancellations "
+    "SELECT model, CASE WHEN n > 0 THEN " + mean_minutes_sql("total", "n") + " END AS avg_delay_minutes, total_cancellations "
     "FROM g ORDER BY total_cancellations DESC, model ASC NULLS FIRST"
 )
 AIRCRAFT_SCHEDULE_SQL = CLEAN_TABLES_CTE + (

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exprs import delay_seconds, round_half_away
+from skyledger.functions.exprs import delay_seconds, mean_minutes
 from skyledger.operators.clean import CLEAN_TABLES_CTE
+from skyledger.operators.reports import mean_minutes_sql
 
 
 def booking_total_drift(bookings: DataFrame, tickets: DataFrame, legs: DataFrame) -> DataFrame:
@@ -57,8 +58,7 @@ def seasonal_route_trends(routes: DataFrame) -> DataFrame:
         )
         .select(
             "route", "month", "flights", "cancelled", "late",
-            F.when(F.col("late") > 0, round_half_away(F.col("late_sec") / (F.col("late") * F.lit(60.0)), 2))
-            .alias("avg_late_minutes"),
+            mean_minutes("late_sec", "late").alias("avg_late_minutes"),
         )
     )
 
@@ -75,11 +75,6 @@ def route_heatmap(flights: DataFrame) -> DataFrame:
     )
 
 
-def _round_sql(x: str, digits: int) -> str:
-    s = float(10 ** digits)
-    return f"(sign({x}) * floor(abs({x}) * {s} + 0.5) / {s} + 0.0)"
-
-
 BOOKING_TOTAL_DRIFT_SQL = CLEAN_TABLES_CTE + (
     ", pt AS (SELECT ticket_no, coalesce(sum(amount), 0) AS amount FROM c_legs WHERE ticket_no IS NOT NULL "
     "GROUP BY ticket_no), pb AS (SELECT t.book_ref, sum(pt.amount) AS legs_total FROM c_tickets t "
@@ -97,7 +92,7 @@ SEASONAL_ROUTE_TRENDS_SQL = CLEAN_TABLES_CTE + (
     "THEN (epoch(actual_arrival) - epoch(scheduled_arrival))::BIGINT END AS late_sec FROM c_routes) "
     "SELECT route, month, count(*)::BIGINT AS flights, count(*) FILTER (WHERE status = 'Cancelled')::BIGINT "
     "AS cancelled, count(late_sec)::BIGINT AS late, CASE WHEN count(late_sec) > 0 THEN "
-    + _round_sql("sum(late_sec)::DOUBLE / (count(late_sec) * 60.0)", 2) + " END AS avg_late_minutes "
+    + mean_minutes_sql("sum(late_sec)", "count(late_sec)") + " END AS avg_late_minutes "
     "FROM f GROUP BY route, month"
 )
 

@@ -34,6 +34,7 @@ from skyledger.plans.tables import CleanTables, StoredTables
 from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS, DOCUMENT_SCHEMAS
 from skyledger.session import new_work_dir
 from skyledger.sources.tables import (
+    feed_files,
     read_documents,
     read_table,
     write_clustered,
@@ -713,8 +714,8 @@ def flight_change_stream(spark: SparkSession, folder: str, work_dir: str | None
     initial["id_mark"] = _write_id_mark(t.flights.select(F.col("flight_id").alias("id")),
                                         os.path.join(work, "initial", "id_mark"))
     schemas = {n: CLEAN_SCHEMAS[n] for n in names} | {"id_mark": ID_MARK_SCHEMA}
-    stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["flight_changes"], initial, schemas, _apply_flights, work,
-                          "flight_changes.parquet")
+    feed, files = feed_files(spark, folder, "flight_changes")
+    stream = ChangeStream(spark, feed, CHANGE_SCHEMAS["flight_changes"], initial, schemas, _apply_flights, work, files)
     stream.run()
     return stream.outcomes(FLIGHT_OUTCOME_SCHEMA).select("seq", "op", "flight_id", "outcome")
 
@@ -760,9 +761,9 @@ def booking_change_stream(spark: SparkSession, folder: str, work_dir: str | None
     """
     work = work_dir or new_work_dir(spark, "booking-changes")
     initial = _write_initial(_t(spark, folder), BOOKING_TABLES, work)
-    stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["booking_changes"], initial,
-                          {n: CLEAN_SCHEMAS[n] for n in BOOKING_TABLES}, _apply_bookings(now), work,
-                          "booking_changes.parquet")
+    feed, files = feed_files(spark, folder, "booking_changes")
+    stream = ChangeStream(spark, feed, CHANGE_SCHEMAS["booking_changes"], initial,
+                          {n: CLEAN_SCHEMAS[n] for n in BOOKING_TABLES}, _apply_bookings(now), work, files)
     stream.run()
     return stream.outcomes(BOOKING_OUTCOME_SCHEMA).select("seq", "entity", "op", "outcome")
 
@@ -795,9 +796,10 @@ def doc_flight_change_stream(spark: SparkSession, folder: str, work_dir: str | N
     initial = {"flights": os.path.join(work, "initial", "flights")}
     write_documents(docs, initial["flights"])
     initial["id_mark"] = _write_id_mark(docs.select(F.col("_id").alias("id")), os.path.join(work, "initial", "id_mark"))
-    stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["flight_changes"], initial,
+    feed, files = feed_files(spark, folder, "flight_changes")
+    stream = ChangeStream(spark, feed, CHANGE_SCHEMAS["flight_changes"], initial,
                           {"flights": DOCUMENT_SCHEMAS["flights"], "id_mark": ID_MARK_SCHEMA}, _apply_flight_docs,
-                          work, "flight_changes.parquet")
+                          work, files)
     stream.run()
     return stream.outcomes(DOC_FLIGHT_OUTCOME_SCHEMA).select("seq", "op", "flight_id", "outcome", "version")
 
@@ -815,9 +817,9 @@ def doc_booking_change_stream(spark: SparkSession, folder: str, work_dir: str |
     work = work_dir or new_work_dir(spark, "booking-doc-changes")
     initial = {"bookings": os.path.join(work, "initial", "bookings")}
     write_documents(_t(spark, folder).booking_docs, initial["bookings"])
-    stream = ChangeStream(spark, folder, CHANGE_SCHEMAS["booking_changes"], initial,
-                          {"bookings": DOCUMENT_SCHEMAS["bookings"]}, _apply_booking_docs(now), work,
-                          "booking_changes.parquet")
+    feed, files = feed_files(spark, folder, "booking_changes")
+    stream = ChangeStream(spark, feed, CHANGE_SCHEMAS["booking_changes"], initial,
+                          {"bookings": DOCUMENT_SCHEMAS["bookings"]}, _apply_booking_docs(now), work, files)
     stream.run()
     return stream.outcomes(DOC_BOOKING_OUTCOME_SCHEMA).select("seq", "entity", "op", "book_ref", "outcome", "version")
 

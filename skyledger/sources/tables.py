@@ -15,6 +15,18 @@ from pyspark.sql import types as T
 from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS, DOCUMENT_SCHEMAS, RAW_SCHEMAS
 
 
+def feed_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of feed ``name``: one Parquet file, or a folder of part files.
+
+    Raises FileNotFoundError where the feed is neither.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(path.toString())
+    return (table_path(folder, name), "*.parquet") if files.getFileStatus(path).isDirectory() else (folder, f"{name}.parquet")
+
+
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` inside ``folder`` ('<folder>/<name>.<fmt>')."""
     return os.path.join(folder, f"{name}.{fmt}")

@@ -5,7 +5,7 @@ starts from the tables written by the previous batch, applies a change operator,
 writes the new tables and the batch's outcomes under folders named by the batch id.
 Replaying a batch after a failure rewrites exactly its own folders, and the streaming
 checkpoint records which batches are done, so a restart neither skips nor repeats a
-change. Readers switch to a batch's tables only once its commit marker exists.
+change. A marker in a batch's folder tells readers that its tables are complete.
 """
 
 from __future__ import annotations

@@ -202,3 +202,17 @@ def test_named_null_status_is_invalid(spark):
     got = {s: (r.flight_id, r.outcome) for s, r in by_seq(outcomes).items()}
     assert got == {1: (None, "invalid"), 2: (1, "applied")}
     assert new_docs.first().status == "Scheduled"
+
+
+def test_documents_inserted_without_a_key_are_written(spark):
+    every = ["aircraft_code", "model", "range"]
+    feed = changes(spark, "fleet_changes", [
+        {"entity": "aircraft", "op": "insert", "model": "No code", "range": 10, "set_fields": every},
+        {"entity": "airport", "op": "insert", "airport_name": "No code", "city": "Nowhere",
+         "set_fields": ["airport_code", "airport_name", "city"]},
+    ])
+    aircraft, airports, outcomes = doc_changes.apply_fleet_doc_changes(aircraft_docs(spark, []), airport_docs(spark), feed)
+    applied = [r.entity for r in outcomes.where("outcome = 'applied'").collect()]
+    assert aircraft.where("_id is null").count() == applied.count("aircraft")
+    assert airports.where("_id is null").count() == applied.count("airport")
+    assert applied

@@ -11,6 +11,7 @@ from skyledger.functions.exprs import (
     encode_localized,
     json_member,
     localize,
+    mean_minutes,
     parse_local_ts,
     round_half_away,
     truncate_money,
@@ -67,3 +68,10 @@ def test_rounding_half_away_from_zero(spark):
     assert got[3] == 0.13
     assert got[4] == 0.0 and str(got[4]) == "0.0"
     assert got[5] == 75.0
+
+
+def test_mean_minutes_round_ties_away_from_zero(spark):
+    # 4581 s over 2 flights are 38.175 minutes; 19.025 minutes are 2283 s over 2.
+    rows = [(4581, 2), (2283, 2), (-2283, 2), (-1, 2), (0, 5), (7, 0), (None, 3)]
+    df = spark.createDataFrame(rows, "s long, n long").select(mean_minutes("s", "n").alias("m"))
+    assert [r.m for r in df.collect()] == [38.18, 19.03, -19.03, -0.01, 0.0, None, None]

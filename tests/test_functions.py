@@ -22,3 +22,11 @@ def test_families_follow_links_from_seeds(spark):
     seeds = spark.createDataFrame([("e",), ("y",), ("z",), ("b",)], "node string")
     got = dict(map(tuple, connected_families(edges, seeds).collect()))
     assert got == {"a": "b", "b": "b", "c": "b", "d": "b", "e": "b", "x": "y", "y": "y", "z": "z"}
+
+
+def test_long_chains_of_links_settle(spark):
+    # Made-up chain of 301 nodes, its links in mixed order and direction.
+    links = [(i, i + 1) if i % 3 else (i + 1, i) for i in range(300)]
+    edges = spark.createDataFrame(links[::2] + links[1::2], "a long, b long")
+    got = connected_families(edges, spark.createDataFrame([(7,), (250,), (900,)], "node long")).collect()
+    assert {(r.node, r.family) for r in got} == {(i, 7) for i in range(301)} | {(900, 900)}

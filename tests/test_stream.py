@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -69,3 +70,14 @@ def test_stream_with_no_feed_files_reports_nothing(spark, small_dir, tmp_path):
     s = ChangeStream(spark, landing, CHANGE_SCHEMAS["flight_changes"], initial, schemas, jobs._apply_flights, work)
     s.run()
     assert s.outcomes(jobs.FLIGHT_OUTCOME_SCHEMA).count() == 0
+
+
+@pytest.mark.parametrize("job, feed", [(jobs.flight_change_stream, "flight_changes"), (jobs.doc_booking_change_stream, "booking_changes")])
+def test_feed_in_a_folder_of_parts_equals_the_single_file(spark, small_dir, tmp_path, job, feed):
+    for name in os.listdir(small_dir):
+        if name != f"{feed}.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    with pytest.raises(FileNotFoundError):
+        job(spark, str(tmp_path))
+    spark.read.parquet(f"{small_dir}/{feed}.parquet").repartition(3).write.parquet(f"{tmp_path}/{feed}.parquet")
+    assert sorted(map(tuple, job(spark, str(tmp_path)).collect())) == sorted(map(tuple, job(spark, small_dir).collect()))
