@@ -80,7 +80,7 @@ class WindowNetwork:
             out[a : a + step] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
         return out
 
-    def train(self, around: np.ndarray, target: np.ndarray, rate: float, step: int = 256) -> None:
+    def train(self, around: np.ndarray, target: np.ndarray, rate: float, step: int = 64) -> None:
         """One pass of gradient steps over shuffled places."""
         order = np.random.default_rng(len(target)).permutation(len(target))
         for a in range(0, len(order), step):

@@ -172,9 +172,11 @@ def test_main_text_leaves_the_furniture_out(spark):
 def test_network_beats_word_frequencies(spark, tmp_path):
     docs = documents(spark, ["the red fox ran and the old dog sat " * 12 + words(i % 7, 3) for i in range(200)] + ODD)
     vocabulary = pseudo_likelihood.frequent_words(docs)
-    network = pseudo_likelihood.train_network(docs, vocabulary, str(tmp_path / "w"), one_in=2)
+    network = pseudo_likelihood.train_network(docs, vocabulary, str(tmp_path / "w"), one_in=1)
     got = pseudo_likelihood.score_documents(docs, vocabulary, network).toPandas().set_index("doc_id").sort_index()
-    assert got["n_words"].tolist()[:3] == [111] * 3 and got["per_word"][:200].mean() > -1.5
+    # Nine words of which one comes twice: their frequencies alone give about -2.04 a word.
+    by_frequency = (7 * np.log(1 / 9) + 2 * np.log(2 / 9)) / 9
+    assert got["n_words"].tolist()[:3] == [111] * 3 and got["per_word"][:200].mean() > by_frequency + 0.5
     assert got["log_likelihood"][200] == 0 and np.isnan(got["per_word"][200]) and len(got) == 200 + len(ODD)
 
 
