@@ -19,7 +19,8 @@ from skyledger.llm.common import mix, read_table, slices, span_hashes, word_span
 from skyledger.session import new_work_dir, ship_package
 
 SIDE = 2
-CLASSES = 256
+GROUP = 16
+CLASSES = GROUP * GROUP
 RARE = 32
 WIDTH = 24
 PIECES = 16
@@ -55,29 +56,38 @@ def contexts(owner: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 
 class WindowNetwork:
-    """Embeddings by place in the window, one tanh layer and a softmax over the word classes."""
+    """Embeddings by place in the window, one tanh layer and a softmax in two steps.
+
+    The classes form groups of ``GROUP``: one softmax chooses the group, a second the class within
+    it, and their product is the probability of the class. Only these two rows need exponentials.
+    """
 
     def __init__(self, weights: np.ndarray | None = None) -> None:
-        shapes = [(2 * SIDE, CLASSES, WIDTH), (WIDTH, CLASSES), (CLASSES,)]
+        choices = GROUP + CLASSES
+        shapes = [(2 * SIDE, CLASSES, WIDTH), (WIDTH, choices), (choices,)]
         sizes = [int(np.prod(s)) for s in shapes]
         if weights is None:
             weights = np.random.default_rng(1).normal(0, 0.1, sum(sizes))
-            weights[-CLASSES:] = 0
+            weights[-choices:] = 0
         self.weights = weights.astype(np.float32)
         self.inputs, self.outputs, self.bias = (p.reshape(s) for p, s in zip(np.split(self.weights, np.cumsum(sizes)[:-1]), shapes, strict=True))
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, around: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer, and the logits of all groups and of the classes of ``group``, a row each."""
         hidden = np.tanh(sum(self.inputs[k][around[:, k]] for k in range(2 * SIDE)))
-        logits = hidden @ self.outputs + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
+        rows = (hidden @ self.outputs + self.bias).reshape(len(hidden), 1 + GROUP, GROUP)
+        logits = np.stack((rows[:, 0], rows[np.arange(len(rows)), 1 + group]), axis=1)
+        logits -= logits.max(axis=2, keepdims=True)
         return hidden, logits
 
-    def log_probabilities(self, around: np.ndarray, target: np.ndarray, step: int = 4096) -> np.ndarray:
+    def log_probabilities(self, around: np.ndarray, target: np.ndarray, step: int = 1024) -> np.ndarray:
         out = np.empty(len(target))
         for a in range(0, len(target), step):
-            _, logits = self._forward(around[a : a + step])
-            own = logits[np.arange(len(logits)), target[a : a + step]]
-            out[a : a + step] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+            group, place = np.divmod(target[a : a + step], GROUP)
+            _, logits = self._forward(around[a : a + step], group)
+            each = np.arange(len(logits))
+            own = logits[each, 0, group] + logits[each, 1, place]
+            out[a : a + step] = own - np.log(np.exp(logits, out=logits).sum(axis=2)).sum(axis=1)
         return out
 
     def train(self, around: np.ndarray, target: np.ndarray, rate: float, step: int = 64) -> None:
@@ -85,16 +95,20 @@ class WindowNetwork:
         order = np.random.default_rng(len(target)).permutation(len(target))
         for a in range(0, len(order), step):
             part = order[a : a + step]
-            hidden, logits = self._forward(around[part])
-            error = np.exp(logits)
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(part)), target[part]] -= 1
-            error *= rate / len(part)
+            each, (group, place) = np.arange(len(part)), np.divmod(target[part], GROUP)
+            hidden, logits = self._forward(around[part], group)
+            chosen = np.exp(logits)
+            chosen /= chosen.sum(axis=2, keepdims=True)
+            chosen[each, 0, group] -= 1
+            chosen[each, 1, place] -= 1
+            error = np.zeros((len(part), 1 + GROUP, GROUP), np.float32)
+            error[:, 0], error[each, 1 + group] = chosen[:, 0], chosen[:, 1]
+            error = error.reshape(len(part), -1) * np.float32(rate / len(part))
             back = (error @ self.outputs.T) * (1 - hidden**2)
             self.outputs -= hidden.T @ error
             self.bias -= error.sum(axis=0)
-            for k in range(2 * SIDE):
-                np.subtract.at(self.inputs[k], around[part, k], back)
+            spots = (around[part] + np.arange(2 * SIDE) * CLASSES)[:, :, None] * WIDTH + np.arange(WIDTH)
+            np.subtract.at(self.inputs.reshape(-1), spots.ravel(), np.broadcast_to(back[:, None], spots.shape).ravel())
 
 
 def frequent_words(docs: DataFrame, most: int = CLASSES - RARE - 1) -> Vocabulary:

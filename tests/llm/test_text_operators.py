@@ -180,6 +180,16 @@ def test_network_beats_word_frequencies(spark, tmp_path):
     assert got["log_likelihood"][200] == 0 and np.isnan(got["per_word"][200]) and len(got) == 200 + len(ODD)
 
 
+def test_network_gives_every_context_a_whole_distribution():
+    luck = np.random.default_rng(3)
+    network = pseudo_likelihood.WindowNetwork(luck.normal(0, 0.5, len(pseudo_likelihood.WindowNetwork().weights)))
+    around = luck.integers(0, pseudo_likelihood.CLASSES, (5, 2 * pseudo_likelihood.SIDE))
+    each = np.arange(pseudo_likelihood.CLASSES)
+    for row in around:
+        found = network.log_probabilities(np.tile(row, (len(each), 1)), each)
+        assert np.exp(found).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_rollup_counts_a_batch_once(spark, tmp_path):
     fields = "op string, source string, lang string, version string, tokens long, old_version string, old_tokens long"
     rollup = token_rollups.TokenRollup(spark, str(tmp_path))
