@@ -440,16 +440,17 @@ def _booking_step(now: str):
                 continue
             doc_id = holder(c["ticket_no"])
             doc = by_id.get(doc_id) if doc_id is not None else None
-            guarded = op == "update"
-            if guarded:
-                refusal = _guard(c, doc)
+            tickets = [t for t in doc.get("tickets") or [] if t["ticket_no"] == c["ticket_no"]] if doc else []
+            legs = [leg for t in tickets for leg in t.get("flight_legs") or []
+                    if c["flight_id"] is not None and leg["flight_id"] == c["flight_id"]]
+            if op == "update":
+                refusal = _guard(c, doc if ent == "ticket" or legs else None)
                 if refusal:
                     done(refusal, doc_id)
                     continue
             elif doc is None:
                 done("not_found")
                 continue
-            tickets = [t for t in doc.get("tickets") or [] if t["ticket_no"] == c["ticket_no"]]
             if ent == "ticket":
                 if op == "update":
                     tickets[0]["passenger_id"] = c["passenger_id"]
@@ -465,8 +466,6 @@ def _booking_step(now: str):
                 doc["version"] += 1
                 done("applied", doc_id)
                 continue
-            legs = [leg for t in tickets for leg in t.get("flight_legs") or []
-                    if c["flight_id"] is not None and leg["flight_id"] == c["flight_id"]]
             if ent == "boarding_pass" and op == "delete":
                 legs = [leg for leg in legs if leg.get("boarding_pass") is not None]
             if not legs:

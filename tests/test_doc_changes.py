@@ -142,6 +142,19 @@ def test_booking_documents_embedded_edits(spark, small_dir):
     assert new_docs.count() == t.booking_docs.count() + 1
 
 
+def test_absent_leg_is_not_found_whatever_the_version(spark, small_dir):
+    t = CleanTables(spark, small_dir)
+    ticket = t.booking_docs.orderBy("_id").first().tickets[0]
+    leg = {"entity": "leg", "op": "update", "ticket_no": ticket.ticket_no, "fare_conditions": "Economy", "amount": 1,
+           "set_fields": ["ticket_no", "flight_id", "fare_conditions", "amount"], "expected_version": 99}
+    feed = changes(spark, "booking_changes", [
+        leg | {"flight_id": -1},
+        leg | {"flight_id": ticket.flight_legs[0].flight_id},
+    ])
+    _, outcomes = doc_changes.apply_booking_doc_changes(t.booking_docs, feed, NOW)
+    assert {s: (r.outcome, r.version) for s, r in by_seq(outcomes).items()} == {1: ("not_found", 1), 2: ("conflict", 1)}
+
+
 def test_single_kind_operations_ignore_other_requests(spark):
     from skyledger.operators import change_ops
 
