@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -373,13 +374,15 @@ def apply_fleet_doc_changes(aircraft_docs: DataFrame, airport_docs: DataFrame, c
 def _booking_step(now: str):
     def step(docs: list[dict], requests: Iterator[dict]):
         by_id = {d["_id"]: d for d in docs}
+        holders: dict[int | None, set[str]] = defaultdict(set)
+        for d in docs:
+            for t in d.get("tickets") or []:
+                holders[t["ticket_no"]].add(d["_id"])
         outcomes: list[dict] = []
 
         def holder(ticket_no):
             """Lowest document id holding the ticket."""
-            ids = sorted(i for i, d in by_id.items() if ticket_no is not None
-                         and any(t["ticket_no"] == ticket_no for t in d.get("tickets") or []))
-            return ids[0] if ids else None
+            return min(holders[ticket_no], default=None) if ticket_no is not None else None
 
         for c in requests:
             yield from _flush(outcomes)
@@ -424,6 +427,8 @@ def _booking_step(now: str):
                     if doc is None:
                         done("not_found")
                     else:
+                        for t in doc.get("tickets") or []:
+                            holders[t["ticket_no"]].discard(ref)
                         del by_id[ref]
                         done("applied")
                 continue
@@ -435,6 +440,7 @@ def _booking_step(now: str):
                 doc["tickets"] = (doc.get("tickets") or []) + [{
                     "ticket_no": c["ticket_no"], "passenger_id": c["passenger_id"], "contact_data": None,
                     "flight_legs": []}]
+                holders[c["ticket_no"]].add(doc["_id"])
                 doc["version"] += 1
                 done("applied", doc["_id"])
                 continue
@@ -456,6 +462,7 @@ def _booking_step(now: str):
                     tickets[0]["passenger_id"] = c["passenger_id"]
                 else:
                     doc["tickets"] = [t for t in doc["tickets"] if t["ticket_no"] != c["ticket_no"]]
+                    holders[c["ticket_no"]].discard(doc_id)
                 doc["version"] += 1
                 done("applied", doc_id)
                 continue
