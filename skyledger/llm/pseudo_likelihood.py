@@ -1,21 +1,24 @@
 """Masked pseudo-likelihood of documents.
 
-A small network sees the words on both sides of a place and predicts the one between them;
-the logarithms of these probabilities, summed over all places, score a document. Training
-is spread over the corpus: every task fits its own share of the sampled documents from the
-common weights, and the weights are averaged by the words behind them.
+A small network sees the token ids on both sides of a place and predicts the one between
+them; the logarithms of these probabilities, summed over all places, score a document. The
+network predicts classes of ids, and an id has its share of its class by its count in the
+corpus. Training is spread over the corpus: every task fits its own share of the documents
+from the common weights, and the weights are averaged by the ids behind them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.common import mix, read_table, slices, span_hashes, word_spans
+from skyledger.llm.common import mix, read_table, slices, word_spans
+from skyledger.llm.token_shards import default_tokenizer, word_tokenizer
 from skyledger.session import new_work_dir, ship_package
 
 SIDE = 2
@@ -24,27 +27,56 @@ CLASSES = GROUP * GROUP
 RARE = 32
 WIDTH = 24
 PIECES = 16
+RUN = 1 << 17
+LEAST_PLACES = 1 << 20
+UNSEEN = 0.01
 
 
-def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the text and hash of every word, A-Z as lower case."""
-    raw = np.frombuffer(b"\n".join(texts).lower(), np.uint8)
-    start, end = word_spans(raw)
-    return np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), start, side="right"), span_hashes(raw, start, end)
+class Vocabulary:
+    """Classes of token ids: one for each frequent id, a few hashed ones for all others, 0 for no id.
+
+    ``shares`` has the logarithm of each id's part of its class, by ``counts``; an id that was
+    never counted weighs as ``UNSEEN`` of one.
+    """
 
+    def __init__(self, counts: np.ndarray, most: int = CLASSES - RARE - 1) -> None:
+        ids = np.arange(len(counts))
+        self.classes = 1 + (mix(ids.astype(np.uint64)) % np.uint64(RARE)).astype(np.int64)
+        frequent = np.sort(np.lexsort((ids, -counts))[:most])
+        self.classes[frequent] = 1 + RARE + np.arange(len(frequent))
+        weights = np.maximum(counts, UNSEEN)
+        self.shares = np.log(weights / np.bincount(self.classes, weights)[self.classes])
 
-class Vocabulary:
-    """Classes of words: one for each frequent word, a few hashed ones for all others, 0 for no word."""
 
-    def __init__(self, frequent: list[int]) -> None:
-        self.words = np.sort(np.array(frequent, np.int64).view(np.uint64))
+def token_ids(docs: DataFrame, folder: str) -> DataFrame:
+    """(doc_id, n_words, ids) of every document, written to ``folder``; ``ids`` holds 16-bit numbers."""
+    tokenizer = default_tokenizer()
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, texts in slices(batch["text"].tolist()):
+                ids, sizes = word_tokenizer(tokenizer).encode(texts)
+                start, _ = word_spans(np.frombuffer(b"\n".join(texts), np.uint8))
+                before = np.searchsorted(start, np.cumsum([len(t) + 1 for t in texts]))
+                raw, ends = ids.astype(np.uint16).tobytes(), 2 * np.cumsum(sizes)
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[first : first + len(texts)],
+                    "n_words": np.diff(before, prepend=0),
+                    "ids": [raw[a:b] for a, b in pairwise([0, *ends.tolist()])],
+                })
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows.mapInPandas(encode, "doc_id long, n_words long, ids binary").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
 
-    def classes(self, words: np.ndarray) -> np.ndarray:
-        other = 1 + (mix(words) % np.uint64(RARE)).astype(np.int64)
-        if not len(self.words):
-            return other
-        row = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[row] == words, 1 + RARE + row, other)
+def _runs(column: pd.Series) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Documents of about ``RUN`` ids together: first and last row, the row of each id within them, the ids."""
+    held = column.tolist()
+    sizes = np.array([len(x) // 2 for x in held], np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // RUN, prepend=-1)).tolist()
+    for a, b in pairwise([*cuts, len(held)]):
+        yield a, b, np.repeat(np.arange(b - a), sizes[a:b]), np.frombuffer(b"".join(held[a:b]), np.uint16)
 
 
 def contexts(owner: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -59,93 +91,111 @@ class WindowNetwork:
     """Embeddings by place in the window, one tanh layer and a softmax in two steps.
 
     The classes form groups of ``GROUP``: one softmax chooses the group, a second the class within
-    it, and their product is the probability of the class. Only these two rows need exponentials.
+    it, and their product is the probability of the class. Places are sorted by the group of
+    their target, so that each group's softmax is computed for its own places only.
     """
 
     def __init__(self, weights: np.ndarray | None = None) -> None:
-        choices = GROUP + CLASSES
-        shapes = [(2 * SIDE, CLASSES, WIDTH), (WIDTH, choices), (choices,)]
-        sizes = [int(np.prod(s)) for s in shapes]
+        inputs = 2 * SIDE * CLASSES * WIDTH
         if weights is None:
-            weights = np.random.default_rng(1).normal(0, 0.1, sum(sizes))
-            weights[-choices:] = 0
+            weights = np.random.default_rng(1).normal(0, 0.1, inputs + (1 + GROUP) * GROUP * (WIDTH + 1))
+            weights[inputs + WIDTH :: WIDTH + 1] = 0
         self.weights = weights.astype(np.float32)
-        self.inputs, self.outputs, self.bias = (p.reshape(s) for p, s in zip(np.split(self.weights, np.cumsum(sizes)[:-1]), shapes, strict=True))
-
-    def _forward(self, around: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer, and the logits of all groups and of the classes of ``group``, a row each."""
-        hidden = np.tanh(sum(self.inputs[k][around[:, k]] for k in range(2 * SIDE)))
-        rows = (hidden @ self.outputs + self.bias).reshape(len(hidden), 1 + GROUP, GROUP)
-        logits = np.stack((rows[:, 0], rows[np.arange(len(rows)), 1 + group]), axis=1)
-        logits -= logits.max(axis=2, keepdims=True)
+        self.inputs = self.weights[:inputs].reshape(-1, WIDTH)
+        # The last column is the bias; the hidden layer has a constant 1 there.
+        self.outputs = self.weights[inputs:].reshape(1 + GROUP, GROUP, WIDTH + 1)
+
+    @staticmethod
+    def _batches(order: np.ndarray, around: np.ndarray, target: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """``step`` places of ``order`` at a time, sorted by group: places, rows of ``inputs``, group, class in it, ends of the groups."""
+        key = np.arange(len(order)) // step * GROUP + target[order] // GROUP
+        by_group = np.argsort(key.astype(np.min_scalar_type(len(order) // step * GROUP + GROUP)), kind="stable")
+        order, ends = order[by_group], np.searchsorted(key[by_group], np.arange((len(order) // step + 1) * GROUP), side="right")
+        spots, (group, place) = around.T.take(order, axis=1) + np.arange(2 * SIDE)[:, None] * CLASSES, np.divmod(target[order], GROUP)
+        for a in range(0, len(order), step):
+            part, first = slice(a, a + step), a // step * GROUP
+            yield order[part], spots[:, part], group[part], place[part], ends[first : first + GROUP] - a
+
+    def _forward(self, spots: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer, and the logits of all groups and of the classes of each place's own group, a column each."""
+        total = self.inputs.take(spots[0], axis=0)
+        for rows in spots[1:]:
+            total += self.inputs.take(rows, axis=0)
+        hidden = np.ones((len(total), WIDTH + 1), np.float32)
+        np.tanh(total, out=hidden[:, :WIDTH])
+        logits = np.empty((2, GROUP, len(hidden)), np.float32)
+        logits[0] = self.outputs[0] @ hidden.T
+        for g, (i, j) in enumerate(pairwise([0, *ends.tolist()]), 1):
+            if i < j:
+                logits[1, :, i:j] = self.outputs[g] @ hidden[i:j].T
+        logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits
 
-    def log_probabilities(self, around: np.ndarray, target: np.ndarray, step: int = 1024) -> np.ndarray:
+    def log_probabilities(self, around: np.ndarray, target: np.ndarray, step: int = 4096) -> np.ndarray:
         out = np.empty(len(target))
-        for a in range(0, len(target), step):
-            group, place = np.divmod(target[a : a + step], GROUP)
-            _, logits = self._forward(around[a : a + step], group)
-            each = np.arange(len(logits))
-            own = logits[each, 0, group] + logits[each, 1, place]
-            out[a : a + step] = own - np.log(np.exp(logits, out=logits).sum(axis=2)).sum(axis=1)
+        for places, spots, group, place, ends in self._batches(np.arange(len(target)), around, target, step):
+            _, logits = self._forward(spots, ends)
+            each = np.arange(len(places))
+            own = logits[0, group, each] + logits[1, place, each]
+            out[places] = own - np.log(np.exp(logits, out=logits).sum(axis=1)).sum(axis=0)
         return out
 
-    def train(self, around: np.ndarray, target: np.ndarray, rate: float, step: int = 64) -> None:
+    def train(self, around: np.ndarray, target: np.ndarray, rate: float, step: int = 512) -> None:
         """One pass of gradient steps over shuffled places."""
+        # A pair of numbers is added as one complex number, which halves the scattered additions.
+        pairs = self.inputs.reshape(-1).view(np.complex64)
+        cells = np.arange(len(pairs)).reshape(-1, WIDTH // 2)
         order = np.random.default_rng(len(target)).permutation(len(target))
-        for a in range(0, len(order), step):
-            part = order[a : a + step]
-            each, (group, place) = np.arange(len(part)), np.divmod(target[part], GROUP)
-            hidden, logits = self._forward(around[part], group)
-            chosen = np.exp(logits)
-            chosen /= chosen.sum(axis=2, keepdims=True)
-            chosen[each, 0, group] -= 1
-            chosen[each, 1, place] -= 1
-            error = np.zeros((len(part), 1 + GROUP, GROUP), np.float32)
-            error[:, 0], error[each, 1 + group] = chosen[:, 0], chosen[:, 1]
-            error = error.reshape(len(part), -1) * np.float32(rate / len(part))
-            back = (error @ self.outputs.T) * (1 - hidden**2)
-            self.outputs -= hidden.T @ error
-            self.bias -= error.sum(axis=0)
-            spots = (around[part] + np.arange(2 * SIDE) * CLASSES)[:, :, None] * WIDTH + np.arange(WIDTH)
-            np.subtract.at(self.inputs.reshape(-1), spots.ravel(), np.broadcast_to(back[:, None], spots.shape).ravel())
-
-
-def frequent_words(docs: DataFrame, most: int = CLASSES - RARE - 1) -> Vocabulary:
-    """The most frequent words of all documents; every word is counted."""
+        for places, spots, group, place, ends in self._batches(order, around, target, step):
+            hidden, error = self._forward(spots, ends)
+            each = np.arange(len(places))
+            np.exp(error, out=error)
+            error /= error.sum(axis=1, keepdims=True)
+            error[0, group, each] -= 1
+            error[1, place, each] -= 1
+            error *= np.float32(rate / len(places))
+            back = error[0].T @ self.outputs[0, :, :WIDTH]
+            self.outputs[0] -= error[0] @ hidden
+            for g, (i, j) in enumerate(pairwise([0, *ends.tolist()]), 1):
+                if i < j:
+                    own = error[1, :, i:j]
+                    back[i:j] += own.T @ self.outputs[g, :, :WIDTH]
+                    self.outputs[g] -= own @ hidden[i:j]
+            back *= 1 - hidden[:, :WIDTH] ** 2
+            for rows in spots:
+                np.subtract.at(pairs, cells.take(rows, axis=0).ravel(), back.view(np.complex64).ravel())
+
+
+def count_ids(encoded: DataFrame) -> Vocabulary:
+    """The vocabulary by the ids of all documents."""
+    size = word_tokenizer(default_tokenizer()).whole.get_vocab_size()
+    if size > 1 << 16:
+        raise ValueError(f"{size} token ids do not fit 16 bits")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            parts = [_words(texts)[1] for _, texts in slices(batch["text"].tolist())]
-            if parts:
-                held.append(np.unique(np.concatenate(parts), return_counts=True))
-            if sum(len(w) for w, _ in held) > 1_000_000:
-                yield total(held)
-                held = []
-        if held:
-            yield total(held)
-
-    def total(held: list) -> pd.DataFrame:
-        words, row = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
-        return pd.DataFrame({"word": words.view(np.int64), "n": np.bincount(row, np.concatenate([n for _, n in held])).astype(np.int64)})
+            for _, _, _, ids in _runs(batch["ids"]):
+                total += np.bincount(ids, minlength=size)
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"id": seen, "n": total[seen]})
 
-    counted = docs.select(F.col("text").cast("string").alias("text")).mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return Vocabulary([r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()])
+    counts = np.zeros(size, np.int64)
+    for row in encoded.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[row["id"]] = row["n"]
+    return Vocabulary(counts)
 
 
-def train_network(docs: DataFrame, words: Vocabulary, folder: str, one_in: int = 16, rounds: int = 4, rate: float = 0.5) -> WindowNetwork:
-    """Fits the network to every ``one_in``-th document by a hash of its text, so that it grows with the corpus."""
-    spark = docs.sparkSession
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, texts in slices(batch["text"].tolist()):
-                owner, codes = _words(texts)
-                yield pd.DataFrame({"owner": [owner.astype(np.int32).tobytes()], "words": [words.classes(codes).astype(np.uint16).tobytes()]})
+def train_network(encoded: DataFrame, words: Vocabulary, folder: str, one_in: int = 16, rounds: int = 4, rate: float = 0.5) -> WindowNetwork:
+    """Fits the network to every ``one_in``-th text by a hash, so that it grows with the corpus.
 
-    sample = docs.select(F.col("text").cast("string").alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
-    sample.mapInPandas(encode, "owner binary, words binary").write.parquet(f"{folder}/sample")
+    Where these have fewer than ``LEAST_PLACES`` ids in all, each round repeats them.
+    """
+    spark = encoded.sparkSession
+    encoded.select("ids").where(F.pmod(F.xxhash64("ids"), F.lit(one_in)) == 0).write.parquet(f"{folder}/sample")
+    texts = spark.read.parquet(f"{folder}/sample")
+    places = texts.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    repeats = -(-2 * LEAST_PLACES // max(places, 1)) if places else 0
     network = WindowNetwork()
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast(network.weights)
@@ -153,9 +203,11 @@ def train_network(docs: DataFrame, words: Vocabulary, folder: str, one_in: int =
         def fit(batches: Iterator[pd.DataFrame], shared=shared, pace=rate / (1 + turn)) -> Iterator[pd.DataFrame]:
             own, seen = WindowNetwork(shared.value.copy()), 0
             for batch in batches:
-                for owner, classes in zip(batch["owner"], batch["words"], strict=True):
-                    target = np.frombuffer(classes, np.uint16).astype(np.int64)
-                    own.train(contexts(np.frombuffer(owner, np.int32), target), target, pace)
+                for _, _, owner, ids in _runs(batch["ids"]):
+                    target = words.classes[ids]
+                    around = contexts(owner, target)
+                    for _ in range(repeats):
+                        own.train(around, target, pace)
                     seen += len(target)
             if seen:
                 pieces = np.array_split(own.weights.astype(np.float64) * seen, PIECES)
@@ -171,41 +223,37 @@ def train_network(docs: DataFrame, words: Vocabulary, folder: str, one_in: int =
             yield pd.DataFrame([(p, n, w.tobytes()) for p, (n, w) in sums.items()], columns=["piece", "seen", "weights"])
 
         fields = "piece int, seen long, weights binary"
-        fitted = spark.read.parquet(f"{folder}/sample").mapInPandas(fit, fields)
+        fitted = texts.mapInPandas(fit, fields)
         pieces = sorted(fitted.repartition(PIECES, "piece").mapInPandas(add, fields).collect())
         if pieces:
             network = WindowNetwork(np.concatenate([np.frombuffer(r["weights"], np.float64) / r["seen"] for r in pieces]))
     return network
 
 
-def score_documents(docs: DataFrame, words: Vocabulary, network: WindowNetwork) -> DataFrame:
-    """(doc_id, n_words, log_likelihood, per_word) for every document; all words of the whole text count.
+def score_documents(encoded: DataFrame, words: Vocabulary, network: WindowNetwork) -> DataFrame:
+    """(doc_id, n_words, log_likelihood, per_word) for every document; all token ids of the whole text count.
 
     A NULL or empty text has no words, a likelihood of 0 and a NULL per_word.
     """
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((words, network.weights))
+    ship_package(encoded.sparkSession)
+    shared = encoded.sparkSession.sparkContext.broadcast((words, network.weights))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, own = shared.value[0], WindowNetwork(shared.value[1])
         for batch in batches:
-            for first, texts in slices(batch["text"].tolist()):
-                owner, codes = _words(texts)
-                classes = vocabulary.classes(codes)
-                found = own.log_probabilities(contexts(owner, classes), classes)
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[first : first + len(texts)],
-                    "n_words": np.bincount(owner, minlength=len(texts)), "log_likelihood": np.bincount(owner, found, len(texts)),
-                })
+            for a, b, owner, ids in _runs(batch["ids"]):
+                classes = vocabulary.classes[ids]
+                found = own.log_probabilities(contexts(owner, classes), classes) + vocabulary.shares[ids]
+                yield batch[["doc_id", "n_words"]].iloc[a:b].assign(log_likelihood=np.bincount(owner, found, b - a))
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    scored = rows.mapInPandas(score, "doc_id long, n_words long, log_likelihood double")
+    scored = encoded.mapInPandas(score, "doc_id long, n_words long, log_likelihood double")
     return scored.withColumn("per_word", F.expr("log_likelihood / nullif(n_words, 0)"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Scores every document with a network trained on a share of all of them."""
-    docs = read_table(spark, folder, "documents")
     ship_package(spark)
-    words = frequent_words(docs)
-    return score_documents(docs, words, train_network(docs, words, new_work_dir(spark, "pseudo-likelihood")))
+    work = new_work_dir(spark, "pseudo-likelihood")
+    encoded = token_ids(read_table(spark, folder, "documents"), f"{work}/ids")
+    words = count_ids(encoded)
+    return score_documents(encoded, words, train_network(encoded, words, work))

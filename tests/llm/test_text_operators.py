@@ -171,9 +171,10 @@ def test_main_text_leaves_the_furniture_out(spark):
 
 def test_network_beats_word_frequencies(spark, tmp_path):
     docs = documents(spark, ["the red fox ran and the old dog sat " * 12 + words(i % 7, 3) for i in range(200)] + ODD)
-    vocabulary = pseudo_likelihood.frequent_words(docs)
-    network = pseudo_likelihood.train_network(docs, vocabulary, str(tmp_path / "w"), one_in=1)
-    got = pseudo_likelihood.score_documents(docs, vocabulary, network).toPandas().set_index("doc_id").sort_index()
+    encoded = pseudo_likelihood.token_ids(docs, str(tmp_path / "ids"))
+    vocabulary = pseudo_likelihood.count_ids(encoded)
+    network = pseudo_likelihood.train_network(encoded, vocabulary, str(tmp_path / "w"), one_in=1)
+    got = pseudo_likelihood.score_documents(encoded, vocabulary, network).toPandas().set_index("doc_id").sort_index()
     # Nine words of which one comes twice: their frequencies alone give about -2.04 a word.
     by_frequency = (7 * np.log(1 / 9) + 2 * np.log(2 / 9)) / 9
     assert got["n_words"].tolist()[:3] == [111] * 3 and got["per_word"][:200].mean() > by_frequency + 0.5
@@ -190,6 +191,18 @@ def test_network_gives_every_context_a_whole_distribution():
         assert np.exp(found).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_every_token_id_has_a_probability_of_its_own():
+    counts = np.random.default_rng(4).integers(0, 1000, 5000)
+    counts[:2] = 0, 999
+    vocabulary = pseudo_likelihood.Vocabulary(counts)
+    network = pseudo_likelihood.WindowNetwork()
+    found = network.log_probabilities(np.zeros((5000, 2 * pseudo_likelihood.SIDE), int), vocabulary.classes) + vocabulary.shares
+    no_id = network.log_probabilities(np.zeros((1, 2 * pseudo_likelihood.SIDE), int), np.array([0]))
+    assert np.exp(found).sum() + np.exp(no_id[0]) == pytest.approx(1, abs=1e-4)
+    rare = np.flatnonzero(vocabulary.classes == vocabulary.classes[0])
+    assert len(rare) > 50 and (np.argsort(found[rare], kind="stable") == np.argsort(np.maximum(counts[rare], 0.01), kind="stable")).all()
+
+
 def test_rollup_counts_a_batch_once(spark, tmp_path):
     fields = "op string, source string, lang string, version string, tokens long, old_version string, old_tokens long"
     rollup = token_rollups.TokenRollup(spark, str(tmp_path))
