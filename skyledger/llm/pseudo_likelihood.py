@@ -186,14 +186,20 @@ def count_ids(encoded: DataFrame) -> Vocabulary:
     return Vocabulary(counts)
 
 
-def train_network(encoded: DataFrame, words: Vocabulary, folder: str, one_in: int = 16, rounds: int = 4, rate: float = 0.5) -> WindowNetwork:
-    """Fits the network to every ``one_in``-th text by a hash, so that it grows with the corpus.
+def training_shares(encoded: DataFrame, folder: str, shares: int) -> DataFrame:
+    """(ids, share): every distinct text once, dealt into ``shares`` by a hash; written to ``folder``."""
+    distinct = encoded.select("ids").where(F.octet_length("ids") > 0).distinct()
+    distinct.withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)).cast("int")).write.partitionBy("share").parquet(folder)
+    return encoded.sparkSession.read.schema("ids binary, share int").parquet(folder)
 
-    Where these have fewer than ``LEAST_PLACES`` ids in all, each round repeats them.
+
+def train_network(encoded: DataFrame, words: Vocabulary, folder: str, rounds: int = 4, rate: float = 0.5) -> WindowNetwork:
+    """Fits the network to every distinct text, another share of them each round.
+
+    Where they have fewer than ``LEAST_PLACES`` ids in all, each round repeats its share.
     """
     spark = encoded.sparkSession
-    encoded.select("ids").where(F.pmod(F.xxhash64("ids"), F.lit(one_in)) == 0).write.parquet(f"{folder}/sample")
-    texts = spark.read.parquet(f"{folder}/sample")
+    texts = training_shares(encoded, f"{folder}/shares", rounds)
     places = texts.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
     repeats = -(-2 * LEAST_PLACES // max(places, 1)) if places else 0
     network = WindowNetwork()
@@ -223,7 +229,7 @@ def train_network(encoded: DataFrame, words: Vocabulary, folder: str, one_in: in
             yield pd.DataFrame([(p, n, w.tobytes()) for p, (n, w) in sums.items()], columns=["piece", "seen", "weights"])
 
         fields = "piece int, seen long, weights binary"
-        fitted = texts.mapInPandas(fit, fields)
+        fitted = texts.where(F.col("share") == turn).select("ids").mapInPandas(fit, fields)
         pieces = sorted(fitted.repartition(PIECES, "piece").mapInPandas(add, fields).collect())
         if pieces:
             network = WindowNetwork(np.concatenate([np.frombuffer(r["weights"], np.float64) / r["seen"] for r in pieces]))
@@ -251,7 +257,7 @@ def score_documents(encoded: DataFrame, words: Vocabulary, network: WindowNetwor
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores every document with a network trained on a share of all of them."""
+    """Scores every document with a network trained on all of them."""
     ship_package(spark)
     work = new_work_dir(spark, "pseudo-likelihood")
     encoded = token_ids(read_table(spark, folder, "documents"), f"{work}/ids")

@@ -173,7 +173,7 @@ def test_network_beats_word_frequencies(spark, tmp_path):
     docs = documents(spark, ["the red fox ran and the old dog sat " * 12 + words(i % 7, 3) for i in range(200)] + ODD)
     encoded = pseudo_likelihood.token_ids(docs, str(tmp_path / "ids"))
     vocabulary = pseudo_likelihood.count_ids(encoded)
-    network = pseudo_likelihood.train_network(encoded, vocabulary, str(tmp_path / "w"), one_in=1)
+    network = pseudo_likelihood.train_network(encoded, vocabulary, str(tmp_path / "w"))
     got = pseudo_likelihood.score_documents(encoded, vocabulary, network).toPandas().set_index("doc_id").sort_index()
     # Nine words of which one comes twice: their frequencies alone give about -2.04 a word.
     by_frequency = (7 * np.log(1 / 9) + 2 * np.log(2 / 9)) / 9
@@ -203,6 +203,14 @@ def test_every_token_id_has_a_probability_of_its_own():
     assert len(rare) > 50 and (np.argsort(found[rare], kind="stable") == np.argsort(np.maximum(counts[rare], 0.01), kind="stable")).all()
 
 
+def test_training_covers_every_distinct_text_once(spark, tmp_path):
+    texts = [words(i, 20) for i in range(60)]
+    encoded = pseudo_likelihood.token_ids(documents(spark, texts + texts[:1] * 30 + ODD[:3]), str(tmp_path / "ids"))
+    dealt = pseudo_likelihood.training_shares(encoded, str(tmp_path / "shares"), 4).collect()
+    assert sorted(r.ids for r in dealt) == sorted({r.ids for r in encoded.collect()} - {b""}) and len(dealt) == 60
+    assert {r.share for r in dealt} == {0, 1, 2, 3}
+
+
 def test_rollup_counts_a_batch_once(spark, tmp_path):
     fields = "op string, source string, lang string, version string, tokens long, old_version string, old_tokens long"
     rollup = token_rollups.TokenRollup(spark, str(tmp_path))
