@@ -38,4 +38,8 @@ LABELLED_PAGES = [
     <div class="share"><a href=2>-Share</a></div><div class="newsletter">-Get one map a week by mail, free of charge.</div></body>""",
     """<body><nav><ul><li><a href=1>-One</a><li><a href=2>-Two</a></ul></nav><div class="notice">-This site will be down for repairs on Monday night.</div>
     <article><h1>+Ice</h1><p>+It floats.</p></article><footer>-Text under a free licence. -Printed on paper.</footer></body>""",
+    """<body class="single"><div class="has-sidebar"><article class="post tag-travel"><h1>+Night trains</h1><p>+A sleeper leaves at nine and is in the south by breakfast.</p>
+    <p>+Bring socks.</p></article><div class="sidebar"><p>-Our ten favourite stations, chosen by readers.</p><a href=1>-More</a></div></div><footer>-Rail Letter</footer></body>""",
+    """<body><div id="header-wrapper" class="sidebar"><div class="menu"><a href=1>-Home</a></div><div class="entry" aria-hidden="false"><p>+Salt keeps cabbage crisp while it sours.</p>
+    <svg-icon></svg-icon><p>+Two weeks in a cool cellar are enough, and the jar must never be shut tight.</p></div><div class="comments"><p>-Mine went soft.</p></div></div></body>""",
 ]

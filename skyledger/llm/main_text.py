@@ -22,19 +22,22 @@ from skyledger.llm.labelled_pages import LABELLED_PAGES
 from skyledger.session import ship_package
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title|math|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title|math|object)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_HINT = re.compile(r"\b(class|id|role|aria-label|itemprop|hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+HINTS = ("class", "id", "role", "aria-label", "itemprop")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog button fieldset head".split())
 ARTICLE = frozenset("article main".split())
 _NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|nav\w*|menu\w*|breadcrumb\w*|header|masthead|footer|sidebar\w*|side|widget\w*|related|recommend\w*"
-    r"|comments?|commentlist|replies|reply|respond|disqus\w*|discussion|cookies?\w*|consent|gdpr|notice\w*|alert|popup|modal|overlay|subscribe|newsletter|signup|login|share|sharing|social|toolbar|pagination|pager|tags?|copyright|legal|disclaimer|hidden|search|form)(?:$|[\s_-])",
+    r"(?:^|\s)(?!(?:has|no|with|without|tag|tagged|category|cat)[_-])(?:[^\s_-]+[_-]+)*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|nav\w*|menu\w*|breadcrumb\w*|header|masthead|footer|sidebar\w*|side|widget\w*|related|recommend\w*"
+    r"|comments?|commentlist|replies|reply|respond|disqus\w*|discussion|cookies?\w*|consent|gdpr|notice\w*|alert|popup|modal|overlay|subscribe|newsletter|signup|login|share|sharing|social|toolbar|pagination|pager|tags?|copyright|legal|disclaimer|hidden|search|form)"
+    r"(?:[_-]+(?:\d+|area|bar|block|body|box|container|content|inner|items?|links?|list|section|slot|text|title|top|bottom|left|right|wrap|wrapper))*(?:$|\s)",
     re.IGNORECASE,
 )
 _BODY = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story|body|text|articlebody)(?:$|[\s_-])", re.IGNORECASE)
@@ -43,22 +46,34 @@ _SPACES = re.compile(r"\s+")
 
 
 def _kind(tag: str, attributes: str) -> str:
-    """What an element says it holds: ``furniture``, ``article`` or nothing."""
+    """What an element says it holds: ``furniture``, ``article``, nothing, or ``noise`` where only its names say so."""
     if tag in FURNITURE:
         return "furniture"
     if attributes:
-        hints = {k.lower(): v.strip("\"'") for k, v in _HINT.findall(attributes)}
-        if "hidden" in hints or "display:none" in hints.get("style", "").replace(" ", "").lower():
+        hints = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)}
+        if "hidden" in hints or hints.get("aria-hidden", "").lower() == "true" or "display:none" in hints.get("style", "").replace(" ", "").lower():
             return "furniture"
-        said = " ".join(v for k, v in hints.items() if k not in ("style", "hidden"))
-        if said and tag not in ("html", "body"):
+        said = " ".join(hints[k] for k in HINTS if k in hints)
+        if said and tag not in ("html", "body") and tag not in ARTICLE:
             if _NOISE.search(said):
-                return "furniture"
+                return "noise"
             if _BODY.search(said):
                 return "article"
     return "article" if tag in ARTICLE else ""
 
 
+def _mark_noise(facts: np.ndarray, spans: list[tuple[int, int]]) -> None:
+    """Marks the blocks of elements named like noise as furniture.
+
+    One that holds half of the words or more, and all blocks marked as article, wraps the page
+    and is left as it is.
+    """
+    words, article = (np.concatenate(([0], np.cumsum(x))) for x in (facts[:, 0], facts[:, 3] * (1 - facts[:, 2])))
+    for a, b in spans:
+        if 2 * (words[b] - words[a]) < words[-1] or article[b] - article[a] < article[-1]:
+            facts[a:b, 2] = 1
+
+
 def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """Text blocks of a page in order, and a row of ``FEATURES`` for each.
 
@@ -70,7 +85,8 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     facts: list[tuple[float, float, bool, bool]] = []
     parts: list[str] = []
     linked, link, at = 0, 0, 0
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, str, int]] = []
+    noise: list[tuple[int, int]] = []
     furniture = article = 0
 
     def close() -> None:
@@ -90,6 +106,15 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
             if link:
                 linked += len(text.split())
 
+    def leave() -> str:
+        nonlocal furniture, article
+        name, kind, first = stack.pop()
+        furniture -= kind == "furniture"
+        article -= kind == "article"
+        if kind == "noise" and first < len(texts):
+            noise.append((first, len(texts)))
+        return name
+
     for token in _TOKEN.finditer(html):
         hear(html[at : token.start()])
         at = token.end()
@@ -107,26 +132,23 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
             continue
         if not token[2]:
             if stack and stack[-1][0] in SELF_CLOSING and stack[-1][0] == tag or stack and stack[-1][0] == "p":
-                _, kind = stack.pop()
-                furniture -= kind == "furniture"
-                article -= kind == "article"
+                leave()
             kind = "" if tag == "header" and article > 0 else _kind(tag, token[4] or "")
-            stack.append((tag, kind))
+            stack.append((tag, kind, len(texts)))
             furniture += kind == "furniture"
             article += kind == "article"
             continue
-        if any(name == tag for name, _ in stack):
-            while stack:
-                name, kind = stack.pop()
-                furniture -= kind == "furniture"
-                article -= kind == "article"
-                if name == tag:
-                    break
+        if any(name == tag for name, _, _ in stack):
+            while leave() != tag:
+                pass
     hear(html[at:])
     close()
+    while stack:
+        leave()
     if not texts:
         return texts, np.zeros((0, len(FEATURES)))
     f = np.array(facts, float)
+    _mark_noise(f, noise)
     near = np.zeros((len(f) + 2, 2))
     near[1:-1] = f[:, :2]
     whole = np.full((len(f), 1), float((f[:, 3] * (1 - f[:, 2])).any()))

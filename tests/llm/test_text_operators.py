@@ -169,6 +169,20 @@ def test_main_text_leaves_the_furniture_out(spark):
     assert got[1] == ("Bread & salt\nOne two\nThree four", 31) and got[2] == got[3] == ("", 0) and 4 in got
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<article class="post tag-travel comments-open">{}</article>', '<article class="tag">{}</article>', '<div class="has-sidebar"><main>{}</main></div>',
+        '<div class="sidebar"><div class="content">{}</div></div>', '<div class="content" aria-hidden="false" data-hidden="x">{}</div>',
+        '<svg/><article>{}</article>', '<article><svg-icon name="a"></svg-icon>{}</article>', '<article><svg viewBox="0 0 1 1" />{}<svg><text>no</text></svg></article>',
+    ],
+)
+def test_main_text_keeps_articles_in_wrappers_named_like_noise(around):
+    text = "<h1>Lime</h1><p>Lime mortar sets slowly and stays a little soft for years.</p><p>Walls may move.</p>"
+    page = f'<body><nav><a href=/>Home</a></nav>{around.format(text)}<div class="comment-list"><p>I used cement and regret it.</p></div><footer>All rights</footer></body>'
+    assert main_text.main_text(page) == "Lime\nLime mortar sets slowly and stays a little soft for years.\nWalls may move."
+
+
 def test_network_beats_word_frequencies(spark, tmp_path):
     docs = documents(spark, ["the red fox ran and the old dog sat " * 12 + words(i % 7, 3) for i in range(200)] + ODD)
     encoded = pseudo_likelihood.token_ids(docs, str(tmp_path / "ids"))
