@@ -17,6 +17,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -218,7 +219,7 @@ class WordTokenizer:
         self.table.add(codes)
 
     def _ids(self, word: str) -> list[int]:
-        if word.isalpha() and word == word.lower():
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
             spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
             return [t.id for t in self.model.tokenize(spelled)]
         return self.whole.encode(word, add_special_tokens=False).ids

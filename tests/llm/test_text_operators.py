@@ -40,6 +40,8 @@ def documents(spark, texts, lang="en"):
 
 
 ODD = [None, "", "  \n ", "a", "b c", "Ωmega ΣΑΣ", "x" * 70_000, words(1, 9000), words(2, 60), words(2, 60), "!!! ???", "<|endoftext|> It's"]
+# Letters that normalization changes: decomposed Korean, a compatibility ideograph, a Greek vowel with oxia.
+DECOMPOSED = ["\u1112\u1161\u11ab\u1100\u1173\u11af", "\uf900 \ufa10", "\u03bb\u1f79\u03b3\u03bf\u03c2"]
 
 
 def test_wavelet_matrix_answers_like_the_sequence():
@@ -65,6 +67,12 @@ def test_token_shards_hold_every_text(spark):
     assert token_shards.pack_documents(spark, documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_words_are_normalized_before_they_are_encoded():
+    tokenizer = token_shards.WordTokenizer(token_shards.default_tokenizer())
+    for text in DECOMPOSED:
+        assert tokenizer.encode([text.encode()])[0].tolist() == tokenizer.whole.encode(text, add_special_tokens=False).ids
+
+
 def test_similar_documents_equal_brute_force(spark):
     luck, texts = random.Random(3), list(ODD)
     for base in range(12):
