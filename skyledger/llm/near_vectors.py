@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from skyledger.session import new_work_dir, ship_package
 COSINE = 0.95
 RECALL = 0.97
 TILE = 256
+MOST_TURNS = 32
 
 
 def learn_rotation(x: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -34,11 +36,27 @@ def learn_rotation(x: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
     return rotation
 
 
+def centred_cosine(x: np.ndarray, centre: np.ndarray, cosine: float) -> float:
+    """The cosine that unit vectors of this ``cosine`` have once ``centre`` is taken off.
+
+    The closer vectors are to the centre, the wider their angle becomes; that of the closest
+    twentieth of the rows ``x`` counts.
+    """
+    left = float(np.quantile(((x - centre) ** 2).sum(axis=1), 0.05))
+    return max(0.0, 1 - (1 - cosine) / max(left, 1e-9))
+
+
 def table_plan(rows: int, bits: int, cosine: float, recall: float = RECALL) -> tuple[int, int]:
-    """Bits of a substring, about log2 of the rows, and rotations needed for the expected recall."""
-    key = max(1, min(bits, max(8, round(math.log2(max(rows, 2))))))
-    met = (1 - math.acos(cosine) / math.pi) ** key
-    return key, max(1, math.ceil(math.log(1 - recall) / math.log(1 - met) / (bits // key)))
+    """Bits of a substring, about log2 of the rows, and rotations needed for the expected recall.
+
+    Wide angles take shorter substrings, so that ``MOST_TURNS`` rotations are enough.
+    """
+    for key in range(max(1, min(bits, max(8, round(math.log2(max(rows, 2)))))), 0, -1):
+        met = (1 - math.acos(cosine) / math.pi) ** key
+        turns = max(1, math.ceil(math.log(1 - recall) / math.log(1 - met) / (bits // key)))
+        if turns <= MOST_TURNS:
+            break
+    return key, turns
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -88,25 +106,9 @@ def count_links(groups: DataFrame, cosine: float) -> DataFrame:
     return dealt.mapInPandas(count, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
 
 
-def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = 10_000) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
-
-    n_links counts the other vectors with at least this cosine, copies included. Vectors that
-    are NULL or zero, hold NULL or a number that isn't finite, or have another length than
-    most, link with nothing. The rotations are learned on about ``sample`` vectors at most.
-    """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    folder = new_work_dir(spark, "near-vectors")
-    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
-    usable = vectors.where(
-        F.col("vec_id").isNotNull() & F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0)
-    ).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
-        alone = F.col("vec_id")
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone.alias("component_id"), F.lit(True).alias("kept"))
-    bits = common["size"]
+def _link_length(usable: DataFrame, bits: int, folder: str, cosine: float, sample: int) -> DataFrame:
+    """(embedding, n_links, component) of the ``usable`` vectors with ``bits`` numbers that link with others."""
+    spark = usable.sparkSession
     usable.where(F.size("embedding") == bits).groupBy("embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
     ).write.parquet(f"{folder}/distinct")
@@ -115,9 +117,10 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = 10_00
     part = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(min(1.0, sample / rows) * (1 << 30))
     x = _matrix(pd.Series([r["embedding"] for r in distinct.where(part).orderBy("vec_id").select("embedding").collect()] or [[1.0] * bits]))
     centre = x.mean(axis=0)
-    key, turns = table_plan(rows, bits, cosine)
+    widened = centred_cosine(x, centre, cosine)
+    key, turns = table_plan(rows, bits, widened)
     rotations = [learn_rotation(x - centre, seed) for seed in range(turns)]
-    flips = math.acos(cosine) / math.pi
+    flips = math.acos(widened) / math.pi
     radius = math.ceil(min(bits, 64) * flips + 6 * math.sqrt(min(bits, 64) * flips))
 
     def tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,10 +156,32 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = 10_00
     components = connected_components(links.unionByName(close_pairs(rest, distinct, cosine))).withColumnRenamed("node", "vec_id").checkpoint()
     counts = count_links(distinct.join(components, "vec_id"), cosine)
     found = distinct.where("copies > 1").select("vec_id").union(components.select("vec_id")).distinct()
-    classes = (
+    return (
         distinct.join(found, "vec_id").join(components, "vec_id", "left").join(counts, "vec_id", "left")
         .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
     )
+
+
+def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = 10_000) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
+
+    n_links counts the other vectors with at least this cosine, copies included. Vectors that
+    are NULL or zero, or hold NULL or a number that isn't finite, link with nothing; the others
+    link with those of their own length. The rotations are learned on about ``sample`` vectors
+    of a length at most.
+    """
+    spark = vectors.sparkSession
+    ship_package(spark)
+    folder = new_work_dir(spark, "near-vectors")
+    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
+    usable = vectors.where(
+        F.col("vec_id").isNotNull() & F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0)
+    ).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    lengths = usable.groupBy(F.size("embedding").alias("size")).count().where("count > 1").orderBy("size").collect()
+    if not lengths:
+        alone = F.col("vec_id")
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone.alias("component_id"), F.lit(True).alias("kept"))
+    classes = reduce(DataFrame.unionByName, [_link_length(usable, r["size"], f"{folder}/{r['size']}", cosine, sample) for r in lengths])
     linked = usable.join(classes, "embedding").select("vec_id", "n_links", "component").groupBy("vec_id").agg(
         F.max("n_links").alias("n_links"), F.min("component").alias("component")
     )

@@ -141,6 +141,19 @@ def test_vector_links_equal_brute_force(spark):
     assert set(got["component_id"][200:220]) == {1} and not got["kept"][210]
 
 
+def test_vectors_with_a_common_direction_and_of_any_length_are_linked(spark):
+    luck = np.random.default_rng(6)
+    x = luck.normal(size=(1200, 32))
+    x = x / np.linalg.norm(x, axis=1, keepdims=True) + np.eye(32)[0] * 2
+    x[600:] = x[:600] + luck.normal(size=(600, 32)) * 0.11
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(2000, [1.0, 2.0, 3.0]), (2001, [1.0, 2.0, 3.0]), (2002, [3.0, -2.0, 1.0])]
+    got = near_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id").sort_index()
+    assert np.linalg.norm(unit.mean(axis=0)) > 0.8 and got["n_links"][:1200].sum() >= 0.95 * links.sum() > 0
+    assert got["n_links"][1200:].tolist() == [1, 1, 0] and got["component_id"][2001] == 2000
+
+
 def test_leaked_items_are_found_and_clean_texts_left(spark):
     items = [(i, words(1000 + i, 25 + i)) for i in range(20)] + [(90, ""), (91, None)]
     texts = [words(i, 200) for i in range(40)] + ODD
