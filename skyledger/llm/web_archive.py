@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,6 +43,20 @@ def pack_member(record: bytes, level: int = 1) -> bytes:
     return press.compress(record) + press.flush()
 
 
+def header_value(headers: dict[str, str], name: str) -> str:
+    """The value of a header, whatever the case of its name; empty where there is none."""
+    return headers.get(name) or next((v for k, v in headers.items() if k.lower() == name.lower()), "")
+
+
+def _digest_holds(digest: str, body: bytes) -> bool:
+    """Whether a SHA-1 digest, hexadecimal or base32, is that of ``body``; other algorithms are not checked."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() != "sha1":
+        return True
+    own = hashlib.sha1(body)
+    return value.lower() == own.hexdigest() or value.upper() == b32encode(own.digest()).decode()
+
+
 def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     """Headers, body and end of the record at ``at``; None unless it is whole and its digest holds."""
     head = data.find(b"\r\n\r\n", at)
@@ -49,12 +64,12 @@ def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | No
         return None
     pairs = [line.partition(b":") for line in data[at:head].split(b"\r\n")[1:]]
     headers = {k.decode("utf-8", "replace").strip(): v.decode("utf-8", "replace").strip() for k, _, v in pairs}
-    length = headers.get("Content-Length", "")
+    length = header_value(headers, "Content-Length")
     if not length.isdecimal():
         return None
     end = head + 4 + int(length)
-    body, digest = data[head + 4 : end], headers.get("WARC-Block-Digest", "")
-    if data[end : end + 4] != b"\r\n\r\n" or (digest.startswith("sha1:") and digest[5:].lower() != hashlib.sha1(body).hexdigest()):
+    body = data[head + 4 : end]
+    if data[end : end + 4] != b"\r\n\r\n" or not _digest_holds(header_value(headers, "WARC-Block-Digest"), body):
         return None
     return headers, body, end + 4
 
@@ -147,7 +162,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
             for file in batch["file"]:
                 held, size = [], 0
                 for offset, length, headers, body in salvage(read_whole(folder, file)):
-                    held.append((file, offset, length, headers["WARC-Type"] if headers else "gap", headers or {}, body))
+                    held.append((file, offset, length, header_value(headers, "WARC-Type") if headers else "gap", headers or {}, body))
                     size += len(body) + 500
                     if size > 4 << 20:
                         yield pd.DataFrame(held, columns=["file", "offset", "length", "record_type", "headers", "payload"])

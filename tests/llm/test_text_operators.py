@@ -5,6 +5,7 @@ All texts, pages and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -181,6 +182,15 @@ def test_archives_come_back_and_damage_is_skipped(spark):
     assert [bool(h) for _, _, h, _ in web_archive.salvage(plain)] == [False, True]
 
 
+def test_records_with_base32_digests_and_any_case_of_names_are_read(spark, tmp_path):
+    body = b"HTTP/1.1 200 OK\r\n\r\n<p>made up for the test</p>"
+    digest = base64.b32encode(hashlib.sha1(body).digest())
+    record = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Block-Digest: sha1:%s\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (digest, len(body), body)
+    (tmp_path / "a.warc.gz").write_bytes(web_archive.pack_member(record) + web_archive.pack_member(record.replace(b"made", b"fake")))
+    got = web_archive.read_archives(spark.createDataFrame([("a.warc.gz",)], "file string"), str(tmp_path)).collect()
+    assert [(r.record_type, bytes(r.payload)) for r in got] == [("response", body), ("gap", b"")]
+
+
 def test_main_text_leaves_the_furniture_out(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class="ad">Buy a car now</div>
     <article><h1>Bread &amp; salt</h1><p><b>One\n  two<br><p>Three&nbsp;four</p><script>var x="</p>";</script></article>
