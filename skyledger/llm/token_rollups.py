@@ -64,10 +64,10 @@ class TokenRollup:
 
 
 def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of the corpus without its toxic documents.
+    """Token totals of the corpus: docs and tokens of all documents, kept_docs and kept_tokens without the toxic ones.
 
     Documents are first counted by an estimate from their length, then revised to the exact
-    count of the tokenizer, and those labelled toxic are taken out again.
+    count of the tokenizer; after these totals, those labelled toxic are taken out.
     """
     ship_package(spark)
     work, tokenizer = new_work_dir(spark, "token-rollup"), default_tokenizer()
@@ -81,5 +81,9 @@ def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     arrived = counts.select("source", "lang", F.col("old_version").alias("version"), F.col("old_tokens").alias("tokens"), "old_version", "old_tokens")
     rollup.commit("arrived", arrived.withColumn("op", F.lit("insert")))
     rollup.commit("counted", counts.withColumn("op", F.lit("revise")))
+    everything = rollup.totals()
     rollup.commit("toxic", counts.join(toxic, "doc_id", "left_semi").withColumn("op", F.lit("delete")))
-    return rollup.totals()
+    none = F.lit(0).cast("long")
+    kept = rollup.totals().select(*KEYS, none.alias("docs"), none.alias("tokens"), F.col("docs").alias("kept_docs"), F.col("tokens").alias("kept_tokens"))
+    both = everything.withColumns({"kept_docs": none, "kept_tokens": none}).unionByName(kept)
+    return both.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in ("docs", "tokens", "kept_docs", "kept_tokens")))

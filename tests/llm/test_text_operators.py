@@ -266,6 +266,13 @@ def test_rollup_counts_a_batch_once(spark, tmp_path):
     assert sorted(map(tuple, rollup.totals().collect()), key=str) == [("a", "en", "v2", 1, 12), (None, None, "v1", 1, 0)]
 
 
+def test_corpus_totals_cover_toxic_documents(spark, tmp_path):
+    documents(spark, ["a b", "c", "d", None, "e"]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 1), (2, 0), (4, 1)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = {r.source: (r.docs, r.kept_docs, r.tokens - r.kept_tokens) for r in token_rollups.corpus_token_totals(spark, str(tmp_path)).collect()}
+    assert got == {None: (2, 1, 1), "s1": (1, 0, 1), "s2": (1, 1, 0), "s0": (1, 1, 0)}
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
