@@ -146,15 +146,16 @@ def conversation_trie(turns: DataFrame, members: DataFrame | None = None,
     ids = turns.select("conv_id")
     paths = _prefixes(turns, ids if members is None else ids.unionByName(members.select("conv_id"))).checkpoint()
 
-    burst = (
-        paths.groupBy("a", "b").agg(F.sum("left").alias("below"), F.count("*").alias("n_convs"),
-                                    F.min("conv_id").alias("first_conv"))
-        .where(F.col("below") > container_turns).drop("below").checkpoint()
+    heads = (
+        paths.groupBy("a", "b").agg(F.sum("left").alias("below"), F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id"),
+                                    *[F.any_value(c).alias(c) for c in ("depth", "chars", "up_a", "up_b")])
+        .where(F.col("below") > container_turns).drop("below")
+        .withColumns({c: F.when(F.col("depth") > 0, F.col(c)) for c in ("up_a", "up_b")}).checkpoint()
     )
     # Counts only fall along a conversation, so its burst nodes come first and the next one is its container.
     along = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
-        paths.join(burst, ["a", "b"], "left")
+        paths.join(heads.select("a", "b", "n_convs", F.col("conv_id").alias("first_conv")), ["a", "b"], "left")
         .withColumn("head_conv", F.last("first_conv", ignorenulls=True).over(along))
         .withColumn("container", F.first(F.when(F.col("n_convs").isNull(), F.struct("a", "b")), ignorenulls=True).over(along))
     )
@@ -168,11 +169,6 @@ def conversation_trie(turns: DataFrame, members: DataFrame | None = None,
 
     nodes = contained.repartition("ca", "cb").sortWithinPartitions("ca", "cb").mapInPandas(run, _NODE_SCHEMA).checkpoint()
 
-    heads = paths.join(burst, ["a", "b"]).groupBy("a", "b").agg(
-        F.any_value("up_a").alias("up_a"), F.any_value("up_b").alias("up_b"), F.any_value("depth").alias("depth"),
-        F.any_value("chars").alias("chars"), F.any_value("n_convs").alias("n_convs"),
-        F.any_value("first_conv").alias("conv_id")).withColumns(
-            {c: F.when(F.col("depth") > 0, F.col(c)) for c in ("up_a", "up_b")}).checkpoint()
     below = (
         nodes.where("top").select("up_a", "up_b", "n_leaves", "saved_tokens")
         .unionByName(heads.where("up_a is not null").select("up_a", "up_b", F.lit(0).alias("n_leaves"), F.lit(0).alias("saved_tokens")))
@@ -187,7 +183,7 @@ def conversation_trie(turns: DataFrame, members: DataFrame | None = None,
                       "saved_tokens": F.coalesce("saved", zero) + (F.col("n_convs") - 1) * F.col("chars")})
         .drop("saved", "chars").checkpoint()
     )
-    ends = paths.where("left = 1").join(burst.select("a", "b"), ["a", "b"], "left_semi")
+    ends = paths.where("left = 1").join(heads.select("a", "b"), ["a", "b"], "left_semi")
     none = hashlib.sha256().hexdigest()
     return nodes.select(_NODE).unionByName(
         _subtree_totals(heads).join(_end_digests(ends), ["a", "b"], "left")
