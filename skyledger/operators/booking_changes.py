@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from skyledger.functions.families import connected_families
 from skyledger.functions.replay import replay_families
+from skyledger.operators.patches import TablePatch
 from skyledger.schema import CHANGE_SCHEMAS
 
 ROW_SCHEMA = T.StructType(
@@ -172,10 +173,23 @@ def _tagged(df: DataFrame, kind: str) -> DataFrame:
     ).select(*ROW_SCHEMA.fieldNames())
 
 
+#: By table, the kinds of keys by which a batch removes rows.
+BOOKING_REMOVALS = {"bookings": [["book_ref"]], "tickets": [["ticket_no"], ["book_ref"]]} | {
+    name: [["ticket_no", "flight_id"], ["ticket_no"]] for name in ("ticket_flights", "boarding_passes")}
+
+
 def apply_booking_changes(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, passes: DataFrame,
                           changes: DataFrame, now: dt.datetime
                           ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Returns (bookings, tickets, legs, passes, outcomes (seq, entity, op, outcome)).
+    """(bookings, tickets, legs, passes, outcomes) after the changes; see ``booking_patches``."""
+    patches, outcomes = booking_patches(bookings, tickets, legs, passes, changes, now)
+    tables = {"bookings": bookings, "tickets": tickets, "ticket_flights": legs, "boarding_passes": passes}
+    return *(patches[name].apply(table) for name, table in tables.items()), outcomes
+
+
+def booking_patches(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, passes: DataFrame, changes: DataFrame,
+                    now: dt.datetime) -> tuple[dict[str, TablePatch], DataFrame]:
+    """Returns (patches by table, outcomes (seq, entity, op, outcome)).
 
     Only rows some request names are replayed in order: bookings and tickets named by a
     request (with the bookings those tickets list), and legs and passes whose key a
@@ -190,16 +204,14 @@ def apply_booking_changes(bookings: DataFrame, tickets: DataFrame, legs: DataFra
     out_t = tickets.join(named_tickets, "ticket_no", "left_anti")
     named_refs = changes.select("book_ref").unionByName(in_t.select("book_ref")).where(b_col.isNotNull()).distinct()
     in_b = bookings.join(named_refs, "book_ref", "left_semi")
-    out_b = bookings.join(named_refs, "book_ref", "left_anti")
 
     def named_keys(entity: str) -> DataFrame:
         return (changes.where((F.col("entity") == entity) & t_col.isNotNull() & F.col("flight_id").isNotNull())
                 .select("ticket_no", "flight_id").distinct())
 
-    in_l = legs.join(named_keys("leg"), ["ticket_no", "flight_id"], "left_semi")
-    out_l = legs.join(named_keys("leg"), ["ticket_no", "flight_id"], "left_anti")
-    in_p = passes.join(named_keys("boarding_pass"), ["ticket_no", "flight_id"], "left_semi")
-    out_p = passes.join(named_keys("boarding_pass"), ["ticket_no", "flight_id"], "left_anti")
+    named_legs, named_passes = named_keys("leg"), named_keys("boarding_pass")
+    in_l = legs.join(named_legs, ["ticket_no", "flight_id"], "left_semi")
+    in_p = passes.join(named_passes, ["ticket_no", "flight_id"], "left_semi")
 
     links = changes.where(F.col("entity").isin("booking", "ticket") & F.col("op").isin("insert", "update"))
     edges = in_t.select(ticket_node(t_col).alias("a"), booking_node(b_col).alias("b")).unionByName(
@@ -241,14 +253,13 @@ def apply_booking_changes(bookings: DataFrame, tickets: DataFrame, legs: DataFra
         .distinct()
     )
 
-    def back(kind: str, outside: DataFrame) -> DataFrame:
-        return replayed.where(F.col("kind") == kind).select(*outside.columns).unionByName(outside)
+    def replayed_rows(kind: str) -> DataFrame:
+        return replayed.where(F.col("kind") == kind).select(*COLUMNS[kind])
 
     outcomes = replayed.where(F.col("kind") == "outcome").select("seq", "entity", "op", "outcome")
-    return (
-        back("booking", out_b),
-        back("ticket", out_t.join(gone, "book_ref", "left_anti").select(*tickets.columns)),
-        back("leg", out_l.join(doomed, "ticket_no", "left_anti").select(*legs.columns)),
-        back("pass", out_p.join(doomed, "ticket_no", "left_anti").select(*passes.columns)),
-        outcomes,
-    )
+    return {
+        "bookings": TablePatch(replayed_rows("booking"), [named_refs]),
+        "tickets": TablePatch(replayed_rows("ticket"), [named_tickets, gone]),
+        "ticket_flights": TablePatch(replayed_rows("leg"), [named_legs, doomed]),
+        "boarding_passes": TablePatch(replayed_rows("pass"), [named_passes, doomed]),
+    }, outcomes

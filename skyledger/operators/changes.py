@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sequence import dense_sequence
 from skyledger.operators.checks import first_missing_field
+from skyledger.operators.patches import TablePatch
 
 FLIGHT_FIELDS = ["flight_no", "scheduled_departure", "scheduled_arrival", "departure_airport", "arrival_airport",
                  "status", "aircraft_code", "actual_departure", "actual_arrival"]
@@ -36,11 +37,23 @@ def _named(field: str) -> F.Column:
     return F.coalesce(F.array_contains("set_fields", field), F.lit(False))
 
 
+#: By table, the kinds of keys by which a batch removes rows.
+FLIGHT_REMOVALS = {name: [["flight_id"]] for name in ("flights", "ticket_flights", "boarding_passes")}
+
+
 def apply_flight_changes(flights: DataFrame, legs: DataFrame, passes: DataFrame, changes: DataFrame,
                          id_mark: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(flights, legs, passes, outcomes) after the changes; see ``flight_patches``."""
+    patches, outcomes = flight_patches(flights, changes, id_mark)
+    return (patches["flights"].apply(flights), patches["ticket_flights"].apply(legs),
+            patches["boarding_passes"].apply(passes), outcomes)
+
+
+def flight_patches(flights: DataFrame, changes: DataFrame, id_mark: DataFrame | None = None
+                   ) -> tuple[dict[str, TablePatch], DataFrame]:
     """Apply flight inserts, updates and deletes; deletes cascade to legs and boarding passes.
 
-    Returns (flights, legs, passes, outcomes) with outcomes (seq, op, flight_id, outcome).
+    Returns (patches by table, outcomes) with outcomes (seq, op, flight_id, outcome).
     An insert needs number, both scheduled times, both airports and aircraft; it gets the
     next id after the largest so far, status 'Scheduled' when absent or NULL, and no
     actual times. An update must name one of the nine non-key columns and sets exactly
@@ -117,18 +130,18 @@ def apply_flight_changes(flights: DataFrame, legs: DataFrame, passes: DataFrame,
     )
     deleted = judged.where((F.col("op") == "delete") & (F.col("outcome") == "applied")).select("flight_id").distinct()
 
-    current = flights.unionByName(new_rows.drop("created_at"))
+    # Only flights that some change touched are written anew.
+    touched = judged.where("outcome = 'applied'").select("flight_id").distinct()
+    current = flights.join(touched, "flight_id", "left_semi").unionByName(new_rows.drop("created_at"))
     patched = current.join(patches, "flight_id", "left").select(
         "flight_id",
         *[F.when(F.col(f"_{f}").isNotNull(), F.col(f"_{f}.v")).otherwise(F.col(f)).alias(f) for f in FLIGHT_FIELDS],
-    ).select(*flights.columns)
-    new_flights = patched.join(deleted, "flight_id", "left_anti")
-    new_legs = legs.join(deleted, "flight_id", "left_anti")
-    new_passes = passes.join(deleted, "flight_id", "left_anti")
+    ).join(deleted, "flight_id", "left_anti")
 
     outcomes = reduce(DataFrame.unionByName, [
         inserts.where(F.col("missing").isNotNull()).select("seq", "op", "flight_id", F.lit("missing_field").alias("outcome")),
         created.select("seq", "op", F.col("new_id").alias("flight_id"), F.lit("applied").alias("outcome")),
         judged.select("seq", "op", "flight_id", "outcome"),
     ])
-    return new_flights, new_legs, new_passes, outcomes
+    return {"flights": TablePatch(patched, [touched]), "ticket_flights": TablePatch(removed=[deleted]),
+            "boarding_passes": TablePatch(removed=[deleted])}, outcomes

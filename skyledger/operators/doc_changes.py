@@ -31,6 +31,7 @@ from skyledger.functions.families import connected_families
 from skyledger.functions.replay import replay_families
 from skyledger.functions.sequence import dense_sequence
 from skyledger.operators.booking_changes import booking_node, ticket_node
+from skyledger.operators.patches import TablePatch
 from skyledger.schema import DOCUMENT_SCHEMAS, FLIGHT_STATUSES, REQUIRED_FIELDS
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -213,9 +214,20 @@ def _own_family(key: Column) -> Column:
     return F.coalesce(key.cast("string"), F.concat(F.lit("x:"), F.col("seq").cast("string")))
 
 
+#: Changed documents replace those of the same id.
+DOC_REMOVALS = [["_id"]]
+
+
 def apply_flight_doc_changes(docs: DataFrame, changes: DataFrame, id_mark: DataFrame | None = None
                              ) -> tuple[DataFrame, DataFrame]:
-    """Returns (flight documents, outcomes (seq, op, flight_id, outcome, version)).
+    """(flight documents, outcomes) after the changes; see ``flight_doc_patch``."""
+    patch, outcomes = flight_doc_patch(docs, changes, id_mark)
+    return patch.apply(docs), outcomes
+
+
+def flight_doc_patch(docs: DataFrame, changes: DataFrame, id_mark: DataFrame | None = None
+                     ) -> tuple[TablePatch, DataFrame]:
+    """Returns (patch of the flight documents, outcomes (seq, op, flight_id, outcome, version)).
 
     ``id_mark`` (one row, ``last_id``) is the largest id ever given, so ids are not reused.
     """
@@ -247,8 +259,7 @@ def apply_flight_doc_changes(docs: DataFrame, changes: DataFrame, id_mark: DataF
         .unionByName(as_rows(others, _own_family(F.col("flight_id")), "change"))
     )
     new_docs, outcomes = replay(rows, _flight_step, DOCUMENT_SCHEMAS["flights"])
-    untouched = docs.join(touched, "_id", "left_anti")
-    return (new_docs.unionByName(untouched),
+    return (TablePatch(new_docs, [touched]),
             outcomes.unionByName(refused).select("seq", "op", "flight_id", "outcome", "version"))
 
 
@@ -312,10 +323,8 @@ def _fleet_step(docs: list[dict], requests: Iterator[dict]):
             doc["version"] += 1
             done("applied")
         elif op == "update":
-            refusal = _guard(c, doc)
-            target = next((s for s in seats if s["seat_no"] is not None and s["seat_no"] == c["seat_no"]), None)
-            if refusal is None and target is None:
-                refusal = "not_found"
+            target = next((s for s in seats if s["seat_no"] == c["seat_no"]), None)
+            refusal = _guard(c, doc if target else None)
             if refusal:
                 done(refusal)
                 continue
@@ -323,7 +332,7 @@ def _fleet_step(docs: list[dict], requests: Iterator[dict]):
             doc["version"] += 1
             done("applied")
         else:
-            kept = [s for s in seats if not (s["seat_no"] is not None and s["seat_no"] == c["seat_no"])]
+            kept = [s for s in seats if s["seat_no"] != c["seat_no"]]
             if doc is None or len(kept) == len(seats):
                 done("not_found")
                 continue
@@ -338,21 +347,20 @@ def _fleet_step(docs: list[dict], requests: Iterator[dict]):
 def apply_fleet_doc_changes(aircraft_docs: DataFrame, airport_docs: DataFrame, changes: DataFrame
                             ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Returns (aircraft documents, airport documents, outcomes (seq, entity, op, outcome, version))."""
-    key = F.when(F.col("entity") == "airport", F.concat(F.lit("p:"), F.col("airport_code"))).otherwise(
-        F.concat(F.lit("a:"), F.col("aircraft_code")))
-    # A request without a key is a family of its own, marked with the collection it belongs to.
-    alone = F.concat(F.when(F.col("entity") == "airport", F.lit("np:")).otherwise(F.lit("na:")), F.col("seq").cast("string"))
-    requests = changes.withColumn("family", F.coalesce(key, alone))
+    # NULL is a key like any other: the family of all requests and documents without one.
+    key = F.when(F.col("entity") == "airport", F.coalesce(F.concat(F.lit("p:"), F.col("airport_code")), F.lit("np"))).otherwise(
+        F.coalesce(F.concat(F.lit("a:"), F.col("aircraft_code")), F.lit("na")))
+    requests = changes.withColumn("family", key)
     named = requests.select(F.col("family").alias("_family")).distinct()
 
     def split(docs: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
-        keyed = docs.withColumn("_family", F.concat(F.lit(prefix), F.col("_id")))
+        keyed = docs.withColumn("_family", F.coalesce(F.concat(F.lit(f"{prefix}:"), F.col("_id")), F.lit(f"n{prefix}")))
         inside = keyed.join(named, "_family", "left_semi")
         outside = keyed.join(named, "_family", "left_anti").drop("_family")
         return inside, outside
 
-    in_a, out_a = split(aircraft_docs, "a:")
-    in_p, out_p = split(airport_docs, "p:")
+    in_a, out_a = split(aircraft_docs, "a")
+    in_p, out_p = split(airport_docs, "p")
     rows = (
         as_rows(in_a, F.col("_family"), "doc", aircraft_docs.columns)
         .unionByName(as_rows(in_p, F.col("_family"), "doc", airport_docs.columns))
@@ -360,9 +368,9 @@ def apply_fleet_doc_changes(aircraft_docs: DataFrame, airport_docs: DataFrame, c
     )
     done = replay_families(rows, "family", _family_replay(_fleet_step), ROW_SCHEMA, ROW_ARROW).checkpoint()
     docs = done.where(F.col("kind") == "doc")
-    aircraft = docs.where(F.col("family").rlike("^n?a:")).select(
+    aircraft = docs.where(F.col("family").rlike("^(a:|na$)")).select(
         F.from_json("body", DOCUMENT_SCHEMAS["aircrafts"], JSON_OPTIONS).alias("d")).select("d.*").unionByName(out_a)
-    airports = docs.where(F.col("family").rlike("^n?p:")).select(
+    airports = docs.where(F.col("family").rlike("^(p:|np$)")).select(
         F.from_json("body", DOCUMENT_SCHEMAS["airports"], JSON_OPTIONS).alias("d")).select("d.*").unionByName(out_p)
     outcomes = done.where(F.col("kind") == "outcome").select(
         F.from_json("body", OUTCOME_SCHEMA).alias("o")).select("o.seq", "o.entity", "o.op", "o.outcome", "o.version")
@@ -395,7 +403,8 @@ def _booking_step(now: str):
                                          key=doc_id if doc_id is not None else c.get("book_ref")))
 
             if op == "insert" and ent != "booking" and _missing(c, ent):
-                done("missing_field")
+                target = c["book_ref"] if ent == "ticket" else holder(c["ticket_no"])
+                done("missing_field", target if target in by_id else None)
                 continue
             if ent == "booking":
                 ref = c["book_ref"]
@@ -500,7 +509,13 @@ def _booking_step(now: str):
 
 
 def apply_booking_doc_changes(docs: DataFrame, changes: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Returns (booking documents, outcomes (seq, entity, op, book_ref, outcome, version))."""
+    """(booking documents, outcomes) after the changes; see ``booking_doc_patch``."""
+    patch, outcomes = booking_doc_patch(docs, changes, now)
+    return patch.apply(docs), outcomes
+
+
+def booking_doc_patch(docs: DataFrame, changes: DataFrame, now: dt.datetime) -> tuple[TablePatch, DataFrame]:
+    """Returns (patch of the booking documents, outcomes (seq, entity, op, book_ref, outcome, version))."""
     t_col, b_col = F.col("ticket_no"), F.col("book_ref")
     # Only documents holding a ticket some request names can be reached through a ticket;
     # reading just the embedded ticket numbers keeps this scan narrow.
@@ -524,12 +539,11 @@ def apply_booking_doc_changes(docs: DataFrame, changes: DataFrame, now: dt.datet
 
     keyed = docs.withColumn("_node", booking_node(F.col("_id")))
     inside = keyed.join(fam, keyed["_node"] == fam["node"]).drop("_node", "node")
-    outside = keyed.join(fam, keyed["_node"] == fam["node"], "left_anti").drop("_node")
     reqs = requests.join(fam, requests["home"] == fam["node"]).drop("home", "node")
     rows = as_rows(inside, F.col("family"), "doc", docs.columns).unionByName(
         as_rows(reqs, F.col("family"), "change", changes.columns))
     new_docs, outcomes = replay(rows, _booking_step(now_text(now)), DOCUMENT_SCHEMAS["bookings"])
     return (
-        new_docs.unionByName(outside),
+        TablePatch(new_docs, [inside.select("_id").distinct()]),
         outcomes.select("seq", "entity", "op", F.col("key").alias("book_ref"), "outcome", "version"),
     )

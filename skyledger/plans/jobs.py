@@ -29,6 +29,7 @@ from skyledger.operators import (
     search,
     trends,
 )
+from skyledger.operators.patches import TablePatch
 from skyledger.plans.listings import LISTINGS
 from skyledger.plans.tables import CleanTables, StoredTables
 from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS, DOCUMENT_SCHEMAS
@@ -690,19 +691,15 @@ def _write_id_mark(ids: DataFrame, path: str) -> str:
     return path
 
 
-def _next_id_mark(mark: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The largest flight id ever given, after this batch's inserts."""
-    given = outcomes.where((F.col("op") == "insert") & (F.col("outcome") == "applied")).select(
-        F.col("flight_id").alias("last_id"))
-    return mark.unionByName(given).agg(F.max("last_id").alias("last_id"))
+def _next_id_mark(outcomes: DataFrame) -> TablePatch:
+    """Adds the largest flight id that this batch's inserts got; the largest of all rows counts."""
+    return TablePatch(outcomes.where((F.col("op") == "insert") & (F.col("outcome") == "applied")).agg(
+        F.max("flight_id").alias("last_id")))
 
 
 def _apply_flights(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame):
-    f, legs, passes, outcomes = changes.apply_flight_changes(
-        state["flights"], state["ticket_flights"], state["boarding_passes"], batch, state["id_mark"]
-    )
-    return ({"flights": f, "ticket_flights": legs, "boarding_passes": passes,
-             "id_mark": _next_id_mark(state["id_mark"], outcomes)}, outcomes)
+    patches, outcomes = changes.flight_patches(state["flights"], batch, state["id_mark"])
+    return patches | {"id_mark": _next_id_mark(outcomes)}, outcomes
 
 
 def flight_change_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -715,7 +712,8 @@ def flight_change_stream(spark: SparkSession, folder: str, work_dir: str | None
                                         os.path.join(work, "initial", "id_mark"))
     schemas = {n: CLEAN_SCHEMAS[n] for n in names} | {"id_mark": ID_MARK_SCHEMA}
     feed, files = feed_files(spark, folder, "flight_changes")
-    stream = ChangeStream(spark, feed, CHANGE_SCHEMAS["flight_changes"], initial, schemas, _apply_flights, work, files)
+    stream = ChangeStream(spark, feed, CHANGE_SCHEMAS["flight_changes"], initial, schemas,
+                          changes.FLIGHT_REMOVALS, _apply_flights, work, files)
     stream.run()
     return stream.outcomes(FLIGHT_OUTCOME_SCHEMA).select("seq", "op", "flight_id", "outcome")
 
@@ -746,10 +744,7 @@ BOOKING_TABLES = ["bookings", "tickets", "ticket_flights", "boarding_passes"]
 
 def _apply_bookings(now: dt.datetime):
     def run(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame):
-        b, t, legs, passes, outcomes = booking_changes.apply_booking_changes(
-            state["bookings"], state["tickets"], state["ticket_flights"], state["boarding_passes"], batch, now
-        )
-        return {"bookings": b, "tickets": t, "ticket_flights": legs, "boarding_passes": passes}, outcomes
+        return booking_changes.booking_patches(*[state[name] for name in BOOKING_TABLES], batch, now)
     return run
 
 
@@ -763,7 +758,8 @@ def booking_change_stream(spark: SparkSession, folder: str, work_dir: str | None
     initial = _write_initial(_t(spark, folder), BOOKING_TABLES, work)
     feed, files = feed_files(spark, folder, "booking_changes")
     stream = ChangeStream(spark, feed, CHANGE_SCHEMAS["booking_changes"], initial,
-                          {n: CLEAN_SCHEMAS[n] for n in BOOKING_TABLES}, _apply_bookings(now), work, files)
+                          {n: CLEAN_SCHEMAS[n] for n in BOOKING_TABLES}, booking_changes.BOOKING_REMOVALS,
+                          _apply_bookings(now), work, files)
     stream.run()
     return stream.outcomes(BOOKING_OUTCOME_SCHEMA).select("seq", "entity", "op", "outcome")
 
@@ -785,8 +781,8 @@ DOC_FLEET_OUTCOME_SCHEMA = T.StructType([
 
 
 def _apply_flight_docs(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame):
-    docs, outcomes = doc_changes.apply_flight_doc_changes(state["flights"], batch, state["id_mark"])
-    return {"flights": docs, "id_mark": _next_id_mark(state["id_mark"], outcomes)}, outcomes
+    patch, outcomes = doc_changes.flight_doc_patch(state["flights"], batch, state["id_mark"])
+    return {"flights": patch, "id_mark": _next_id_mark(outcomes)}, outcomes
 
 
 def doc_flight_change_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -798,7 +794,8 @@ def doc_flight_change_stream(spark: SparkSession, folder: str, work_dir: str | N
     initial["id_mark"] = _write_id_mark(docs.select(F.col("_id").alias("id")), os.path.join(work, "initial", "id_mark"))
     feed, files = feed_files(spark, folder, "flight_changes")
     stream = ChangeStream(spark, feed, CHANGE_SCHEMAS["flight_changes"], initial,
-                          {"flights": DOCUMENT_SCHEMAS["flights"], "id_mark": ID_MARK_SCHEMA}, _apply_flight_docs,
+                          {"flights": DOCUMENT_SCHEMAS["flights"], "id_mark": ID_MARK_SCHEMA},
+                          {"flights": doc_changes.DOC_REMOVALS}, _apply_flight_docs,
                           work, files)
     stream.run()
     return stream.outcomes(DOC_FLIGHT_OUTCOME_SCHEMA).select("seq", "op", "flight_id", "outcome", "version")
@@ -806,8 +803,8 @@ def doc_flight_change_stream(spark: SparkSession, folder: str, work_dir: str | N
 
 def _apply_booking_docs(now: dt.datetime):
     def run(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame):
-        docs, outcomes = doc_changes.apply_booking_doc_changes(state["bookings"], batch, now)
-        return {"bookings": docs}, outcomes
+        patch, outcomes = doc_changes.booking_doc_patch(state["bookings"], batch, now)
+        return {"bookings": patch}, outcomes
     return run
 
 
@@ -819,7 +816,8 @@ def doc_booking_change_stream(spark: SparkSession, folder: str, work_dir: str |
     write_documents(_t(spark, folder).booking_docs, initial["bookings"])
     feed, files = feed_files(spark, folder, "booking_changes")
     stream = ChangeStream(spark, feed, CHANGE_SCHEMAS["booking_changes"], initial,
-                          {"bookings": DOCUMENT_SCHEMAS["bookings"]}, _apply_booking_docs(now), work, files)
+                          {"bookings": DOCUMENT_SCHEMAS["bookings"]}, {"bookings": doc_changes.DOC_REMOVALS},
+                          _apply_booking_docs(now), work, files)
     stream.run()
     return stream.outcomes(DOC_BOOKING_OUTCOME_SCHEMA).select("seq", "entity", "op", "book_ref", "outcome", "version")
 

@@ -15,6 +15,12 @@ from pyspark.sql import types as T
 from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS, DOCUMENT_SCHEMAS, RAW_SCHEMAS
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever store Spark finds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def feed_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     """Folder and file pattern of feed ``name``: one Parquet file, or a folder of part files.
 

@@ -1,11 +1,13 @@
 """Applying a change feed as a stream, one micro-batch at a time.
 
-The feed is read with Structured Streaming and a declared schema. Each micro-batch
-starts from the tables written by the previous batch, applies a change operator, and
-writes the new tables and the batch's outcomes under folders named by the batch id.
-Replaying a batch after a failure rewrites exactly its own folders, and the streaming
-checkpoint records which batches are done, so a restart neither skips nor repeats a
-change. A marker in a batch's folder tells readers that its tables are complete.
+The feed is read with Structured Streaming and a declared schema. A micro-batch writes only what
+it changed: the rows that come and the keys whose rows go, under a folder named by the batch id.
+Readers merge these change files with the base tables, and every few batches the merge is written
+as a new base, so neither writing a batch nor reading the tables grows with the age of the stream.
+
+Replaying a batch after a failure rewrites exactly its own folder, and the streaming checkpoint
+records which batches are done, so a restart neither skips nor repeats a change. A marker in a
+batch's folder tells that its files are complete and on which base they build.
 """
 
 from __future__ import annotations
@@ -13,13 +15,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from skyledger.sources.tables import write_table
+from skyledger.operators.patches import TablePatch, merge_patches
+from skyledger.sources.tables import path_exists, write_table
 
-ApplyFn = Callable[[SparkSession, dict[str, DataFrame], DataFrame], tuple[dict[str, DataFrame], DataFrame]]
+ApplyFn = Callable[[SparkSession, dict[str, DataFrame], DataFrame], tuple[dict[str, TablePatch], DataFrame]]
 
 COMMIT_MARKER = "_BATCH_COMMITTED"
 
@@ -36,48 +38,75 @@ class ChangeStream:
     """Runs ``apply`` over the micro-batches of a change feed.
 
     The feed is every file in ``feed_dir`` matching ``file_glob``, taken oldest first.
-    ``initial`` maps each state table to the folder holding its starting rows;
-    ``schemas`` gives each state table's schema for reading it back.
+    ``initial`` maps each state table to the folder holding its starting rows, ``schemas`` to its
+    schema, and ``removals`` to the kinds of keys by which batches remove its rows. ``apply``
+    returns a patch for each state table and the outcomes of the batch. A new base is written
+    every ``compact_every`` batches.
     """
 
     def __init__(self, spark: SparkSession, feed_dir: str, feed_schema: T.StructType,
-                 initial: dict[str, str], schemas: dict[str, T.StructType], apply: ApplyFn, work_dir: str,
-                 file_glob: str = "*.parquet", state_format: str = "parquet"):
+                 initial: dict[str, str], schemas: dict[str, T.StructType], removals: dict[str, list[list[str]]],
+                 apply: ApplyFn, work_dir: str, file_glob: str = "*.parquet", state_format: str = "parquet",
+                 compact_every: int = 10):
         self.spark = spark
         self.feed_dir = feed_dir
         self.file_glob = file_glob
         self.feed_schema = feed_schema
         self.initial = initial
         self.schemas = schemas
+        self.removals = removals
         self.apply = apply
         self.work_dir = work_dir
         self.state_format = state_format
+        self.compact_every = compact_every
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).format(self.state_format).load(path)
+
+    def _base_of(self, batch_id: int) -> int:
+        """The batch whose base the tables after ``batch_id`` build on; -1 stands for the initial tables."""
+        if batch_id < 0:
+            return -1
+        marker = os.path.join(state_dir(self.work_dir, batch_id), COMMIT_MARKER)
+        return self.spark.read.schema("batch_id long, base long").parquet(marker).first().base
+
+    def _patch(self, name: str, batch_id: int) -> TablePatch:
+        folder, schema = os.path.join(state_dir(self.work_dir, batch_id), name), self.schemas[name]
+        return TablePatch(
+            self._read(os.path.join(folder, "added"), schema),
+            [self._read(os.path.join(folder, "removed_" + "_".join(key)), T.StructType([schema[k] for k in key]))
+             for key in self.removals.get(name, [])])
+
+    def _merged(self, name: str, base: int, batch_id: int) -> DataFrame:
+        start = self.initial[name] if base < 0 else os.path.join(state_dir(self.work_dir, base), name, "base")
+        return merge_patches(self._read(start, self.schemas[name]),
+                             [self._patch(name, b) for b in range(base + 1, batch_id + 1)])
 
-    def _state_paths(self, batch_id: int) -> dict[str, str]:
-        if batch_id <= 0:
-            return self.initial
-        prev = state_dir(self.work_dir, batch_id - 1)
-        return {name: os.path.join(prev, name) for name in self.initial}
+    def latest_state(self, name: str, batch_id: int) -> DataFrame:
+        """Table ``name`` as it was after batch ``batch_id`` (-1: before all)."""
+        return self._merged(name, self._base_of(batch_id), batch_id)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        paths = self._state_paths(batch_id)
-        state = {
-            name: spark.read.schema(self.schemas[name]).format(self.state_format).load(path)
-            for name, path in paths.items()
-        }
+        base = self._base_of(batch_id - 1)
+        target = state_dir(self.work_dir, batch_id)
         batch = batch.persist()
         try:
-            new_state, outcomes = self.apply(spark, state, batch)
-            target = state_dir(self.work_dir, batch_id)
-            for name, df in new_state.items():
-                write_table(df, os.path.join(target, name), self.state_format)
+            patches, outcomes = self.apply(
+                self.spark, {name: self._merged(name, base, batch_id - 1) for name in self.initial}, batch)
+            for name, patch in patches.items():
+                added = self.spark.createDataFrame([], self.schemas[name]) if patch.added is None else patch.added
+                write_table(added, os.path.join(target, name, "added"), self.state_format)
+                for key, keys in zip(self.removals.get(name, []), patch.removed, strict=True):
+                    write_table(keys.select(*key), os.path.join(target, name, "removed_" + "_".join(key)), self.state_format)
             write_table(outcomes, os.path.join(outcomes_dir(self.work_dir), f"batch_id={batch_id}"))
-            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
-                os.path.join(target, COMMIT_MARKER)
-            )
         finally:
             batch.unpersist()
+        if batch_id - base >= self.compact_every:
+            for name in self.initial:
+                write_table(self._merged(name, base, batch_id), os.path.join(target, name, "base"), self.state_format)
+            base = batch_id
+        write_table(self.spark.createDataFrame([(batch_id, base)], "batch_id long, base long"),
+                    os.path.join(target, COMMIT_MARKER))
 
     def run(self, available_now: bool = True, every: str = "5 seconds", max_files_per_trigger: int | None = None):
         """Start the stream; with ``available_now`` it processes what is there and stops."""
@@ -99,12 +128,6 @@ class ChangeStream:
 
     def outcomes(self, schema: T.StructType) -> DataFrame:
         """All outcome rows written so far (none when no batch has run yet)."""
-        try:
-            return self.spark.read.schema(schema).parquet(outcomes_dir(self.work_dir))
-        except AnalysisException:
+        if not path_exists(self.spark, os.path.join(state_dir(self.work_dir, 0), COMMIT_MARKER)):
             return self.spark.createDataFrame([], schema)
-
-    def latest_state(self, name: str, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name]).format(self.state_format).load(
-            os.path.join(state_dir(self.work_dir, batch_id), name)
-        )
+        return self.spark.read.schema(schema).parquet(outcomes_dir(self.work_dir))

@@ -15,7 +15,12 @@ from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS
 from skyledger.streaming.change_stream import ChangeStream, state_dir
 
 
-def test_stream_survives_restart(spark, small_dir, tmp_path):
+def stored_bytes(folder: str) -> int:
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet"))
+
+
+@pytest.mark.parametrize("compact_every", [2, 10])
+def test_stream_survives_restart(spark, small_dir, tmp_path, compact_every):
     t = CleanTables(spark, small_dir)
     feed = t.changes("flight_changes")
     landing = str(tmp_path / "landing")
@@ -32,7 +37,7 @@ def test_stream_survives_restart(spark, small_dir, tmp_path):
 
     def stream():
         return ChangeStream(spark, landing, CHANGE_SCHEMAS["flight_changes"], initial, schemas,
-                            jobs._apply_flights, work)
+                            changes.FLIGHT_REMOVALS, jobs._apply_flights, work, compact_every=compact_every)
 
     for i in (0, 1):
         parts[i].coalesce(1).write.parquet(os.path.join(landing, f"tmp{i}"))
@@ -53,8 +58,13 @@ def test_stream_survives_restart(spark, small_dir, tmp_path):
     assert streamed.count() == feed.count()
     f, legs, passes, whole = changes.apply_flight_changes(t.flights, t.legs, t.passes, feed)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, whole.collect()))
-    final = s.latest_state("flights", 2)
-    assert sorted(map(tuple, final.collect()), key=repr) == sorted(map(tuple, f.collect()), key=repr)
+    for name, want in (("flights", f), ("ticket_flights", legs), ("boarding_passes", passes)):
+        final = s.latest_state(name, 2)
+        assert sorted(map(tuple, final.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    # Only every second batch writes whole tables here, and none within ten batches.
+    whole = [os.path.isdir(os.path.join(state_dir(work, b), "flights", "base")) for b in range(3)]
+    assert whole == [False, compact_every == 2, False]
+    assert stored_bytes(os.path.join(state_dir(work, 2), "ticket_flights")) < 0.2 * stored_bytes(initial["ticket_flights"])
 
 
 def test_stream_with_no_feed_files_reports_nothing(spark, small_dir, tmp_path):
@@ -67,7 +77,8 @@ def test_stream_with_no_feed_files_reports_nothing(spark, small_dir, tmp_path):
     initial["id_mark"] = jobs._write_id_mark(t.flights.select(F.col("flight_id").alias("id")),
                                              os.path.join(work, "initial", "id_mark"))
     schemas = {n: CLEAN_SCHEMAS[n] for n in names} | {"id_mark": jobs.ID_MARK_SCHEMA}
-    s = ChangeStream(spark, landing, CHANGE_SCHEMAS["flight_changes"], initial, schemas, jobs._apply_flights, work)
+    s = ChangeStream(spark, landing, CHANGE_SCHEMAS["flight_changes"], initial, schemas,
+                     changes.FLIGHT_REMOVALS, jobs._apply_flights, work)
     s.run()
     assert s.outcomes(jobs.FLIGHT_OUTCOME_SCHEMA).count() == 0
 
