@@ -3,7 +3,8 @@
 Each answers the same question as its table twin in ``reports`` but reads the embedded
 copies (route, model, city), which may be stale after changes, and keeps the document
 model's own rules: case-sensitive status tests, capped occupancy, zero for all-NULL
-sums, unknown aircraft and airports kept.
+sums, unknown aircraft and airports kept. ``legs`` and ``passes`` are the rows embedded in the
+booking documents, as ``documents.flatten_legs`` and ``flatten_boarding_passes`` give them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exprs import delay_seconds, mean_minutes, round_half_away
 from skyledger.operators import reports
-from skyledger.operators.documents import DOCUMENTS_CTE, document_routes, flatten_boarding_passes, flatten_legs
+from skyledger.operators.documents import DOCUMENTS_CTE, document_routes
 from skyledger.operators.reports import mean_minutes_sql
 
 
@@ -37,8 +38,7 @@ def doc_busiest_routes(flight_docs: DataFrame, n: int = 10) -> DataFrame:
     return reports.busiest_routes(document_routes(flight_docs), n)
 
 
-def doc_route_occupancy(flight_docs: DataFrame, aircraft_docs: DataFrame, booking_docs: DataFrame,
-                        n: int = 10) -> DataFrame:
+def doc_route_occupancy(flight_docs: DataFrame, aircraft_docs: DataFrame, passes: DataFrame, n: int = 10) -> DataFrame:
     """Flown passengers per seat, each flight capped at 100 percent, averaged per route (2 dp)."""
     usable = flight_docs.where(
         F.col("departure.airport_code").isNotNull() & (F.col("departure.airport_code") != "")
@@ -52,7 +52,7 @@ def doc_route_occupancy(flight_docs: DataFrame, aircraft_docs: DataFrame, bookin
     capacity = aircraft_docs.select(F.col("_id").alias("aircraft_code"), F.size("seats").alias("capacity")).where(
         F.col("capacity") > 0
     )
-    flown = flatten_boarding_passes(booking_docs).groupBy("flight_id").agg(F.count(F.lit(1)).alias("flown"))
+    flown = passes.groupBy("flight_id").agg(F.count(F.lit(1)).alias("flown"))
     per_flight = usable.join(flown, "flight_id").join(capacity, "aircraft_code").withColumn(
         "pct", F.least(F.col("flown") * F.lit(100.0) / F.col("capacity"), F.lit(100.0))
     )
@@ -64,8 +64,8 @@ def doc_route_occupancy(flight_docs: DataFrame, aircraft_docs: DataFrame, bookin
     )
 
 
-def _leg_route_counts(booking_docs: DataFrame) -> DataFrame:
-    per_route = flatten_legs(booking_docs).groupBy("route").agg(F.count(F.lit(1)).alias("total_tickets_sold"))
+def _leg_route_counts(legs: DataFrame) -> DataFrame:
+    per_route = legs.groupBy("route").agg(F.count(F.lit(1)).alias("total_tickets_sold"))
     # The grand total is a window over the per-route rows (one per route), so the
     # collection is scanned once.
     grand = F.sum("total_tickets_sold").over(Window.partitionBy())
@@ -78,58 +78,58 @@ def _leg_route_counts(booking_docs: DataFrame) -> DataFrame:
     )
 
 
-def doc_top_market_share(booking_docs: DataFrame, n: int = 10) -> DataFrame:
+def doc_top_market_share(legs: DataFrame, n: int = 10) -> DataFrame:
     """Each embedded leg's own route against all embedded legs."""
     return (
-        _leg_route_counts(booking_docs)
+        _leg_route_counts(legs)
         .orderBy(F.col("market_share_percent").desc(), F.col("route").asc_nulls_first())
         .limit(n)
     )
 
 
-def doc_bottom_market_share(booking_docs: DataFrame, n: int = 10) -> DataFrame:
+def doc_bottom_market_share(legs: DataFrame, n: int = 10) -> DataFrame:
     """Smallest shares of embedded legs, without the count column."""
     return (
-        _leg_route_counts(booking_docs)
+        _leg_route_counts(legs)
         .orderBy(F.col("market_share_percent").asc(), F.col("route").asc_nulls_first())
         .limit(n)
         .select("route", "market_share_percent")
     )
 
 
-def _leg_revenue(booking_docs: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return flatten_legs(booking_docs).groupBy(*keys).agg(
+def _leg_revenue(legs: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return legs.groupBy(*keys).agg(
         F.coalesce(F.sum("amount"), F.lit(0).cast("bigint")).alias(name)
     )
 
 
-def doc_revenue_by_class(booking_docs: DataFrame) -> DataFrame:
+def doc_revenue_by_class(legs: DataFrame) -> DataFrame:
     """Revenue per fare class over embedded legs; an all-NULL class sums to 0."""
-    return _leg_revenue(booking_docs, ["fare_conditions"], "total_revenue_by_class")
+    return _leg_revenue(legs, ["fare_conditions"], "total_revenue_by_class")
 
 
-def doc_top_revenue_routes(booking_docs: DataFrame, n: int = 3) -> DataFrame:
+def doc_top_revenue_routes(legs: DataFrame, n: int = 3) -> DataFrame:
     """Routes earning the most, by each embedded leg's own route."""
     return (
-        _leg_revenue(booking_docs, ["route"], "total_revenue")
+        _leg_revenue(legs, ["route"], "total_revenue")
         .orderBy(F.col("total_revenue").desc(), F.col("route").asc_nulls_first())
         .limit(n)
     )
 
 
-def doc_bottom_revenue_routes(booking_docs: DataFrame, n: int = 3) -> DataFrame:
+def doc_bottom_revenue_routes(legs: DataFrame, n: int = 3) -> DataFrame:
     """Routes earning the least, zero and negative totals kept."""
     return (
-        _leg_revenue(booking_docs, ["route"], "total_revenue")
+        _leg_revenue(legs, ["route"], "total_revenue")
         .orderBy(F.col("total_revenue").asc(), F.col("route").asc_nulls_first())
         .limit(n)
     )
 
 
-def doc_revenue_by_route_class(booking_docs: DataFrame, n: int = 20) -> DataFrame:
+def doc_revenue_by_route_class(legs: DataFrame, n: int = 20) -> DataFrame:
     """Largest (embedded route, fare class) revenue pairs."""
     return (
-        _leg_revenue(booking_docs, ["route", "fare_conditions"], "total_revenue_by_class")
+        _leg_revenue(legs, ["route", "fare_conditions"], "total_revenue_by_class")
         .orderBy(
             F.col("total_revenue_by_class").desc(),
             F.col("route").asc_nulls_first(),

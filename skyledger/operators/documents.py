@@ -147,6 +147,55 @@ def nest_bookings(
     )
 
 
+# --- Embedded rows straight from the tables ------------------------------------------------
+#
+# What flattening the built booking documents would give, without building them: reports and
+# searches that only need the embedded rows join the tables and gather nothing.
+
+def booked_tickets(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Tickets that booking documents embed, as ``flatten_tickets`` gives them, with version."""
+    flown = legs.join(flights.select("flight_id"), "flight_id", "left_semi").select("ticket_no")
+    return (
+        tickets.join(flown, "ticket_no", "left_semi").groupBy("book_ref", "ticket_no").agg(F.min("passenger_id").alias("passenger_id"))
+        .join(bookings.select("book_ref"), "book_ref")
+        .select("ticket_no", "book_ref", "passenger_id", F.lit(1).cast("bigint").alias("version"))
+    )
+
+
+def booked_legs(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, routes: DataFrame, passes: DataFrame) -> DataFrame:
+    """Legs that booking documents embed, as ``flatten_legs`` gives them, with book_ref and version.
+
+    A leg with several boarding passes is embedded once for each; there are few such legs, so
+    passes are counted first.
+    """
+    repeated = passes.groupBy("ticket_no", "flight_id").agg(F.count("*").alias("_copies")).where("_copies > 1")
+    return (
+        legs.join(routes.select("flight_id", "route"), "flight_id")
+        .join(repeated, ["ticket_no", "flight_id"], "left")
+        .join(tickets.select("ticket_no", "book_ref").join(bookings.select("book_ref"), "book_ref"), "ticket_no")
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("_copies", F.lit(1)).cast("int"))))
+        .select("ticket_no", "flight_id", "fare_conditions", "amount", "route", "book_ref", F.lit(1).cast("bigint").alias("version"))
+    )
+
+
+def booked_passes(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, flights: DataFrame, passes: DataFrame) -> DataFrame:
+    """Boarding passes that booking documents embed, as ``flatten_boarding_passes`` gives them."""
+    return (
+        passes.where("boarding_no != 0")
+        .join(legs.select("ticket_no", "flight_id"), ["ticket_no", "flight_id"])
+        .join(flights.select("flight_id"), "flight_id")
+        .join(tickets.select("ticket_no", "book_ref").join(bookings.select("book_ref"), "book_ref"), "ticket_no")
+        .select("ticket_no", "flight_id", "boarding_no", "seat_no")
+    )
+
+
+def booked_bookings(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Booking documents without their tickets: _id, book_date, total_amount, version."""
+    flown = legs.join(flights.select("flight_id"), "flight_id", "left_semi").select("ticket_no")
+    return bookings.join(tickets.join(flown, "ticket_no", "left_semi"), "book_ref", "left_semi").select(
+        F.col("book_ref").alias("_id"), "book_date", "total_amount", F.lit(1).cast("bigint").alias("version"))
+
+
 def flatten_flights(docs: DataFrame) -> DataFrame:
     """Flight documents back to the flat flights layout plus version (1 when NULL)."""
     return docs.select(

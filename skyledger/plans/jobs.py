@@ -149,11 +149,11 @@ def flatten_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.flatten_tickets(_t(spark, folder).booking_docs)
+    return _t(spark, folder).doc_tickets
 
 
 def flatten_legs(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.flatten_legs(_t(spark, folder).booking_docs)
+    return _t(spark, folder).doc_legs
 
 
 def flatten_seats(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +161,7 @@ def flatten_seats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_boarding_passes(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.flatten_boarding_passes(_t(spark, folder).booking_docs)
+    return _t(spark, folder).doc_passes
 
 
 def validate_flight_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,31 +340,31 @@ def doc_busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def doc_route_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return doc_reports.doc_route_occupancy(t.flight_docs, t.aircraft_docs, t.booking_docs)
+    return doc_reports.doc_route_occupancy(t.flight_docs, t.aircraft_docs, t.doc_passes)
 
 
 def doc_top_market_share(spark: SparkSession, folder: str) -> DataFrame:
-    return doc_reports.doc_top_market_share(_t(spark, folder).booking_docs)
+    return doc_reports.doc_top_market_share(_t(spark, folder).doc_legs)
 
 
 def doc_bottom_market_share(spark: SparkSession, folder: str) -> DataFrame:
-    return doc_reports.doc_bottom_market_share(_t(spark, folder).booking_docs)
+    return doc_reports.doc_bottom_market_share(_t(spark, folder).doc_legs)
 
 
 def doc_revenue_by_class(spark: SparkSession, folder: str) -> DataFrame:
-    return doc_reports.doc_revenue_by_class(_t(spark, folder).booking_docs)
+    return doc_reports.doc_revenue_by_class(_t(spark, folder).doc_legs)
 
 
 def doc_top_revenue_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return doc_reports.doc_top_revenue_routes(_t(spark, folder).booking_docs)
+    return doc_reports.doc_top_revenue_routes(_t(spark, folder).doc_legs)
 
 
 def doc_bottom_revenue_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return doc_reports.doc_bottom_revenue_routes(_t(spark, folder).booking_docs)
+    return doc_reports.doc_bottom_revenue_routes(_t(spark, folder).doc_legs)
 
 
 def doc_revenue_by_route_class(spark: SparkSession, folder: str) -> DataFrame:
-    return doc_reports.doc_revenue_by_route_class(_t(spark, folder).booking_docs)
+    return doc_reports.doc_revenue_by_route_class(_t(spark, folder).doc_legs)
 
 
 def doc_aircraft_by_route(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,14 +431,13 @@ def _searches(t: CleanTables) -> dict[str, tuple[search.Search, int, int]]:
         "search_seats": (search.search_seats, t.seats),
         "search_boarding_passes": (search.search_boarding_passes, t.passes),
         "doc_search_flights": (search.doc_search_flights, flat_flights),
-        "doc_search_bookings": (search.doc_search_bookings, t.booking_docs),
+        "doc_search_bookings": (search.doc_search_bookings, t.doc_bookings),
         "doc_search_aircraft": (search.doc_search_aircraft, t.aircraft_docs),
         "doc_search_airports": (search.doc_search_airports, t.airport_docs),
-        "doc_search_tickets": (search.doc_search_tickets, documents.flatten_tickets(t.booking_docs)),
-        "doc_search_legs": (search.doc_search_legs, documents.flatten_legs(t.booking_docs)),
+        "doc_search_tickets": (search.doc_search_tickets, t.doc_tickets),
+        "doc_search_legs": (search.doc_search_legs, t.doc_legs),
         "doc_search_seats": (search.doc_search_seats, documents.flatten_seats(t.aircraft_docs)),
-        "doc_search_boarding_passes": (search.doc_search_boarding_passes,
-                                       documents.flatten_boarding_passes(t.booking_docs)),
+        "doc_search_boarding_passes": (search.doc_search_boarding_passes, t.doc_passes),
     }
     out = {}
     for name, (fn, df) in sources.items():
@@ -541,14 +540,15 @@ def lookup_booking_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Booking documents, flat with version, for every booking an update or delete request targets."""
     t = _t(spark, folder)
     keys = _targets(t.changes("booking_changes"), ["book_ref"], "booking")
-    return search.lookup_documents(t.booking_docs, keys, "book_ref", ["book_date", "total_amount"])
+    return search.lookup_documents(t.doc_bookings, keys, "book_ref", ["book_date", "total_amount"])
 
 
 def lookup_embedded_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Embedded legs, with booking and version, for every leg an update or delete request targets."""
     t = _t(spark, folder)
     keys = _targets(t.changes("booking_changes"), ["ticket_no", "flight_id"], "leg")
-    return search.lookup_embedded_legs(t.booking_docs, keys)
+    legs = t.booked_legs.select("ticket_no", "flight_id", "book_ref", "fare_conditions", "amount", "version")
+    return search.lookup_rows(legs, keys, ["ticket_no", "flight_id"])
 
 
 # --- Audits --------------------------------------------------------------------------------
@@ -618,19 +618,19 @@ REPORT_TWINS = [
     ("busiest_routes", lambda t: reports.busiest_routes(t.routes),
      lambda t: doc_reports.doc_busiest_routes(t.flight_docs)),
     ("route_occupancy", lambda t: reports.route_occupancy(t.routes, t.seats, t.passes),
-     lambda t: doc_reports.doc_route_occupancy(t.flight_docs, t.aircraft_docs, t.booking_docs)),
+     lambda t: doc_reports.doc_route_occupancy(t.flight_docs, t.aircraft_docs, t.doc_passes)),
     ("top_market_share", lambda t: reports.top_market_share(t.routes, t.legs),
-     lambda t: doc_reports.doc_top_market_share(t.booking_docs)),
+     lambda t: doc_reports.doc_top_market_share(t.doc_legs)),
     ("bottom_market_share", lambda t: reports.bottom_market_share(t.routes, t.legs),
-     lambda t: doc_reports.doc_bottom_market_share(t.booking_docs)),
+     lambda t: doc_reports.doc_bottom_market_share(t.doc_legs)),
     ("revenue_by_class", lambda t: reports.revenue_by_class(t.legs),
-     lambda t: doc_reports.doc_revenue_by_class(t.booking_docs)),
+     lambda t: doc_reports.doc_revenue_by_class(t.doc_legs)),
     ("top_revenue_routes", lambda t: reports.top_revenue_routes(t.routes, t.legs),
-     lambda t: doc_reports.doc_top_revenue_routes(t.booking_docs)),
+     lambda t: doc_reports.doc_top_revenue_routes(t.doc_legs)),
     ("bottom_revenue_routes", lambda t: reports.bottom_revenue_routes(t.routes, t.legs),
-     lambda t: doc_reports.doc_bottom_revenue_routes(t.booking_docs)),
+     lambda t: doc_reports.doc_bottom_revenue_routes(t.doc_legs)),
     ("revenue_by_route_class", lambda t: reports.revenue_by_route_class(t.routes, t.legs),
-     lambda t: doc_reports.doc_revenue_by_route_class(t.booking_docs)),
+     lambda t: doc_reports.doc_revenue_by_route_class(t.doc_legs)),
     ("aircraft_by_route", lambda t: reports.aircraft_by_route(t.routes, t.aircraft),
      lambda t: doc_reports.doc_aircraft_by_route(t.flight_docs)),
     ("top_destinations", lambda t: reports.top_destinations(t.flights, t.airports),

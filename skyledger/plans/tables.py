@@ -94,6 +94,27 @@ class CleanTables:
     def booking_docs(self) -> DataFrame:
         return documents.nest_bookings(self.bookings, self.tickets, self.legs, self.routes, self.passes)
 
+    # Rows embedded in the booking documents, from the tables where no documents are stored.
+    @cached_property
+    def doc_bookings(self) -> DataFrame:
+        return documents.booked_bookings(self.bookings, self.tickets, self.legs, self.flights)
+
+    @cached_property
+    def doc_tickets(self) -> DataFrame:
+        return documents.booked_tickets(self.bookings, self.tickets, self.legs, self.flights).drop("version")
+
+    @cached_property
+    def doc_legs(self) -> DataFrame:
+        return self.booked_legs.drop("book_ref", "version")
+
+    @cached_property
+    def booked_legs(self) -> DataFrame:
+        return documents.booked_legs(self.bookings, self.tickets, self.legs, self.routes, self.passes)
+
+    @cached_property
+    def doc_passes(self) -> DataFrame:
+        return documents.booked_passes(self.bookings, self.tickets, self.legs, self.flights, self.passes)
+
 
 class StoredTables(CleanTables):
     """Cleaned tables (and optionally collections) read back from folders written earlier.
@@ -115,5 +136,9 @@ class StoredTables(CleanTables):
                  for n in ("aircrafts", "airports", "flights", "bookings")}
             self.__dict__.update(
                 aircraft_docs=d["aircrafts"], airport_docs=d["airports"], flight_docs=d["flights"],
-                booking_docs=d["bookings"],
+                booking_docs=d["bookings"], doc_bookings=d["bookings"].drop("tickets"),
+                doc_tickets=documents.flatten_tickets(d["bookings"]),
+                booked_legs=documents.embedded_legs(d["bookings"]).select(
+                    "ticket_no", "leg.flight_id", "leg.fare_conditions", "leg.amount", "leg.route", "book_ref", "version"),
+                doc_passes=documents.flatten_boarding_passes(d["bookings"]),
             )

@@ -35,8 +35,8 @@ def report_frames(t):
         "revenue_by_route_class": reports.revenue_by_route_class(t.routes, t.legs),
         "aircraft_schedule": reports.aircraft_schedule(t.routes, t.aircraft),
         "cancellation_stats": reports.cancellation_stats(t.flights, t.aircraft),
-        "doc_route_occupancy": doc_reports.doc_route_occupancy(t.flight_docs, t.aircraft_docs, t.booking_docs),
-        "doc_top_market_share": doc_reports.doc_top_market_share(t.booking_docs),
+        "doc_route_occupancy": doc_reports.doc_route_occupancy(t.flight_docs, t.aircraft_docs, t.doc_passes),
+        "doc_top_market_share": doc_reports.doc_top_market_share(t.doc_legs),
         "key_metrics": dashboard.key_metrics(reports.flight_overview(t.flights), reports.average_delay(t.flights)),
     }
 

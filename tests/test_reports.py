@@ -87,7 +87,7 @@ def test_occupancy_capped_only_in_documents(spark):
                     tickets=tickets, ticket_flights=legs, boarding_passes=passes,
                     bookings=[("B0000001", ts(), "400.00")])
     assert as_rows(reports.route_occupancy(t.routes, t.seats, t.passes).collect()) == [("AAA -> BBB", 100.0)]
-    doc = doc_reports.doc_route_occupancy(t.flight_docs, t.aircraft_docs, t.booking_docs).collect()
+    doc = doc_reports.doc_route_occupancy(t.flight_docs, t.aircraft_docs, t.doc_passes).collect()
     assert as_rows(doc) == [("AAA -> BBB", 75.0)]
 
 
@@ -98,7 +98,7 @@ def test_market_share_counts_orphans_only_in_tables(spark):
     t = FrameTables(spark, aircrafts_data=AIRCRAFT, airports_data=AIRPORTS, flights=flights, tickets=tickets,
                     ticket_flights=legs, bookings=[("B0000001", ts(), "40.00")])
     assert as_rows(reports.top_market_share(t.routes, t.legs).collect()) == [("AAA -> BBB", 3, 75.0)]
-    assert as_rows(doc_reports.doc_top_market_share(t.booking_docs).collect()) == [("AAA -> BBB", 3, 100.0)]
+    assert as_rows(doc_reports.doc_top_market_share(t.doc_legs).collect()) == [("AAA -> BBB", 3, 100.0)]
     tables = {n: t.by_name(n) for n in RAW_SCHEMAS}
     orphans = {(r.table_name, r.check): r.violations for r in checks.check_foreign_keys(tables).collect()}
     assert orphans[("ticket_flights", "orphan_flight_id")] == 1
@@ -111,7 +111,7 @@ def test_zero_revenue_route_only_in_documents(spark):
     t = FrameTables(spark, aircrafts_data=AIRCRAFT, airports_data=AIRPORTS, flights=flights, tickets=tickets,
                     ticket_flights=legs, bookings=[("B0000001", ts(), "50.00")])
     assert as_rows(reports.bottom_revenue_routes(t.routes, t.legs).collect()) == [("BBB -> AAA", 50)]
-    doc = as_rows(doc_reports.doc_bottom_revenue_routes(t.booking_docs).collect())
+    doc = as_rows(doc_reports.doc_bottom_revenue_routes(t.doc_legs).collect())
     assert doc == [("AAA -> BBB", 0), ("BBB -> AAA", 50)]
 
 
