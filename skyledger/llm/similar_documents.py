@@ -9,6 +9,9 @@ pair shares at least T of a document's shingles, so:
    be on one; its long lists are never merged.
 3. A candidate's overlap is completed by binary search of the shingles in its sorted set.
 
+Shingles are compared by hashes. That could mislead only where a set has very few of them, so
+texts of up to 32 shingles are compared by their words as well.
+
 Exact copies are joined through one document. A group of near copies is tested against the
 first document of each list, which costs a pair per member, and only documents that are
 still apart are then tested against each other.
@@ -16,21 +19,23 @@ still apart are then tested against each other.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from skyledger.functions.components import connected_components
-from skyledger.llm.common import HASH_BITS, read_table, shingles, slices, whole_groups
+from skyledger.llm.common import HASH_BITS, SHINGLE_WORDS, read_table, shingles, slices, whole_groups
 from skyledger.session import new_work_dir, ship_package
 
 PERCENT = 80
 BUCKET_BYTES = 8 << 20
 MOST_BUCKETS = 1 << 16
+FEW_SHINGLES = 32
 _LISTS = "doc_ids binary, sizes binary, counts binary, codes binary"
 
 
@@ -125,21 +130,49 @@ def shared_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return back.mapInPandas(sets, "doc_id long, n long, short long, codes binary")
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def _worded(texts: pd.Series) -> pd.Series:
+    """Digests of the distinct shingles of each text, taken from their words."""
+    out = []
+    for text in texts:
+        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+        runs = {b" ".join(words[i:i + SHINGLE_WORDS]) for i in range(max(len(words) - SHINGLE_WORDS, 0) + 1)}
+        out.append([hashlib.md5(run).hexdigest() for run in runs if run])
+    return pd.Series(out)
+
+
+def _with_words(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``sets`` with ``words``, the digests of small sets (NULL for others), and ``set``, which only equal sets share."""
+    few = sets.where(F.col("n") <= FEW_SHINGLES).select("doc_id")
+    worded = (
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(few, "doc_id")
+        .select("doc_id", _worded("text").alias("words"))
+        .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("words")).checkpoint()
+    )
+    both = F.concat("codes", F.coalesce(F.array_join("words", ""), F.lit("")).cast("binary"))
+    return sets.join(worded, "doc_id", "left").withColumn("set", F.sha2(both, 256))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets are similar enough."""
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
-            for i, (n, m, x, y) in enumerate(zip(batch["n_a"], batch["n_b"], batch["codes_a"], batch["codes_b"], strict=True)):
+            columns = (batch[f"{c}_{k}"] for c in ("n", "codes", "words") for k in "ab")
+            for i, (n, m, x, y, own, other) in enumerate(zip(*columns, strict=True)):
+                if own is not None and other is not None:
+                    own, other = set(own), set(other)
+                    keep[i] = 100 * len(own & other) >= percent * len(own | other)
+                    continue
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 x, y = (x, y) if len(x) < len(y) else (y, x)
                 both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep[i] = 100 * both >= percent * (n + m - both)
             yield batch.loc[keep, ["a", "b"]]
 
-    side = lambda k: sets.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("codes").alias(f"codes_{k}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "n_a", "n_b", "codes_a", "codes_b").mapInPandas(probe, "a long, b long")
+    side = lambda k: sets.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("codes").alias(f"codes_{k}"), F.col("words").alias(f"words_{k}"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(probe, "a long, b long")
 
 
 def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -152,11 +185,10 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     ship_package(spark)
     folder = new_work_dir(spark, "similar-documents")
     shared_sets(docs, percent).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    same = sets.select("doc_id", "n", F.sha2("codes", 256).alias("set"), (F.octet_length("codes") == 8 * F.col("n")).alias("whole"))
+    sets = _with_words(spark.read.parquet(f"{folder}/sets"), docs)
+    same = sets.select("doc_id", "n", "set", (F.octet_length("codes") == 8 * F.col("n")).alias("whole"))
     same = same.where("whole").groupBy("n", "set").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    marked = sets.withColumn("set", F.sha2("codes", 256)).select("doc_id", "n", "set")
-    copies = marked.join(same, ["n", "set"]).where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).checkpoint()
+    copies = sets.select("doc_id", "n", "set").join(same, ["n", "set"]).where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).checkpoint()
 
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,7 +200,7 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 "rest": np.repeat(held, short) - place, "alone": np.repeat(batch["n"] - held, short),
             })
 
-    singles = sets.mapInPandas(rare, "code long, doc_id long, n long, rest long, alone long").join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    singles = sets.select("doc_id", "n", "short", "codes").mapInPandas(rare, "code long, doc_id long, n long, rest long, alone long").join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
     singles.write.parquet(f"{folder}/short-lists")
     lists = spark.read.parquet(f"{folder}/short-lists")
 
