@@ -32,9 +32,10 @@ def _codes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(text.lower(), np.uint8)
     start, end = word_spans(raw)
     plain = (raw >= 128) | ((raw >= 48) & (raw <= 57)) | ((raw >= 97) & (raw <= 122))
-    for _ in range(3):  # up to three marks on either side
-        end = end - (~plain[end - 1] & (end - start > 1))
-        start = start + (~plain[np.minimum(start, len(raw) - 1)] & (end - start > 1))
+    at = np.flatnonzero(plain)
+    low, high = np.searchsorted(at, start), np.searchsorted(at, end) - 1
+    worded = high >= low  # a word of marks alone stays as it is
+    start[worded], end[worded] = at[low[worded]], at[high[worded]] + 1
     return start, span_hashes(raw, start, end)
 
 
@@ -43,6 +44,11 @@ def _triples(codes: np.ndarray) -> np.ndarray:
     return mix(codes[:-2] * np.uint64(3) + mix(codes[1:-1]) * np.uint64(5) + mix(mix(codes[2:])) * np.uint64(7)) if len(codes) > 2 else codes[:0]
 
 
+def _holds(codes: np.ndarray, words: np.ndarray) -> bool:
+    """Whether ``words`` stand in ``codes`` one after the other."""
+    return len(codes) >= len(words) and bool((np.lib.stride_tricks.sliding_window_view(codes, len(words)) == words).all(axis=1).any())
+
+
 class ItemIndex:
     """BM25 weights of test items, as shares of each item's own score, with block maxima."""
 
@@ -105,7 +111,10 @@ class ItemIndex:
             for j in np.flatnonzero(scores >= least).tolist():
                 item = block * BLOCK_ITEMS + j
                 runs = _triples(codes[low:high]) if runs is None else runs
-                asks, answers = (float(np.isin(x[item], runs).mean()) if len(x[item]) else 1.0 for x in (self.question, self.answer))
+                if len(self.question[item]) and len(self.answer[item]):
+                    asks, answers = (float(np.isin(x[item], runs).mean()) for x in (self.question, self.answer))
+                else:  # too short for both: the words must stand there in their order
+                    asks = answers = float(_holds(codes[low:high], self.words[item]))
                 if min(asks, answers) >= overlap:
                     seen[text, item] = max(seen.get((text, item), (0.0, 0.0, 0.0)), (float(scores[j]), asks, answers))
         for (text, item), facts in seen.items():
@@ -117,8 +126,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, overlap: f
 
     ``score`` is the BM25 score of the best passage as a share of the item's score for its own
     text. The index is built for a few hundred items at a time, so that what is sent to the
-    executors stays small; the documents are read once for each such part. NULL and empty
-    texts leak nothing.
+    executors stays small; the documents are read once for each such part. Items of up to three
+    words must be repeated word for word. NULL and empty texts leak nothing; a document without
+    an id is reported with a NULL one.
     """
     spark = docs.sparkSession
     ship_package(spark)
