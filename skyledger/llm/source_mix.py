@@ -50,6 +50,8 @@ def _copies(bins: list[tuple[int, int, int]], target: float, size: int) -> list[
         debt += share * sum(classes[kind])
         below, taken = 0, 0
         for place, words in enumerate(classes[kind]):
+            if not words:  # nobody there, or empty texts, which no target needs again
+                continue
             if abs(taken + words - debt) <= abs(taken - debt):
                 below, taken = place + 1, taken + words
             else:
@@ -66,21 +68,25 @@ def plan_mix(docs: DataFrame, weights: dict | None = None, share: float = 1.5, e
     ``weights`` gives each source's weight; without it the sources weigh 3, 1, 2 and again, by
     name in code-point order, NULL last. Only totals by source, size class and hash bin come
     to the driver, never documents. The same rows and seed give the same mix; documents with
-    equal id and source share their luck.
+    equal id and source share their luck. Columns of ``docs`` named like the new ones are replaced.
     """
+    docs = docs.drop("size", "source_size", "target", "copies", "taken")
     place = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("source")), F.lit(BINS)).cast("int")
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
     kind = F.length(F.bin("size"))
     sized = docs.withColumns({"size": size, "_bin": place}).withColumn("_class", kind)
     found = sized.groupBy("source", "_class", "_bin").agg(F.sum("size").alias("words")).collect()
-    sources = sorted({r["source"] for r in found}, key=lambda s: (s is None, s or ""))
-    sizes = {s: sum(r["words"] for r in found if r["source"] == s) for s in sources}
+    bins: dict[str | None, list[tuple[int, int, int]]] = {}
+    for r in found:
+        bins.setdefault(r["source"], []).append((r["_class"], r["_bin"], r["words"]))
+    sources = sorted(bins, key=lambda s: (s is None, s or ""))
+    sizes = {s: sum(words for _, _, words in bins[s]) for s in sources}
     weights = weights or {s: (3, 1, 2)[i % 3] for i, s in enumerate(sources)}
     targets = water_fill(sizes, weights, share * sum(sizes.values()), epochs)
     rows = [
         (s, kind, sizes[s], targets[s], whole, below)
         for s in sources
-        for kind, whole, below in _copies([(r["_class"], r["_bin"], r["words"]) for r in found if r["source"] == s], targets[s], sizes[s])
+        for kind, whole, below in _copies(bins[s], targets[s], sizes[s])
     ]
     table = docs.sparkSession.createDataFrame(rows, "_source string, _kind int, source_size long, target double, _whole long, _below int")
     return (
@@ -93,8 +99,9 @@ def plan_mix(docs: DataFrame, weights: dict | None = None, share: float = 1.5, e
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as its plan says, with its own columns."""
-    planned = plan_mix(docs, **options).where("copies > 0")
-    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    whole = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("_row"))
+    planned = plan_mix(whole, **options).where("copies > 0")
+    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
