@@ -7,6 +7,7 @@ holds a valid record, goes on from there, and reports the bytes between as a gap
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
 import zlib
@@ -14,7 +15,7 @@ from base64 import b32encode
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.common import read_table, read_whole, spread_files, task_name, write_whole
@@ -25,6 +26,7 @@ ARCHIVE_BYTES = 32 << 20
 VERSION = b"WARC/1.1"
 MEMBER = b"\x1f\x8b\x08"
 _LINE = re.compile(rb"WARC/1\.[01]\r?\n")
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_FIELDS = "file string, offset long, length long, record_type string, headers map<string,string>, payload binary"
 
 
@@ -173,13 +175,20 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
     return spread_files(files).mapInPandas(read, RECORD_FIELDS)
 
 
-def page_records(pages: DataFrame, least: int = LEAST_REVISIT) -> DataFrame:
+def _record_uri(name: Column) -> Column:
+    """A record id made from ``name``, so that other records can refer to it; NULL for NULL."""
+    return F.regexp_replace(F.md5(name), "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+
+
+def page_records(pages: DataFrame, least: int = LEAST_REVISIT, written: dt.datetime | None = None) -> DataFrame:
     """WARC records of ``pages`` (page_id, url, html): headers, payload, kind.
 
     Of pages with equal payloads of ``least`` bytes or more, the one with the largest page_id
     is stored as a response and the others revisit it. A NULL html is an empty payload; rows
-    without page_id are responses.
+    without page_id are responses, and so is every row with the largest page_id where several
+    rows have it. ``written`` (UTC, now by default) dates the records.
     """
+    written = written or dt.datetime.now(dt.UTC)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumns(
         {"size": F.octet_length("payload"), "digest": F.sha1("payload")}
@@ -191,13 +200,16 @@ def page_records(pages: DataFrame, least: int = LEAST_REVISIT) -> DataFrame:
     )
     revisit = (F.col("original") != F.col("page_id")) & (F.col("size") >= least)
     joined = rows.join(stored, "digest", "left").withColumn("revisit", F.coalesce(revisit, F.lit(False)))
-    headers = F.map_from_arrays(
-        F.array(*map(F.lit, ["WARC-Record-ID", "WARC-Target-URI", "WARC-Payload-Digest", "WARC-Payload-Length", "WARC-Refers-To"])),
-        F.array(
-            F.col("page_id").cast("string"), F.col("url").cast("string"), F.concat(F.lit("sha1:"), "digest"),
-            F.col("size").cast("string"), F.when(F.col("revisit"), F.col("original").cast("string")),
-        ),
-    )
+    again = lambda value: F.when(F.col("revisit"), value)
+    own_id = F.coalesce(_record_uri(F.col("page_id").cast("string")), _record_uri(F.concat_ws(" ", "url", "digest")))
+    fields = {
+        "WARC-Record-ID": own_id, "WARC-Date": F.lit(written.strftime("%Y-%m-%dT%H:%M:%SZ")),
+        "WARC-Target-URI": F.col("url").cast("string"), "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
+        "WARC-Profile": again(F.lit(REVISIT_PROFILE)), "WARC-Refers-To": again(_record_uri(F.col("original").cast("string"))),
+        "Payload-Length": F.col("size").cast("string"), "Page-ID": F.col("page_id").cast("string"),
+        "Refers-To-Page": again(F.col("original").cast("string")),
+    }
+    headers = F.map_from_arrays(F.array(*map(F.lit, fields)), F.array(*fields.values()))
     return joined.select(
         headers.alias("headers"),
         F.when(F.col("revisit"), F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
@@ -213,12 +225,12 @@ def archive_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     records = read_archives(spark.read.parquet(f"{folder}/files"), f"{folder}/warc")
     header = F.col("headers").getItem
     return records.where("record_type != 'gap'").select(
-        header("WARC-Record-ID").cast("long").alias("page_id"),
-        header("WARC-Payload-Length").cast("long").alias("payload_bytes"),
+        header("Page-ID").cast("long").alias("page_id"),
+        header("Payload-Length").cast("long").alias("payload_bytes"),
         F.when(F.col("record_type") == "response", F.sha1("payload"))
         .otherwise(F.substring_index(header("WARC-Payload-Digest"), ":", -1)).alias("payload_digest"),
         "record_type",
-        header("WARC-Refers-To").cast("long").alias("refers_to"),
+        header("Refers-To-Page").cast("long").alias("refers_to"),
         "file", "offset", "length",
     )
 
