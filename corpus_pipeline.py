@@ -7,6 +7,7 @@ documents that the stage before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.llm.benchmark_leaks import find_leaks
 from skyledger.llm.common import read_table
@@ -19,7 +20,8 @@ from skyledger.session import new_work_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language the corpus knows; texts without letters or far from all languages go."""
-    return identify_languages(docs, train_languages(docs)).where("not rejected").select(docs.columns)
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return identify_languages(whole, train_languages(docs)).where("not rejected").select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
