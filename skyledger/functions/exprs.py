@@ -32,10 +32,10 @@ def parse_local_ts(c: str | Column) -> Column:
 def truncate_money(c: str | Column) -> Column:
     """Decimal money text truncated toward zero to a whole number; junk gives NULL.
 
-    Cast through decimal: a direct cast of '12.7' to bigint would give NULL.
+    The decimals are cut off as text, so that no number of them rounds up.
     """
     text = col_(c)
-    return F.when(text.rlike(_DECIMAL_PATTERN), text.try_cast("decimal(38,10)").try_cast("bigint"))
+    return F.when(text.rlike(_DECIMAL_PATTERN), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def digits_to_long(c: str | Column) -> Column:
@@ -70,7 +70,7 @@ def localize(c: str | Column, lang: str = "en") -> Column:
     as_map = F.from_json(text, "map<string,string>")
     is_object = F.ltrim(text).startswith("{") & as_map.isNotNull()
     as_string = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    is_string = F.trim(text).rlike(r'^".*"$') & as_string.isNotNull()
+    is_string = F.trim(text).rlike(r'^".*"$') & F.coalesce(F.size(as_string) == 1, F.lit(False))
     return (
         F.when(text.isNull() | (text == F.lit("")), F.lit("Unknown"))
         .when(

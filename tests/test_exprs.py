@@ -75,3 +75,9 @@ def test_mean_minutes_round_ties_away_from_zero(spark):
     rows = [(4581, 2), (2283, 2), (-2283, 2), (-1, 2), (0, 5), (7, 0), (None, 3)]
     df = spark.createDataFrame(rows, "s long, n long").select(mean_minutes("s", "n").alias("m"))
     assert [r.m for r in df.collect()] == [38.18, 19.03, -19.03, -0.01, 0.0, None, None]
+
+
+def test_many_decimals_and_lists_of_strings(spark):
+    rows = spark.createDataFrame([("0.99999999999", '"a", "b"'), ("-12.5", '"a"'), ("-0.5", '""')], "money string, name string")
+    got = [tuple(r) for r in rows.select(truncate_money("money"), localize("name")).collect()]
+    assert got == [(0, '"a", "b"'), (-12, "a"), (0, "")]
