@@ -42,4 +42,19 @@ LABELLED_PAGES = [
     <p>+Bring socks.</p></article><div class="sidebar"><p>-Our ten favourite stations, chosen by readers.</p><a href=1>-More</a></div></div><footer>-Rail Letter</footer></body>""",
     """<body><div id="header-wrapper" class="sidebar"><div class="menu"><a href=1>-Home</a></div><div class="entry" aria-hidden="false"><p>+Salt keeps cabbage crisp while it sours.</p>
     <svg-icon></svg-icon><p>+Two weeks in a cool cellar are enough, and the jar must never be shut tight.</p></div><div class="comments"><p>-Mine went soft.</p></div></div></body>""",
+    """<body><nav><a href=1>-Home</a></nav><article><h1>+Wells</h1><p>+A dug well is wide enough for a person and seldom deeper than ten metres.</p>
+    <p><a href=2>+A survey of all wells in the county</a></p><p>+Most are dry by August.</p></article><div>-Copyright 2019 County Press</div><div>-Built with care in the valley</div></body>""",
+    """<body><div><a href=1>-Home</a></div><article><p>+Oats need rain in June.</p><p><a href=2>+The full table of yields since the war</a></p><p>+Barley forgives a dry month, and so it stands on the hills.</p>
+    </article><div>-Write to us by post, we read every letter.</div><div><a href=3>-Contact</a></div><div>-Copyright Farm Weekly</div></body>""",
+    """<body><div><a href=1>-Home</a></div><div><a href=2>-Books</a></div><div><a href=3>-Shop</a></div><h1>+Paper</h1><p>+Rags made better paper than wood does, since their fibres are long and free of acid.</p>
+    <p>+Mills stood by clear streams.</p><p>+A vat man lifted the mould some two thousand times a day and shook it so that the fibres locked.</p><div><a href=4>-Next</a></div><div>-Copyright 2020 Paper Press</div></body>""",
+    """<body><div><a href=1>-Start</a></div><div><a href=2>-Letters</a></div><h1>+Slate roofs</h1><p>+A slate roof outlives the nails that hold it.</p><p>+Copper nails cost more but last as long as the stone, which may be two hundred years.</p>
+    <p>+Moss does no harm.</p><div><a href=3>-About</a></div><div><a href=4>-Imprint</a></div><div>-All rights reserved</div></body>""",
+    """<body><div><a href=1>-News</a></div><div><a href=2>-Sport</a></div><div><a href=3>-Weather</a></div><div>+The ferry runs again from Monday, after a winter in dock and a new coat of paint.</div>
+    <div>+Tickets cost the same.</div><div>+The first boat leaves at six and carries the post, the milk and the children of the outer islands.</div><div><a href=4>-More news</a></div><div>-Copyright Island Echo</div></body>""",
+    """<body><div><a href=1>-Home</a></div><div><a href=2>-Archive</a></div><p>+Bees dance to tell the others where the flowers are.</p>
+    <p>+The angle of the dance to the comb is that of the flight to the sun, and its length tells how far to go.</p><p>+On cloudy days the bees still know where the sun stands, by the light of the clear patches.</p></body>""",
+    """<h2>+Ink</h2><p>+Oak galls, iron salt and gum made an ink that darkened on the page for weeks after it was written.</p><p>+It bites into the paper, which is why nobody could scrape it off without leaving a trace.</p>""",
+    """<body><p>+Rope was made in long sheds, where men walked backwards all day and let the hemp run from their waists.</p><p>+A ship needed forty kilometres of it, and all of that was tarred by hand in the yard.</p></body>""",
+    """<body><div><a href=1>-Back</a></div><p>+The bridge was closed at noon, when the river reached the lower beams and began to carry trees.</p><p>+By evening the water had fallen by a metre, and the first cars were let across at walking pace.</p></body>""",
 ]

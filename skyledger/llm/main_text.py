@@ -8,6 +8,7 @@ trained on a small table of labelled pages keeps the blocks of the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -21,22 +22,24 @@ from skyledger.llm.common import read_table
 from skyledger.llm.labelled_pages import LABELLED_PAGES
 from skyledger.session import ship_package
 
+_WITHIN = r"(?:[^>\"'/]++|/(?!>)|\"[^\"]*\"|'[^']*')*+"  # attributes; never tried twice, so broken tags cost no more than others
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title|math|object)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(?:svg|math)(?=[\s/])" + _WITHIN + "/>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title|math|object)(?=[\s/>])" + _WITHIN + r"/?>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)(" + _WITHIN + r"/?|[^>]*+)>|<[!?][^>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_TARGET = re.compile(r"(?:^|[\s\"'])href\s*=", re.IGNORECASE)
 HINTS = ("class", "id", "role", "aria-label", "itemprop")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-FURNITURE = frozenset("nav header footer aside form menu dialog button fieldset head".split())
+FURNITURE = frozenset("nav header footer aside menu dialog button fieldset head".split())
 ARTICLE = frozenset("article main".split())
 _NOISE = re.compile(
     r"(?:^|\s)(?!(?:has|no|with|without|tag|tagged|category|cat)[_-])(?:[^\s_-]+[_-]+)*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|nav\w*|menu\w*|breadcrumb\w*|header|masthead|footer|sidebar\w*|side|widget\w*|related|recommend\w*"
-    r"|comments?|commentlist|replies|reply|respond|disqus\w*|discussion|cookies?\w*|consent|gdpr|notice\w*|alert|popup|modal|overlay|subscribe|newsletter|signup|login|share|sharing|social|toolbar|pagination|pager|tags?|copyright|legal|disclaimer|hidden|search|form)"
+    r"|comments?|commentlist|replies|reply|respond|disqus\w*|cookies?\w*|consent|gdpr|notice\w*|alert|popup|modal|overlay|subscribe|newsletter|signup|login|share|sharing|social|toolbar|pagination|pager|tags?|copyright|legal|disclaimer|hidden|search|form)"
     r"(?:[_-]+(?:\d+|area|bar|block|body|box|container|content|inner|items?|links?|list|section|slot|text|title|top|bottom|left|right|wrap|wrapper))*(?:$|\s)",
     re.IGNORECASE,
 )
@@ -59,7 +62,7 @@ def _kind(tag: str, attributes: str) -> str:
                 return "noise"
             if _BODY.search(said):
                 return "article"
-    return "article" if tag in ARTICLE else ""
+    return "article" if tag in ARTICLE else "noise" if tag == "form" else ""
 
 
 def _mark_noise(facts: np.ndarray, spans: list[tuple[int, int]]) -> None:
@@ -79,13 +82,16 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
 
     Character references are decoded, white space becomes single spaces; markup, comments,
     scripts and styles are no text. Unclosed and stray tags are taken as browsers do: an end
-    tag closes the nearest element of its name, or nothing.
+    tag closes the nearest element of its name, or nothing, and a tag that the page breaks off
+    in is no text. A link ends with the element around it at the latest.
     """
+    html += ">"  # ends a tag that the page breaks off in
     texts: list[str] = []
     facts: list[tuple[float, float, bool, bool]] = []
     parts: list[str] = []
-    linked, link, at = 0, 0, 0
+    linked, link, at = 0, 0, 0  # ``link`` is the depth of the element around an open link, from 1
     stack: list[tuple[str, str, int]] = []
+    opened: Counter[str] = Counter()
     noise: list[tuple[int, int]] = []
     furniture = article = 0
 
@@ -107,8 +113,10 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
                 linked += len(text.split())
 
     def leave() -> str:
-        nonlocal furniture, article
+        nonlocal furniture, article, link
         name, kind, first = stack.pop()
+        opened[name] -= 1
+        link = 0 if link > len(stack) + 1 else link
         furniture -= kind == "furniture"
         article -= kind == "article"
         if kind == "noise" and first < len(texts):
@@ -127,7 +135,7 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
         if tag not in INLINE:
             close()
         if tag == "a":
-            link = 0 if token[2] else 1
+            link = 0 if token[2] or not _TARGET.search(token[4] or "") else len(stack) + 1
         if tag in VOID or tag in INLINE:
             continue
         if not token[2]:
@@ -135,13 +143,14 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
                 leave()
             kind = "" if tag == "header" and article > 0 else _kind(tag, token[4] or "")
             stack.append((tag, kind, len(texts)))
+            opened[tag] += 1
             furniture += kind == "furniture"
             article += kind == "article"
             continue
-        if any(name == tag for name, _, _ in stack):
+        if opened[tag]:
             while leave() != tag:
                 pass
-    hear(html[at:])
+    hear(html[at:-1])
     close()
     while stack:
         leave()
@@ -156,20 +165,24 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
 
 
 class DecisionTree:
-    """A binary classification tree grown on Gini impurity; applied to whole arrays."""
+    """A binary classification tree grown on Gini impurity, with ``least`` rows a leaf; applied to whole arrays.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, depth: int = 6) -> None:
+    ``first`` are the numbers of features that it asks for before it chooses for itself.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, depth: int = 6, least: int = 6, first: tuple[int, ...] = ()) -> None:
         self.value = float(y.mean()) >= 0.5
         self.split: tuple[int, float, DecisionTree, DecisionTree] | None = None
         best = (2 * y.mean() * (1 - y.mean()) * len(y) - 1e-9, -1, 0.0)
-        for k in range(x.shape[1]) if depth and 0 < y.mean() < 1 else ():
+        for k in first[:1] or range(x.shape[1]) if depth and 0 < y.mean() < 1 else ():
             for cut in (np.unique(x[:, k])[1:] + np.unique(x[:, k])[:-1]) / 2:
                 low = x[:, k] < cut
-                loss = sum(2 * p.mean() * (1 - p.mean()) * len(p) for p in (y[low], y[~low]))
-                best = min(best, (loss, k, float(cut)))
+                if least <= low.sum() <= len(y) - least:
+                    loss = sum(2 * p.mean() * (1 - p.mean()) * len(p) for p in (y[low], y[~low]))
+                    best = min(best, (loss, k, float(cut)))
         if best[1] >= 0:
             low = x[:, best[1]] < best[2]
-            self.split = (best[1], best[2], DecisionTree(x[low], y[low], depth - 1), DecisionTree(x[~low], y[~low], depth - 1))
+            self.split = (best[1], best[2], DecisionTree(x[low], y[low], depth - 1, least, first[1:]), DecisionTree(x[~low], y[~low], depth - 1, least, first[1:]))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         if self.split is None:
@@ -180,10 +193,16 @@ class DecisionTree:
 
 @lru_cache(maxsize=1)
 def block_tree() -> DecisionTree:
-    """The tree of the labelled pages; their main blocks start with ``+``, the others with ``-``."""
+    """The tree of the labelled pages; their main blocks start with ``+``, the others with ``-``.
+
+    Every page is learned twice, the second time without what its elements say they hold. The
+    tree first asks for furniture and for pages that mark their article; on all others, words
+    and links decide.
+    """
     found = [page_blocks(page) for page in LABELLED_PAGES]
+    x = np.vstack([x for _, x in found])
     y = np.array([text[0] == "+" for texts, _ in found for text in texts], float)
-    return DecisionTree(np.vstack([x for _, x in found]), y)
+    return DecisionTree(np.vstack((x, x * (np.arange(len(FEATURES)) < FEATURES.index("furniture")))), np.tile(y, 2), first=(FEATURES.index("furniture"), FEATURES.index("page_article")))
 
 
 def main_text(html: str | None) -> str:
