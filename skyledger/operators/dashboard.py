@@ -6,7 +6,7 @@ pivots and grids below are small by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exprs import round_half_away
@@ -45,26 +45,21 @@ def route_aircraft_matrix(counts: DataFrame, route: str | None = None, n: int =
     """Zero-filled grid of flights per (route, aircraft) from the route-by-aircraft report.
 
     Routes are the first ``n`` distinct routes in report order, i.e. ranked by their largest
-    single cell; with ``route`` given, only that route. The grid crosses those routes with
-    the aircraft seen on them; both come from the bounded report, so the grid holds at
-    most ``n`` times the report's row count.
+    single cell; with ``route`` given, only that route. Each route carries its cells, so the
+    report is computed once; it is bounded, and the grid holds at most ``n`` times its rows.
     """
-    ranked = counts.groupBy("route").agg(F.max("total_flights_on_route").alias("top_cell"))
-    if route is not None:
-        chosen = ranked.where(F.col("route") == route).select("route")
-    else:
-        chosen = ranked.orderBy(F.col("top_cell").desc(), F.col("route").asc_nulls_first()).limit(n).select("route")
-    chosen_rows = counts.join(chosen, counts.route.eqNullSafe(chosen.route), "left_semi")
-    planes = chosen_rows.select("aircraft_code").distinct()
-    grid = chosen.crossJoin(planes)
-    cells = chosen_rows.select(
-        F.col("route").alias("c_route"), F.col("aircraft_code").alias("c_code"), "total_flights_on_route"
-    )
-    return grid.join(
-        cells, grid.route.eqNullSafe(cells.c_route) & (grid.aircraft_code == cells.c_code), "left"
-    ).select(
-        "route", "aircraft_code", F.coalesce("total_flights_on_route", F.lit(0).cast("bigint")).alias("flights")
+    cell = F.struct("aircraft_code", F.col("total_flights_on_route").alias("flights"))
+    chosen = counts if route is None else counts.where(F.col("route") == route)
+    ranked = (
+        chosen.groupBy("route")
+        .agg(F.max("total_flights_on_route").alias("top_cell"), F.collect_list(cell).alias("cells"))
+        .orderBy(F.col("top_cell").desc(), F.col("route").asc_nulls_first())
+        .limit(n)
     )
+    planes = F.array_distinct(F.flatten(F.collect_list("cells.aircraft_code").over(Window.partitionBy())))
+    grid = ranked.withColumn("planes", planes).withColumn("aircraft_code", F.explode("planes"))
+    own = F.get(F.filter("cells", lambda c: c["aircraft_code"] == F.col("aircraft_code")), F.lit(0))
+    return grid.select("route", "aircraft_code", F.coalesce(own["flights"], F.lit(0).cast("bigint")).alias("flights"))
 
 
 def route_list(counts: DataFrame) -> DataFrame:

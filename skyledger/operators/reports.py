@@ -130,19 +130,21 @@ def _route_leg_counts(routes: DataFrame, legs: DataFrame) -> DataFrame:
     per_flight = legs.where(F.col("ticket_no").isNotNull()).groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("legs")
     )
-    grand = per_flight.agg(F.sum("legs").alias("grand_total"))
-    per_route = (
-        routes.select("flight_id", "route")
-        .join(per_flight, "flight_id")
-        .groupBy("route")
+    # The grand total is a window over one row per route and one for orphan legs, so the
+    # legs are read once.
+    return (
+        per_flight.join(routes.select("flight_id", "route", F.lit(True).alias("flown")), "flight_id", "left")
+        .groupBy("flown", "route")
         .agg(F.sum("legs").alias("total_tickets_sold"))
-    )
-    return per_route.crossJoin(grand).select(
-        "route",
-        "total_tickets_sold",
-        round_half_away(F.col("total_tickets_sold") * F.lit(100.0) / F.col("grand_total"), 6).alias(
-            "market_share_percent"
-        ),
+        .withColumn("grand_total", F.sum("total_tickets_sold").over(Window.partitionBy()))
+        .where("flown")
+        .select(
+            "route",
+            "total_tickets_sold",
+            round_half_away(F.col("total_tickets_sold") * F.lit(100.0) / F.col("grand_total"), 6).alias(
+                "market_share_percent"
+            ),
+        )
     )
 
 
