@@ -129,7 +129,7 @@ def nest_bookings(
     ticket_docs = (
         tickets.join(leg_rows, "ticket_no")
         .groupBy("book_ref", "ticket_no")
-        .agg(F.min("passenger_id").alias("passenger_id"), F.array_sort(F.collect_list("leg")).alias("flight_legs"))
+        .agg(F.min("passenger_id").alias("passenger_id"), F.sort_array(F.collect_list("leg")).alias("flight_legs"))
         .select(
             "book_ref",
             F.struct("ticket_no", "passenger_id", F.lit(CONTACT_DATA).alias("contact_data"), "flight_legs").alias(
@@ -137,7 +137,7 @@ def nest_bookings(
             ),
         )
     )
-    per_booking = ticket_docs.groupBy("book_ref").agg(F.array_sort(F.collect_list("ticket")).alias("tickets"))
+    per_booking = ticket_docs.groupBy("book_ref").agg(F.sort_array(F.collect_list("ticket")).alias("tickets"))
     return bookings.join(per_booking, "book_ref").select(
         F.col("book_ref").alias("_id"),
         "book_date",
@@ -230,7 +230,12 @@ def embedded_legs(docs: DataFrame) -> DataFrame:
 
 def flatten_legs(docs: DataFrame) -> DataFrame:
     """One row per embedded leg: ticket_no, flight_id, fare_conditions, amount, route."""
-    return embedded_legs(docs).select(
+    return leg_columns(embedded_legs(docs))
+
+
+def leg_columns(embedded: DataFrame) -> DataFrame:
+    """``flatten_legs`` from rows of ``embedded_legs``."""
+    return embedded.select(
         "ticket_no",
         F.col("leg.flight_id").alias("flight_id"),
         F.col("leg.fare_conditions").alias("fare_conditions"),
@@ -248,15 +253,16 @@ def flatten_seats(docs: DataFrame) -> DataFrame:
 
 def flatten_boarding_passes(docs: DataFrame) -> DataFrame:
     """One row per embedded leg that carries a boarding pass."""
-    return (
-        embedded_legs(docs)
-        .where(F.col("leg.boarding_pass").isNotNull())
-        .select(
-            "ticket_no",
-            F.col("leg.flight_id").alias("flight_id"),
-            F.col("leg.boarding_pass.boarding_no").alias("boarding_no"),
-            F.col("leg.boarding_pass.seat_no").alias("seat_no"),
-        )
+    return pass_columns(embedded_legs(docs))
+
+
+def pass_columns(embedded: DataFrame) -> DataFrame:
+    """``flatten_boarding_passes`` from rows of ``embedded_legs``."""
+    return embedded.where(F.col("leg.boarding_pass").isNotNull()).select(
+        "ticket_no",
+        F.col("leg.flight_id").alias("flight_id"),
+        F.col("leg.boarding_pass.boarding_no").alias("boarding_no"),
+        F.col("leg.boarding_pass.seat_no").alias("seat_no"),
     )
 
 

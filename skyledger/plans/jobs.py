@@ -652,7 +652,9 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def report_parity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Run each table report and its document twin on one stored snapshot; count unmatched rows."""
-    t = stored_snapshot(spark, folder)
+    out = new_work_dir(spark, "snapshot")
+    t = stored_snapshot(spark, folder, out)
+    t.keep_embedded_legs(os.path.join(out, "embedded_legs"))
     rows = []
     for name, table_fn, doc_fn in REPORT_TWINS:
         table, docs = table_fn(t), doc_fn(t)

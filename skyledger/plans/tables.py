@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import clean, documents
 from skyledger.operators.reports import flight_routes
 from skyledger.schema import CLEAN_SCHEMAS
-from skyledger.sources.tables import read_changes, read_documents, read_raw, read_table
+from skyledger.sources.tables import read_changes, read_documents, read_raw, read_table, write_table
 
 
 class CleanTables:
@@ -142,3 +142,14 @@ class StoredTables(CleanTables):
                     "ticket_no", "leg.flight_id", "leg.fare_conditions", "leg.amount", "leg.route", "book_ref", "version"),
                 doc_passes=documents.flatten_boarding_passes(d["bookings"]),
             )
+
+    def keep_embedded_legs(self, path: str) -> None:
+        """Write the legs embedded in the booking documents to ``path``; ``doc_legs`` and ``doc_passes`` read them there.
+
+        A scan of the documents decodes all their nested arrays, whatever a report asks for. Several
+        reports together read less from one row per leg, of which each takes only its own fields.
+        """
+        embedded = documents.embedded_legs(self.booking_docs).select("ticket_no", "leg")
+        write_table(embedded, path)
+        written = read_table(self.spark, path, embedded.schema)
+        self.__dict__.update(doc_legs=documents.leg_columns(written), doc_passes=documents.pass_columns(written))

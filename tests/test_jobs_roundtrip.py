@@ -48,3 +48,13 @@ def test_audits_are_consistent(spark, small_dir):
     for r in parity.values():
         assert r.table_rows - r.only_in_tables == r.document_rows - r.only_in_documents, r
     assert parity["least_punctual_routes"].table_rows == jobs.least_punctual_routes(spark, small_dir).count()
+
+
+def test_parity_reports_share_one_reading_of_the_booking_documents(spark, odd_dir, tmp_path):
+    audit = jobs.report_parity_audit(spark, odd_dir)
+    assert audit.inputFiles() and not [f for f in audit.inputFiles() if "/collections/bookings/" in f]
+    t = jobs.stored_snapshot(spark, odd_dir, str(tmp_path / "snapshot"))
+    legs, passes = t.doc_legs, t.doc_passes
+    t.keep_embedded_legs(str(tmp_path / "embedded_legs"))
+    assert legs.count() and same_rows(t.doc_legs, legs)
+    assert passes.count() and same_rows(t.doc_passes, passes)
