@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schema import FOREIGN_KEYS, PRIMARY_KEYS
@@ -32,17 +32,26 @@ def broken_rules(rows: DataFrame, name: str, parents: dict[str, DataFrame]) -> D
     """
     key = PRIMARY_KEYS[name]
     whole = reduce(Column.__and__, [F.col(k).isNotNull() for k in key])
-    reasons = [F.when(~whole, F.lit("null_key")), F.when(F.col("_copies").isNotNull(), F.lit("duplicate_key"))]
-    # Counting first leaves few keys to join, however often one of them is repeated.
-    repeated = rows.where(whole).groupBy(*key).agg(F.count("*").alias("_copies")).where("_copies > 1")
-    out = rows.join(repeated, key, "left")
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        if child == name:
+    references = [(column, parent, parent_key) for child, column, parent, parent_key in FOREIGN_KEYS if child == name]
+
+    def with_parents(out: DataFrame, refs: list[tuple[str, str, str]]) -> DataFrame:
+        for column, parent, parent_key in refs:
             known = parents[parent].select(F.col(parent_key).alias(column), F.lit(True).alias(f"_{column}"))
             out = out.join(known, column, "left")
-            reasons.append(F.when(F.col(column).isNotNull() & F.col(f"_{column}").isNull(), F.lit(f"orphan_{column}")))
-    reasons += [F.when(~F.expr(check), F.lit(reason)) for reason, check in VALUE_CHECKS.get(name, {}).items()]
-    return out.select(*rows.columns, F.sort_array(F.array_compact(F.array(*reasons))).alias("reasons"))
+        return out
+
+    # Rows that met the parent of their first key column already lie together by key, so counting
+    # the copies there moves no row again and reads the table once.
+    out = with_parents(rows, [r for r in references if r[0] == key[0]])
+    out = out.withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
+    out = with_parents(out, [r for r in references if r[0] != key[0]])
+    broken = {"null_key": ~whole, "duplicate_key": whole & (F.col("_copies") > 1)}
+    broken |= {f"orphan_{c}": F.col(c).isNotNull() & F.col(f"_{c}").isNull() for c, _, _ in references}
+    broken |= {reason: F.coalesce(~F.expr(check), F.lit(False)) for reason, check in VALUE_CHECKS.get(name, {}).items()}
+    reasons = F.array_compact(F.array(*[F.when(broken[reason], F.lit(reason)) for reason in sorted(broken)]))
+    # Most rows break no rule and need no list built.
+    reasons = F.when(reduce(Column.__or__, broken.values()), reasons).otherwise(F.array().cast("array<string>"))
+    return out.select(*rows.columns, reasons.alias("reasons"))
 
 
 def enforce_tables(tables: dict[str, DataFrame], store: Callable[[str, DataFrame], DataFrame]

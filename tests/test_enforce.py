@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-from skyledger.operators.enforce import LOAD_ORDER
+from skyledger.operators.enforce import LOAD_ORDER, broken_rules
 from skyledger.plans import warehouse
 from skyledger.plans.tables import CleanTables
 from skyledger.schema import CLEAN_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS
@@ -41,3 +41,12 @@ def test_every_row_is_accepted_or_quarantined_with_its_reasons(spark, odd_dir, t
     for name, rows in accepted.items():
         got = spark.read.schema(CLEAN_SCHEMAS[name]).parquet(f"{tmp_path}/{name}/accepted=true").collect()
         assert Counter(map(tuple, got)) == Counter(tuple(r.values()) for r in rows), name
+
+
+def test_repeated_keys_are_found_in_one_reading_of_the_table(spark, tmp_path):
+    rows = [("A1", None, 1), ("B2", None, 2), ("B2", None, 3), (None, None, 4), (None, None, 5)]
+    spark.createDataFrame(rows, CLEAN_SCHEMAS["bookings"]).write.parquet(f"{tmp_path}/bookings")
+    judged = broken_rules(spark.read.schema(CLEAN_SCHEMAS["bookings"]).parquet(f"{tmp_path}/bookings"), "bookings", {})
+    assert {r.total_amount: r.reasons for r in judged.collect()} == {
+        1: [], 2: ["duplicate_key"], 3: ["duplicate_key"], 4: ["null_key"], 5: ["null_key"]}
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
