@@ -165,6 +165,11 @@ def booking_node(c: Column) -> Column:
     return F.when(c.isNotNull(), F.concat(F.lit("b:"), c))
 
 
+def booking_of_node(node: Column) -> Column:
+    """The book_ref of a ``booking_node``; NULL for every other node."""
+    return F.when(node.startswith("b:"), F.substr(node, F.lit(3)))
+
+
 def _tagged(df: DataFrame, kind: str) -> DataFrame:
     return df.select(
         *[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)

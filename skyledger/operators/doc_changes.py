@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from skyledger.functions.families import connected_families
 from skyledger.functions.replay import replay_families
 from skyledger.functions.sequence import dense_sequence
-from skyledger.operators.booking_changes import booking_node, ticket_node
+from skyledger.operators.booking_changes import booking_node, booking_of_node, ticket_node
 from skyledger.operators.patches import TablePatch
 from skyledger.schema import DOCUMENT_SCHEMAS, FLIGHT_STATUSES, REQUIRED_FIELDS
 
@@ -537,13 +537,14 @@ def booking_doc_patch(docs: DataFrame, changes: DataFrame, now: dt.datetime) ->
     seeds = requests.select(F.col("home").alias("node"))
     fam = connected_families(embedded.unionByName(links), seeds)
 
-    keyed = docs.withColumn("_node", booking_node(F.col("_id")))
-    inside = keyed.join(fam, keyed["_node"] == fam["node"]).drop("_node", "node")
+    # The families name every booking a request can reach, so the keys to replace need no documents.
+    reached = fam.select(booking_of_node(F.col("node")).alias("_id"), "family").where(F.col("_id").isNotNull())
+    inside = docs.join(reached, "_id")
     reqs = requests.join(fam, requests["home"] == fam["node"]).drop("home", "node")
     rows = as_rows(inside, F.col("family"), "doc", docs.columns).unionByName(
         as_rows(reqs, F.col("family"), "change", changes.columns))
     new_docs, outcomes = replay(rows, _booking_step(now_text(now)), DOCUMENT_SCHEMAS["bookings"])
     return (
-        TablePatch(new_docs, [inside.select("_id").distinct()]),
+        TablePatch(new_docs, [reached.select("_id")]),
         outcomes.select("seq", "entity", "op", F.col("key").alias("book_ref"), "outcome", "version"),
     )

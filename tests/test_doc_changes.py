@@ -229,3 +229,29 @@ def test_documents_inserted_without_a_key_are_written(spark):
     assert aircraft.where("_id is null").count() == applied.count("aircraft")
     assert airports.where("_id is null").count() == applied.count("airport")
     assert applied
+
+
+def test_replaced_bookings_are_listed_without_reading_documents(spark, odd_dir, tmp_path):
+    t = CleanTables(spark, odd_dir)
+    path = str(tmp_path / "bookings")
+    t.booking_docs.write.parquet(path)
+    docs = spark.read.schema(DOCUMENT_SCHEMAS["bookings"]).parquet(path)
+    held = docs.where(F.size("tickets") > 0).orderBy("_id").first()
+    ticket_no = held.tickets[0].ticket_no
+    feed = changes(spark, "booking_changes", [
+        {"entity": "ticket", "op": "update", "ticket_no": ticket_no, "passenger_id": "P1",
+         "set_fields": ["passenger_id"], "expected_version": 1},
+        {"entity": "booking", "op": "insert", "book_ref": "", "set_fields": ["book_ref"]},
+        {"entity": "booking", "op": "insert", "book_ref": "b:t:1", "set_fields": ["book_ref"]},
+        {"entity": "booking", "op": "delete", "book_ref": "absent", "set_fields": ["book_ref"]},
+        {"entity": "booking", "op": "delete", "book_ref": None, "set_fields": ["book_ref"]},
+        {"entity": "leg", "op": "delete", "ticket_no": None, "flight_id": None, "set_fields": []},
+    ])
+    patch, outcomes = doc_changes.booking_doc_patch(docs, feed, NOW)
+    assert patch.removed[0].inputFiles() == []
+    replaced = [r["_id"] for r in patch.removed[0].collect()]
+    assert len(replaced) == len(set(replaced)) and {held["_id"], "", "b:t:1"} <= set(replaced)
+    assert [by_seq(outcomes)[s].outcome for s in range(1, 7)] == [
+        "applied", "applied", "applied", "not_found", "not_found", "not_found"]
+    after = {r["_id"]: r.version for r in patch.apply(docs).collect()}
+    assert after == {r["_id"]: 1 for r in docs.collect()} | {held["_id"]: 2, "": 1, "b:t:1": 1}
