booking_change_stream: read the tickets twice a batch, not six times

Symptom: each batch of booking changes read the whole ticket table six times, and the cost of each reading grows with the changes merged into it.
Evidence: the tickets that requests name were found anew for the family search, the replay and the replaced keys; the tickets lost with deleted bookings were found once for the legs and again for the boarding passes.
Fix: both sets of tickets, which grow with the batch and not with the table, are written once and used from there. Tickets meet the deleted bookings first and the named tickets after that, so the second join sees few rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1548 -> 1472 s, shuffle 4.90 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 5.97 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6048 -> 5313 s, shuffle 30.74 -> 26.25 GB, spill 0.00 -> 0.00 GB, read 73.61 -> 35.84 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1532 -> 1265 s, shuffle 4.88 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 5.93 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -205,8 +205,8 @@ def booking_patches(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, pa
     """
     t_col, b_col = F.col("ticket_no"), F.col("book_ref")
     named_tickets = changes.where(t_col.isNotNull()).select("ticket_no").distinct()
-    in_t = tickets.join(named_tickets, "ticket_no", "left_semi")
-    out_t = tickets.join(named_tickets, "ticket_no", "left_anti")
+    # Materialized once: these tickets lead to the bookings, link the families and are replayed.
+    in_t = tickets.join(named_tickets, "ticket_no", "left_semi").checkpoint()
     named_refs = changes.select("book_ref").unionByName(in_t.select("book_ref")).where(b_col.isNotNull()).distinct()
     in_b = bookings.join(named_refs, "book_ref", "left_semi")
 
@@ -250,12 +250,14 @@ def booking_patches(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, pa
                                ROW_ARROW).checkpoint()
 
     gone = replayed.where(F.col("kind") == "gone").select("book_ref").distinct()
-    orphaned = out_t.join(gone, "book_ref", "left_semi")
+    orphaned = tickets.join(gone, "book_ref", "left_semi").join(named_tickets, "ticket_no", "left_anti")
+    # Materialized once: both legs and boarding passes go by these tickets.
     doomed = (
         replayed.where(F.col("kind") == "doomed").select("ticket_no")
         .unionByName(orphaned.select("ticket_no"))
         .where(t_col.isNotNull())
         .distinct()
+        .checkpoint()
     )
 
     def replayed_rows(kind: str) -> DataFrame:

@@ -66,3 +66,43 @@ def test_booking_batch_matches_replay(spark, odd_dir):
         return sorted(map(tuple, df.collect()), key=repr) == sorted((tuple(r.values()) for r in rows), key=repr)
 
     assert same(b, wb) and same(tk, wt) and same(lg, wl) and same(ps, wp)
+
+
+def test_booking_patches_do_not_read_the_tickets_again(spark, tmp_path):
+    import datetime as dt
+
+    from replay_reference import replay_bookings
+    from skyledger.operators import booking_changes
+    from skyledger.schema import CHANGE_SCHEMAS, CLEAN_SCHEMAS
+
+    now = dt.datetime(2025, 11, 22)
+    # B1 is deleted after ticket 2 has moved away; tickets come twice, without a number or without a booking.
+    rows = {
+        "bookings": [("B1", now, 10), ("B2", now, 20), (None, now, 30)],
+        "tickets": [(1, "B1", "P1"), (1, "B1", "P1"), (2, "B1", "P2"), (3, None, "P3"), (None, "B1", "P4"), (4, "B2", None)],
+        "ticket_flights": [(n, 7, "Economy", 5) for n in (1, 2, 3, 4, None)],
+        "boarding_passes": [(n, 7, 1, "1A") for n in (1, 2, 3, 4, None)],
+    }
+    tables = {}
+    for name, values in rows.items():
+        path = str(tmp_path / name)
+        spark.createDataFrame(values, CLEAN_SCHEMAS[name]).write.parquet(path)
+        tables[name] = spark.read.schema(CLEAN_SCHEMAS[name]).parquet(path)
+    requests = [
+        {"entity": "ticket", "op": "update", "ticket_no": 2, "book_ref": "B2", "passenger_id": "P9",
+         "set_fields": ["book_ref", "passenger_id"]},
+        {"entity": "booking", "op": "delete", "book_ref": "B1", "set_fields": ["book_ref"]},
+        {"entity": "booking", "op": "delete", "book_ref": None, "set_fields": []},
+        {"entity": "ticket", "op": "delete", "ticket_no": 4, "set_fields": ["ticket_no"]},
+    ]
+    schema = CHANGE_SCHEMAS["booking_changes"]
+    feed = spark.createDataFrame(
+        [tuple(({"seq": i, "received_at": now} | r).get(f.name) for f in schema.fields) for i, r in enumerate(requests)], schema)
+
+    patches, outcomes = booking_changes.booking_patches(*tables.values(), feed, now)
+    assert not [f for patch in patches.values() for keys in patch.removed for f in keys.inputFiles()]
+    *want, want_outcomes = replay_bookings(*(dicts(t) for t in tables.values()), dicts(feed), now)
+    assert {r.seq: r.outcome for r in outcomes.collect()} == want_outcomes
+    for (name, table), expected in zip(tables.items(), want, strict=True):
+        got = sorted(map(tuple, patches[name].apply(table).collect()), key=repr)
+        assert got == sorted((tuple(r.values()) for r in expected), key=repr), name
